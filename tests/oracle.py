@@ -1,0 +1,60 @@
+"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections import Counter
+from decimal import Decimal
+
+import duckdb
+
+TABLES = [
+    "bills", "port_calls", "encounters", "filings", "vessels", "tankers", "ports", "pois",
+    "poi_commodities", "lookups", "corrections", "published",
+]
+
+
+def duck_rows(root: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    cur = con.execute(sql)
+    rows = cur.fetchall()
+    cols = [d[0] for d in cur.description]
+    con.close()
+    return cols, [dict(zip(cols, r)) for r in rows]
+
+
+def _norm(v):
+    if isinstance(v, Decimal):
+        return ("dec", v.normalize() if v != 0 else Decimal(0))
+    if isinstance(v, float):
+        if v != v:
+            return None
+        return ("dec", Decimal(repr(v)).normalize())
+    if isinstance(v, bool):
+        return ("bool", v)
+    if isinstance(v, int):
+        return ("dec", Decimal(v))
+    if isinstance(v, dt.datetime):
+        return ("ts", v.replace(tzinfo=None))
+    return v
+
+
+def canon(columns, rows):
+    return Counter(tuple(_norm(r[c]) for c in columns) for r in rows)
+
+
+def spark_rows(df):
+    return df.columns, [r.asDict() for r in df.collect()]
+
+
+def compare(df, root: str, sql: str):
+    """(spark_count, oracle_count, only_in_spark, only_in_oracle) as row multisets."""
+    dcols, drows = duck_rows(root, sql)
+    cols, srows = spark_rows(df)
+    missing = [c for c in cols if c not in dcols]
+    assert not missing, f"oracle lacks columns {missing}"
+    a, b = canon(cols, srows), canon(cols, drows)
+    return sum(a.values()), sum(b.values()), a - b, b - a

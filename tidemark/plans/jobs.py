@@ -15,6 +15,7 @@ from tidemark.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, Params
 from tidemark.plans import matching, movements, reconcile, refresh, resolve, review, voyages
 from tidemark.sources.store import SnapshotStore, scratch
 from tidemark.sources.tables import load_inputs, schema_report
+from tidemark.streaming import read_stream, start_bill_resolution, start_call_cleaning, start_shipment_refresh
 
 MOVEMENT_TABLES = ["port_calls", "encounters", "vessels", "tankers", "pois", "poi_commodities", "ports"]
 BILL_TABLES = ["bills", "filings", "lookups", "corrections"]
@@ -377,3 +378,43 @@ def band_vs_cascade_departures(spark: SparkSession, root: str) -> DataFrame:
     keep = refresh.materializer(spark, "cascade")
     cascade = matching.Cascade(inp, snap.resolved, snap.departures, P, keep=keep).cascade()
     return review.band_vs_cascade(snap.matched, cascade)
+
+
+# --- streaming ---------------------------------------------------------------------
+
+def streaming_bill_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve bills read as a stream; the result once the stream is exhausted."""
+    inp = load_inputs(spark, root, BILL_TABLES)
+    work = scratch(spark, "stream-bills")
+    q = start_bill_resolution(read_stream(spark, root, "bills"), inp, f"{work}/out", f"{work}/checkpoint", P)
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/out")
+
+
+def streaming_call_cleaning(spark: SparkSession, root: str) -> DataFrame:
+    """Clean port calls and encounters read as streams; the result once both are exhausted."""
+    inp = load_inputs(spark, root, MOVEMENT_TABLES)
+    work = scratch(spark, "stream-calls")
+    q = start_call_cleaning(
+        read_stream(spark, root, "port_calls"),
+        read_stream(spark, root, "encounters"),
+        inp,
+        f"{work}/out",
+        f"{work}/checkpoint",
+        P,
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/out")
+
+
+def streaming_shipment_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the shipment table for each micro-batch of streamed bills."""
+    inp = load_inputs(spark, root)
+    work = scratch(spark, "stream-refresh")
+    store = SnapshotStore(spark, f"{work}/store", base=inp.published)
+    q = start_shipment_refresh(
+        spark, read_stream(spark, root, "bills"), inp, store, f"{work}/bills", f"{work}/checkpoint",
+        DEFAULT_AS_OF, DEFAULT_RUN_TS, P,
+    )
+    q.awaitTermination()
+    return store.current()

@@ -1,0 +1,48 @@
+"""Reference SQL, written as plain pairwise SQL, one step per file.
+
+Each ``<step>.sql`` holds one ``SELECT`` over the input tables (as views under
+their own names) and over other steps, named by file. ``reference_sql(name)``
+assembles the step and everything it reads into one ``WITH`` statement. The
+statements state what the Spark plans compute, without the as-of and band
+join shortcuts the plans take, so tests can check one against the other.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import lru_cache
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+@lru_cache(maxsize=None)
+def steps() -> dict[str, str]:
+    return {p.stem: p.read_text().strip() for p in sorted(HERE.glob("*.sql"))}
+
+
+def _reads(sql: str, names) -> list[str]:
+    return [n for n in names if re.search(rf"\b{re.escape(n)}\b", sql)]
+
+
+def reference_sql(name: str) -> str:
+    """The self-contained SQL statement of step ``name``."""
+    all_steps = steps()
+    order: list[str] = []
+
+    def visit(n: str, seen: frozenset):
+        if n in order:
+            return
+        for dep in _reads(all_steps[n], [m for m in all_steps if m != n]):
+            if dep not in seen:
+                visit(dep, seen | {n})
+        order.append(n)
+
+    visit(name, frozenset())
+    ctes = [f"{n} AS (\n{all_steps[n]}\n)" for n in order if n != name]
+    head = ("WITH " + ",\n".join(ctes) + "\n") if ctes else ""
+    return head + all_steps[name]
+
+
+def available() -> list[str]:
+    return sorted(steps())

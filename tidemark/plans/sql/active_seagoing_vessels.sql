@@ -1,0 +1,4 @@
+SELECT DISTINCT v.vessel FROM vessels v
+WHERE v.imo IN (SELECT imo FROM tankers
+                WHERE (status = 'In Service' OR status IS NULL)
+                  AND type IS NOT NULL AND type <> 'Inland tanker')

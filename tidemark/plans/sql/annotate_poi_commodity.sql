@@ -1,0 +1 @@
+SELECT c.*, p.cmdty AS poi_cmdty FROM classify_commodity c LEFT JOIN pois p ON p.poi = c.poi_depart

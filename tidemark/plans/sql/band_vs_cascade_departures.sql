@@ -1,0 +1,5 @@
+SELECT file, poi_depart, date_depart, bool_or(b) AS in_band, bool_or(c) AS in_cascade FROM (
+  SELECT DISTINCT file, poi_depart, date_depart, TRUE AS b, FALSE AS c FROM last_departure_in_band WHERE date_depart IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT file, poi_depart, date_depart, FALSE AS b, TRUE AS c FROM departure_cascade) u
+WHERE file IS NOT NULL GROUP BY file, poi_depart, date_depart

@@ -1,0 +1,7 @@
+SELECT CAST(w.days AS INTEGER) AS days,
+       (SELECT count(DISTINCT r.file) FROM resolve_bills r
+        WHERE r.file IS NOT NULL AND EXISTS (
+          SELECT 1 FROM loading_departures d WHERE d.imo = r.imo
+            AND d.date_depart > CAST(r.date AS TIMESTAMP) - to_days(w.days)
+            AND d.date_depart < CAST(r.date AS TIMESTAMP) + to_days(w.days))) AS matched_files
+FROM (VALUES (1), (2), (3), (4), (5), (7), (10), (14)) w(days)

@@ -1,0 +1,4 @@
+SELECT f.*, CAST(CAST(CASE WHEN (epoch_us(date_depart) - epoch_us(CAST(bill_date AS TIMESTAMP))) < 0
+   THEN -((epoch_us(CAST(bill_date AS TIMESTAMP)) - epoch_us(date_depart) + 4320000) // 8640000)
+   ELSE (epoch_us(date_depart) - epoch_us(CAST(bill_date AS TIMESTAMP)) + 4320000) // 8640000 END
+   AS DECIMAL(18,0)) / 10000 AS DECIMAL(18,4)) AS time_diff FROM filter_capable_pois f

@@ -1,0 +1,3 @@
+SELECT c.* FROM corroborate_zone_calls c
+WHERE NOT COALESCE(c.vessel IN (SELECT vessel FROM lpg_vessels)
+                   AND c.poi NOT IN (SELECT poi FROM poi_commodities WHERE cmdty = 'P'), FALSE)

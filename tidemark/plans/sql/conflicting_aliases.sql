@@ -1,0 +1,9 @@
+SELECT dictionary, name, count(*) AS targets FROM (
+  SELECT DISTINCT 'grade' AS dictionary, upper(trim(dm_name)) AS name, product_code AS t1, CAST(t_to_b AS VARCHAR) AS t2,
+         NULL AS t3 FROM build_grade_dictionary
+  UNION ALL
+  SELECT DISTINCT 'company', upper(trim(name)), code, NULL, NULL FROM lookups WHERE kind = 'company_alias'
+  UNION ALL
+  SELECT DISTINCT 'port', upper(trim(name)), CAST(port_code AS VARCHAR), city_code, country_code
+  FROM lookups WHERE kind = 'port_alias') t
+WHERE name IS NOT NULL GROUP BY dictionary, name HAVING count(*) > 1

@@ -1,0 +1,9 @@
+SELECT DISTINCT c.vessel, c.poi, c.date_arrive, c.date_depart, c.draught_arrive, c.draught_depart
+FROM port_calls c
+WHERE c.poi IS NOT NULL
+  AND (c.poi NOT IN (SELECT poi FROM pois WHERE type = 'Lightering Zone' AND poi IN (104142, 105016))
+       OR EXISTS (SELECT 1 FROM drop_mixed_class_encounters e
+                  WHERE e.vessel1 = c.vessel
+                    AND e.vessel2 IN (SELECT vessel FROM active_seagoing_vessels)
+                    AND e.date_start >= c.date_arrive - INTERVAL 1 HOUR
+                    AND e.date_start <= c.date_depart + INTERVAL 1 HOUR))

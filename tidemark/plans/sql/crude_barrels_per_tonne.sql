@@ -1,0 +1,3 @@
+SELECT code AS crude_code, api,
+       CAST(round((api + 131.5) / (141.5 * 0.158987), 6) AS DECIMAL(18,6)) AS t_to_b
+FROM lookups WHERE kind = 'crude'

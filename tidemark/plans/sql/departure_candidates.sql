@@ -1,0 +1,3 @@
+SELECT r.imo, r.date AS bill_date, r.grade, r.description, r.ld_city_decl, r.ld_country_decl, r.port_custom, r.dis_city_decl, r.dis_country_decl, r.weight_mt, r.file, d.poi_depart, d.date_depart, d.port_code, d.port_name,
+       d.lo_country_code, d.lo_city_code, d.draught_arrive, d.draught_depart
+FROM resolve_bills r LEFT JOIN loading_departures d ON d.imo = r.imo

@@ -1,0 +1,3 @@
+SELECT e.vessel1, e.vessel2, e.date_start FROM encounters e
+WHERE NOT COALESCE((e.vessel1 IN (SELECT vessel FROM lpg_vessels))
+                   <> (e.vessel2 IN (SELECT vessel FROM lpg_vessels)), FALSE)

@@ -1,0 +1 @@
+SELECT * FROM nearest_by_city WHERE cmdty IN ('D', 'F', 'G') AND abs(time_diff) > 14

@@ -1,0 +1,2 @@
+SELECT f.* EXCLUDE (poi_cmdty), d.loadunl FROM fill_missing_departures f
+JOIN poi_commodities d ON d.poi = f.poi_depart AND d.cmdty = f.cmdty

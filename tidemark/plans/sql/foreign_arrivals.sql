@@ -1,0 +1,2 @@
+SELECT imo, poi AS poi_arrive, date_arrive FROM located_calls l
+WHERE country <> 'UNITED STATES' AND EXISTS (SELECT 1 FROM poi_commodities d WHERE d.poi = l.poi)

@@ -1,0 +1,3 @@
+SELECT DISTINCT b.file, CAST(round(COALESCE(b.bbls, CAST(b.weight_mt AS DECIMAL(20,6)) * c.t_to_b, 0)) AS INTEGER) AS bbls,
+       CAST(round(COALESCE(b.weight_mt, b.bbls / NULLIF(c.t_to_b, 0), 0), 6) AS DECIMAL(18,6)) AS weight_mt
+FROM bills b LEFT JOIN build_grade_dictionary c ON upper(trim(c.dm_name)) = upper(trim(b.grade))

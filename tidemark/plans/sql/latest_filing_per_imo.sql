@@ -1,0 +1,3 @@
+SELECT f.vessel_name, f.imo, f.vessel_type, f.filing_date FROM filings f
+JOIN (SELECT imo, max(filing_date) AS md FROM filings WHERE imo IS NOT NULL GROUP BY imo) m
+  ON m.imo = f.imo AND m.md = f.filing_date

@@ -1,0 +1,2 @@
+SELECT upper(trim(vessel_name)) AS vessel, max(filing_date) AS max_filing_date
+FROM filings GROUP BY upper(trim(vessel_name))

@@ -1,0 +1,5 @@
+SELECT imo, poi AS poi_depart, poi_port AS port_code, port_name, date_depart, lo_city_code, lo_country_code,
+       draught_arrive, draught_depart
+FROM located_calls
+WHERE poi_cmdty <> '' AND poi_type <> 'Lightering Zone' AND country = 'UNITED STATES'
+  AND draught_depart >= draught_arrive

@@ -1,0 +1,7 @@
+SELECT v.imo, c.vessel, c.poi, c.date_arrive, c.date_depart, c.draught_arrive, c.draught_depart,
+       p.port AS poi_port, p.type AS poi_type, p.cmdty AS poi_cmdty, p.lo_city_code, p.lo_country_code,
+       r.name AS port_name, r.country
+FROM clean_port_calls c
+JOIN vessels v ON v.vessel = c.vessel
+JOIN pois p ON p.poi = c.poi
+JOIN ports r ON r.code = p.port

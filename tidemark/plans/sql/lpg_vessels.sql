@@ -1,0 +1,2 @@
+SELECT DISTINCT v.vessel FROM vessels v
+WHERE v.imo IN (SELECT imo FROM tankers WHERE type ILIKE '%lpg%')

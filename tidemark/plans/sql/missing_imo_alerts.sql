@@ -1,0 +1,2 @@
+SELECT c.file, b.vessel, b.flag, b.grade, b.port, b.update_time
+FROM changed_rows c JOIN bills b ON b.file = c.file WHERE c.imo IS NULL

@@ -1,0 +1,6 @@
+SELECT g.* FROM bill_departure_gaps g
+JOIN (SELECT DISTINCT file, m FROM (
+        SELECT imo, file, min(abs(time_diff)) AS m FROM bill_departure_gaps
+        WHERE ld_city_decl = lo_city_code AND ld_country_decl = lo_country_code GROUP BY imo, file) q) t
+  ON abs(g.time_diff) = t.m AND g.file = t.file
+WHERE g.ld_city_decl = g.lo_city_code AND g.ld_country_decl = g.lo_country_code

@@ -1,0 +1,4 @@
+SELECT g.* FROM bill_departure_gaps g
+JOIN (SELECT file, min(abs(time_diff)) AS m FROM bill_departure_gaps WHERE port_custom = port_code GROUP BY file) t
+  ON abs(g.time_diff) = t.m AND g.file = t.file
+WHERE g.port_custom = g.port_code

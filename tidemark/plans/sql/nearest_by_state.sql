@@ -1,0 +1,3 @@
+SELECT g.* FROM state_gaps g
+JOIN (SELECT file, min(abs(time_diff)) AS m FROM state_gaps GROUP BY file) t
+  ON abs(g.time_diff) = t.m AND g.file = t.file

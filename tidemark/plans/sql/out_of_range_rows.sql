@@ -1,0 +1,2 @@
+SELECT * FROM changed_rows WHERE imo IS NOT NULL
+  AND (date > DATE '2025-01-01' + INTERVAL 5 YEAR OR date < DATE '2025-01-01' - INTERVAL 5 YEAR)

@@ -1,0 +1,6 @@
+SELECT DISTINCT x.file, l.poi_depart AS tracked_poi, l.date_depart AS tracked_depart,
+       x.poi AS manual_poi, x.at AS manual_at
+FROM corrections x JOIN last_departure_in_band l ON l.file = x.file
+WHERE x.kind = 'departure' AND l.date_depart IS NOT NULL
+  AND ((x.poi IS NOT NULL AND x.poi IS DISTINCT FROM l.poi_depart)
+       OR (x.at IS NOT NULL AND x.at IS DISTINCT FROM l.date_depart))

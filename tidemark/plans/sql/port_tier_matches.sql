@@ -1,0 +1,2 @@
+SELECT * FROM nearest_by_port WHERE cmdty IN ('D', 'F', 'G') AND abs(time_diff) <= 14
+  AND file IN (SELECT file FROM far_city_matches)

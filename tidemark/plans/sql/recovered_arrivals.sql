@@ -1,0 +1,5 @@
+SELECT c.file, a.poi_arrive, a.date_arrive
+FROM foreign_arrivals a
+JOIN (SELECT DISTINCT file, imo, date_arrive FROM first_arrival_after WHERE date_arrive IS NOT NULL) c
+  ON c.imo = a.imo AND c.date_arrive = a.date_arrive
+WHERE EXISTS (SELECT 1 FROM override_departures o WHERE o.imo = a.imo AND o.date_depart < a.date_arrive)

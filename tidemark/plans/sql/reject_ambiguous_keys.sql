@@ -1,0 +1,2 @@
+SELECT * FROM changed_rows WHERE imo IS NOT NULL
+  AND file IN (SELECT file FROM changed_rows WHERE imo IS NOT NULL GROUP BY file HAVING count(*) > 1)

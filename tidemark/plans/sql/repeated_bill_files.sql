@@ -1,0 +1,5 @@
+SELECT t.file, t.rows, v.versions, t.latest_update FROM
+  (SELECT file, count(*) AS rows, max(update_time) AS latest_update FROM bills WHERE file IS NOT NULL GROUP BY file) t
+  JOIN (SELECT file, count(*) AS versions FROM (SELECT DISTINCT * FROM bills WHERE file IS NOT NULL) d GROUP BY file) v
+    ON v.file = t.file
+WHERE t.rows > 1

@@ -1,0 +1,4 @@
+SELECT r.imo, r.file, COALESCE(x.poi, y.poi_arrive) AS poi_arrive, COALESCE(x.at, y.date_arrive) AS date_arrive
+FROM resolve_bills r
+LEFT JOIN corrections x ON x.kind = 'arrival' AND x.file = r.file
+LEFT JOIN recovered_arrivals y ON y.file = r.file

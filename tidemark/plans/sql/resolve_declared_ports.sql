@@ -1,0 +1,6 @@
+SELECT DISTINCT b.file, COALESCE(g.city_code, '') AS ld_city_decl, COALESCE(g.country_code, '') AS ld_country_decl,
+       CAST(g.port_code AS INTEGER) AS port_custom, COALESCE(h.city_code, '') AS dis_city_decl,
+       COALESCE(h.country_code, '') AS dis_country_decl
+FROM bills b
+LEFT JOIN lookups g ON g.kind = 'port_alias' AND upper(trim(g.name)) = upper(trim(b.port))
+LEFT JOIN lookups h ON h.kind = 'port_alias' AND upper(trim(h.name)) = upper(trim(b.destination))

@@ -1,0 +1,2 @@
+SELECT DISTINCT b.file, COALESCE(g.product_code, '') AS grade, upper(b.grade) AS description
+FROM bills b LEFT JOIN build_grade_dictionary g ON upper(trim(g.dm_name)) = upper(trim(b.grade))

@@ -1,0 +1,6 @@
+SELECT DISTINCT b.file, COALESCE(d.code, '') AS shipper, COALESCE(e.code, '') AS consignee,
+       COALESCE(f.code, '') AS notification
+FROM bills b
+LEFT JOIN lookups d ON d.kind = 'company_alias' AND upper(trim(d.name)) = upper(trim(b.shipper))
+LEFT JOIN lookups e ON e.kind = 'company_alias' AND upper(trim(e.name)) = upper(trim(b.consignee))
+LEFT JOIN lookups f ON f.kind = 'company_alias' AND upper(trim(f.name)) = upper(trim(b.notification))

@@ -1,0 +1,3 @@
+SELECT *, 'fresh' AS side FROM (SELECT date, imo, grade, description, shipper, consignee, notification, ld_city_decl, ld_country_decl, port_custom, dis_city_decl, dis_country_decl, bbls, weight_mt, update_time, file, poi_depart, date_depart, poi_arrive, date_arrive FROM assemble_shipments EXCEPT SELECT date, imo, grade, description, shipper, consignee, notification, ld_city_decl, ld_country_decl, port_custom, dis_city_decl, dis_country_decl, bbls, weight_mt, update_time, file, poi_depart, date_depart, poi_arrive, date_arrive FROM published) a
+UNION ALL
+SELECT *, 'published' AS side FROM (SELECT date, imo, grade, description, shipper, consignee, notification, ld_city_decl, ld_country_decl, port_custom, dis_city_decl, dis_country_decl, bbls, weight_mt, update_time, file, poi_depart, date_depart, poi_arrive, date_arrive FROM published EXCEPT SELECT date, imo, grade, description, shipper, consignee, notification, ld_city_decl, ld_country_decl, port_custom, dis_city_decl, dis_country_decl, bbls, weight_mt, update_time, file, poi_depart, date_depart, poi_arrive, date_arrive FROM assemble_shipments) b

@@ -1,0 +1,3 @@
+SELECT g.*, b.state AS bill_port_state, c.state AS port_state FROM bill_departure_gaps g
+LEFT JOIN ports b ON b.code = g.port_custom LEFT JOIN ports c ON c.code = g.port_code
+WHERE b.state = c.state

@@ -1,0 +1 @@
+SELECT * FROM resolve_bills

@@ -1,0 +1,5 @@
+SELECT a.*, b.time_diff AS new_time_diff, b.poi_depart AS new_matched_poi,
+       CASE WHEN abs(b.time_diff) <= 7 THEN 'Smaller Diff' END AS notes
+FROM (SELECT * FROM nearest_by_city WHERE cmdty IN ('D', 'F', 'G')
+      AND file NOT IN (SELECT file FROM departure_cascade)) a
+LEFT JOIN nearest_overall b ON b.file = a.file

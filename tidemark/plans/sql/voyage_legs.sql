@@ -1,0 +1,7 @@
+SELECT DISTINCT n.imo, n.poi_depart, n.date_depart, a.poi_arrive, a.date_arrive
+FROM (SELECT d.imo, d.poi_depart, d.date_depart,
+             (SELECT min(f.date_arrive) FROM foreign_arrivals f
+              WHERE f.imo = d.imo AND f.date_arrive > d.date_depart) AS nxt
+      FROM (SELECT DISTINCT imo, poi_depart, date_depart FROM loading_departures
+            WHERE imo IS NOT NULL AND date_depart IS NOT NULL) d) n
+LEFT JOIN foreign_arrivals a ON a.imo = n.imo AND a.date_arrive = n.nxt

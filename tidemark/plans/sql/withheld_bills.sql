@@ -1,0 +1,9 @@
+SELECT * FROM (
+  SELECT c.*, CASE
+      WHEN c.imo IS NULL THEN 'no_imo'
+      WHEN (SELECT count(*) FROM changed_rows k WHERE k.file = c.file AND k.imo IS NOT NULL) > 1 THEN 'ambiguous'
+      WHEN c.date IS NULL THEN 'no_date'
+      WHEN c.date < DATE '2025-01-01' - INTERVAL 5 YEAR OR c.date > DATE '2025-01-01' + INTERVAL 5 YEAR THEN 'out_of_range'
+    END AS reason
+  FROM changed_rows c) w
+WHERE reason IS NOT NULL

@@ -1,0 +1,5 @@
+SELECT c.vessel, c.poi, c.date_arrive, c.date_depart, e.vessel2, e.date_start
+FROM port_calls c
+JOIN pois p ON p.poi = c.poi AND p.type = 'Lightering Zone'
+JOIN encounters e ON e.vessel1 = c.vessel
+ AND e.date_start >= c.date_arrive - INTERVAL 1 HOUR AND e.date_start <= c.date_depart + INTERVAL 1 HOUR
