@@ -8,9 +8,10 @@ from tidemark.operators.relational import (
     not_in,
     upsert_by_key,
 )
-from tidemark.operators.temporal import asof_time, band_join
+from tidemark.operators.temporal import asof_nearest, asof_time, band_join
 
 __all__ = [
+    "asof_nearest",
     "asof_time",
     "band_join",
     "delete_where",

@@ -150,3 +150,75 @@ def band_join(
         .where((F.col(event_us) >= F.col(lo_us)) & (F.col(event_us) <= F.col(hi_us)))
         .drop(b)
     )
+
+
+def asof_nearest(
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    probe_us: str,
+    event_us: str,
+    prev_out: str,
+    next_out: str,
+    *,
+    bucket_us: int = DAY_US,
+    event_keys: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add the latest event time ``<=`` each probe (``prev_out``) and the earliest ``>`` it (``next_out``).
+
+    Together they give the nearest event on either side in one pass: one
+    window over ``(keys, bucket)`` for events of the probe's own bucket, and
+    one over per-bucket summaries whose range frames reach the strictly
+    earlier and strictly later buckets. Probes with a NULL key or time get NULLs.
+    """
+    keys = list(keys)
+    ekeys = list(event_keys or keys)
+    t, b, e, kind, is_probe = "__an_t", "__an_b", "__an_e", "__an_k", "__an_p"
+    lp, ln, bp, bn, mx, mn = "__an_lp", "__an_ln", "__an_bp", "__an_bn", "__an_max", "__an_min"
+
+    def bucket(c):
+        return F.floor(F.col(c) / F.lit(bucket_us)).cast("bigint")
+
+    ev = (
+        events.select(*[F.col(k).alias(n) for k, n in zip(ekeys, keys)], F.col(event_us).alias(t))
+        .where(_not_null([*keys, t]))
+        .withColumn(b, bucket(t))
+    )
+    pr = probes.withColumn(t, F.col(probe_us))
+    ok = _not_null([*keys, t])
+    unmatched = (
+        pr.where(~ok).drop(t)
+        .withColumn(prev_out, F.lit(None).cast("bigint"))
+        .withColumn(next_out, F.lit(None).cast("bigint"))
+    )
+    pr = pr.where(ok).withColumn(b, bucket(t))
+
+    # Events sort before probes at equal times: they count as "at or before".
+    local = pr.withColumn(kind, F.lit(1)).withColumn(is_probe, F.lit(True)).unionByName(
+        ev.withColumn(kind, F.lit(0)).withColumn(e, F.col(t)), allowMissingColumns=True
+    )
+    w = Window.partitionBy(*keys, b).orderBy(t, kind)
+    local = (
+        local.withColumn(lp, F.last(e, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(ln, F.first(e, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)))
+        .where(F.col(is_probe))
+        .drop(e, kind, is_probe)
+    )
+
+    summary = ev.groupBy(*keys, b).agg(F.max(t).alias(mx), F.min(t).alias(mn))
+    wb = Window.partitionBy(*keys).orderBy(b)
+    buckets = (
+        pr.select(*keys, b).distinct().withColumn(is_probe, F.lit(True))
+        .unionByName(summary, allowMissingColumns=True)
+        .withColumn(bp, F.last(mx, ignorenulls=True).over(wb.rangeBetween(Window.unboundedPreceding, -1)))
+        .withColumn(bn, F.first(mn, ignorenulls=True).over(wb.rangeBetween(1, Window.unboundedFollowing)))
+        .where(F.col(is_probe))
+        .select(*keys, b, bp, bn)
+    )
+    matched = (
+        local.join(buckets, [*keys, b], "left")
+        .withColumn(prev_out, F.coalesce(lp, bp).cast("bigint"))
+        .withColumn(next_out, F.coalesce(ln, bn).cast("bigint"))
+        .drop(t, b, lp, ln, bp, bn)
+    )
+    return matched.unionByName(unmatched)

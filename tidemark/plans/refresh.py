@@ -19,20 +19,87 @@ from tidemark.sources.store import SnapshotStore, materialize, scratch
 from tidemark.sources.tables import Inputs, require_valid_schema
 
 
-@dataclass
 class Snapshot:
-    """Intermediate results of one run, reused by the reconciliation stages."""
+    """The stages of one run, each built on first use and kept for later ones.
+
+    ``keep(df, name)`` may materialise a stage (default: leave it lazy). Each
+    stage is read by several later ones; materialising them keeps every plan
+    short and lets a lost executor re-read a stage instead of recomputing it.
+    A stage nobody reads is never computed.
+    """
 
-    clean_calls: DataFrame
-    resolved: DataFrame
-    departures: DataFrame
-    arrivals: DataFrame
-    terminal_arrivals: DataFrame
-    matched: DataFrame
-    departed: DataFrame
-    first_arrivals: DataFrame
-    arrived: DataFrame
-    fresh: DataFrame
+    def __init__(self, inp: Inputs, p: Params, run_ts: dt.datetime, keep=None, prefix_rule: bool = True):
+        self.inp, self.p, self.run_ts, self.prefix_rule = inp, p, run_ts, prefix_rule
+        self._keep = keep or (lambda df, name: df)
+        self._stages: dict[str, DataFrame] = {}
+
+    def _stage(self, name: str, build) -> DataFrame:
+        if name not in self._stages:
+            self._stages[name] = self._keep(build(), name)
+        return self._stages[name]
+
+    @property
+    def clean_calls(self) -> DataFrame:
+        return self._stage("clean_calls", lambda: movements.clean_port_calls(self.inp, self.p))
+
+    @property
+    def resolved(self) -> DataFrame:
+        return self._stage("resolved", lambda: resolve.resolve_bills(self.inp, self.p))
+
+    @property
+    def departures(self) -> DataFrame:
+        return self._stage(
+            "departures", lambda: movements.loading_departures(self.clean_calls, self.inp, self.p)
+        )
+
+    @property
+    def arrivals(self) -> DataFrame:
+        return self._stage("arrivals", lambda: movements.foreign_arrivals(self.clean_calls, self.inp, self.p))
+
+    @property
+    def terminal_arrivals(self) -> DataFrame:
+        return self._stage(
+            "terminal_arrivals",
+            lambda: movements.foreign_arrivals(self.clean_calls, self.inp, self.p, terminals_only=True),
+        )
+
+    @property
+    def matched(self) -> DataFrame:
+        return self._stage(
+            "matched", lambda: voyages.last_departure_in_band(self.resolved, self.departures, self.p)
+        )
+
+    @property
+    def departed(self) -> DataFrame:
+        return self._stage(
+            "departed",
+            lambda: voyages.override_departures(self.resolved, self.matched, self.inp.departure_overrides),
+        )
+
+    @property
+    def first_arrivals(self) -> DataFrame:
+        return self._stage(
+            "first_arrivals",
+            lambda: voyages.first_arrival_after(
+                self.departed, self.arrivals, self.terminal_arrivals, self.p, prefix_rule=self.prefix_rule
+            ),
+        )
+
+    @property
+    def arrived(self) -> DataFrame:
+        return self._stage(
+            "arrived",
+            lambda: voyages.resolve_arrival(
+                self.resolved, self.first_arrivals, self.arrivals, self.inp.arrival_overrides
+            ),
+        )
+
+    @property
+    def fresh(self) -> DataFrame:
+        return self._stage(
+            "fresh",
+            lambda: voyages.assemble_shipments(self.resolved, self.departed, self.arrived, self.run_ts),
+        )
 
 
 def build_snapshot(
@@ -42,24 +109,8 @@ def build_snapshot(
     keep=None,
     prefix_rule: bool = True,
 ) -> Snapshot:
-    """Clean calls, resolve bills and match voyages into a fresh snapshot.
-
-    ``keep(df, name)`` may materialise a stage (default: leave it lazy). Each
-    stage is read by several later ones; materialising them keeps every plan
-    short and lets a lost executor re-read a stage instead of recomputing it.
-    """
-    keep = keep or (lambda df, name: df)
-    clean = keep(movements.clean_port_calls(inp, p), "clean_calls")
-    resolved = keep(resolve.resolve_bills(inp, p), "resolved")
-    departures = keep(movements.loading_departures(clean, inp, p), "departures")
-    arrivals = keep(movements.foreign_arrivals(clean, inp, p), "arrivals")
-    terminal = keep(movements.foreign_arrivals(clean, inp, p, terminals_only=True), "terminal_arrivals")
-    matched = keep(voyages.last_departure_in_band(resolved, departures, p), "matched")
-    departed = keep(voyages.override_departures(resolved, matched, inp.departure_overrides), "departed")
-    first = keep(voyages.first_arrival_after(departed, arrivals, terminal, p, prefix_rule=prefix_rule), "first")
-    arrived = keep(voyages.resolve_arrival(resolved, first, arrivals, inp.arrival_overrides), "arrived")
-    fresh = keep(voyages.assemble_shipments(resolved, departed, arrived, run_ts), "fresh")
-    return Snapshot(clean, resolved, departures, arrivals, terminal, matched, departed, first, arrived, fresh)
+    """Clean calls, resolve bills and match voyages into a fresh snapshot (lazily)."""
+    return Snapshot(inp, p, run_ts, keep, prefix_rule)
 
 
 def materializer(spark: SparkSession, label: str):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_RUN_TS, Params
 from tidemark.functions import DAY_US, from_micros, micros, midnight
-from tidemark.operators import asof_time
+from tidemark.operators import asof_nearest, asof_time
 from tidemark.sources.tables import SHIPMENT_COLUMNS
 
 DEPARTURE_MATCH_COLUMNS = ["imo", "file", "grade", "poi_depart", "date_depart"]
@@ -216,8 +216,7 @@ def band_width_sensitivity(
         .withColumn("__t", micros(midnight("date")))
     )
     ev = _departure_events(departures)
-    back = asof_time(probes, ev, ["imo"], "__t", "__dep_us", "__prev", bucket_us=p.bucket_us)
-    both = asof_time(back, ev, ["imo"], "__t", "__dep_us", "__next", forward=True, bucket_us=p.bucket_us)
+    both = asof_nearest(probes, ev, ["imo"], "__t", "__dep_us", "__prev", "__next", bucket_us=p.bucket_us)
     gap = F.least(F.col("__t") - F.col("__prev"), F.col("__next") - F.col("__t"))
     per_file = both.groupBy("file").agg(F.min(gap).alias("__gap"))
     first = None
