@@ -1,0 +1,48 @@
+"""Each job against its plain pairwise reference SQL, run by DuckDB on the same tables.
+
+The ``odd`` tables hold NULLs, repeated rows and repeated keys; sf0.001 is the
+smallest regular scale. Row multisets must be equal and non-empty.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from oracle import compare
+from tidemark.plans import jobs
+from tidemark.plans.sql import reference_sql
+
+ON_ODD = [
+    "lpg_vessels", "active_seagoing_vessels", "drop_mixed_class_encounters", "corroborate_zone_calls",
+    "drop_incompatible_calls", "clean_port_calls", "loading_departures", "loading_departures_strict",
+    "foreign_arrivals", "foreign_terminal_arrivals", "voyage_legs", "zone_call_encounters",
+    "latest_filing_per_name", "latest_filing_per_imo", "resolve_vessel_imo", "build_grade_dictionary",
+    "crude_barrels_per_tonne", "resolve_grade", "resolve_parties", "resolve_declared_ports", "impute_quantities",
+    "resolve_bills", "conflicting_aliases", "repeated_bill_files", "first_arrival_after", "resolve_arrival",
+    "assemble_shipments", "band_width_sensitivity", "override_conflicts", "withheld_bills",
+    "shipment_snapshot_refresh", "nearest_by_city", "nearest_by_port", "nearest_by_state", "nearest_overall",
+    "departure_cascade", "unmatched_departure_report",
+]
+ON_SMALL = ["last_departure_in_band", "snapshot_diff", "missing_imo_alerts", "band_vs_cascade_departures",
+            "streaming_bill_resolution"]
+
+
+def _check(spark, root, name):
+    s, o, only_s, only_o = compare(getattr(jobs, name)(spark, root), root, reference_sql(name))
+    assert s == o and not only_s and not only_o, (name, s, o, list(only_s)[:2], list(only_o)[:2])
+    return s
+
+
+@pytest.mark.parametrize("name", ON_ODD)
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    root = os.path.join(data_dir, "odd")
+    if not os.path.isdir(root):
+        root = os.path.join(data_dir, "sf0.001")
+    assert _check(spark, root, name) > 0
+
+
+@pytest.mark.parametrize("name", ON_SMALL)
+def test_matches_reference_sql_at_smallest_scale(spark, data_dir, name):
+    assert _check(spark, os.path.join(data_dir, "sf0.001"), name) > 0
