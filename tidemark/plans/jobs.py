@@ -246,7 +246,8 @@ def override_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def _reconciled(spark, root):
     inp, snap = _snapshot(spark, root, tables=None)
-    return inp, snap, refresh.reconcile_run(snap.fresh, inp.published, inp.bills, DEFAULT_AS_OF, P)
+    keep = refresh.materializer(spark, "reconcile")
+    return inp, snap, refresh.reconcile_run(snap.fresh, inp.published, inp.bills, DEFAULT_AS_OF, P, keep=keep)
 
 
 def retract_stale(spark: SparkSession, root: str) -> DataFrame:
@@ -287,16 +288,16 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def shipment_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole job once and return the newly committed shipment table."""
-    inp = load_inputs(spark, root)
+    inp = load_inputs(spark, root, strict=True)
     store = SnapshotStore(spark, scratch(spark, "shipments"), base=inp.published)
-    return refresh.run_refresh(spark, inp, store, DEFAULT_AS_OF, DEFAULT_RUN_TS, P, input_root=root)
+    return refresh.run_refresh(spark, inp, store, DEFAULT_AS_OF, DEFAULT_RUN_TS, P)
 
 
 def refresh_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
     """Run the job twice, the second time against the first run's table."""
-    inp = load_inputs(spark, root)
+    inp = load_inputs(spark, root, strict=True)
     store = SnapshotStore(spark, scratch(spark, "shipments"), base=inp.published)
-    refresh.run_refresh(spark, inp, store, DEFAULT_AS_OF, DEFAULT_RUN_TS, P, input_root=root)
+    refresh.run_refresh(spark, inp, store, DEFAULT_AS_OF, DEFAULT_RUN_TS, P)
     return refresh.run_refresh(spark, inp, store, DEFAULT_AS_OF, RUN_TS2, P)
 
 

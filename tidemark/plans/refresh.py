@@ -137,10 +137,16 @@ def reconcile_run(
     bills: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     p: Params = Params(),
+    keep=None,
 ) -> RunResult:
-    """The reconciliation stages over a fresh snapshot and the current table."""
-    retained = reconcile.retract_stale(published, fresh)
-    changed = reconcile.changed_rows(fresh, retained)
+    """The reconciliation stages over a fresh snapshot and the current table.
+
+    ``keep`` may materialise the retained rows and the change set, which all
+    three outputs read.
+    """
+    keep = keep or (lambda df, name: df)
+    retained = keep(reconcile.retract_stale(published, fresh), "retained")
+    changed = keep(reconcile.changed_rows(fresh, retained), "changed")
     return RunResult(
         retained=retained,
         changed=changed,
@@ -163,12 +169,14 @@ def run_refresh(
     """Run the whole job once against the store's current table and commit a version.
 
     ``input_root``, when given, is schema-checked first and the run stops on
-    any missing or mistyped column. Returns the newly committed table.
+    any missing or mistyped column (inputs loaded with ``strict=True`` are
+    already checked). Returns the newly committed table.
     """
     if input_root is not None:
         require_valid_schema(spark, input_root)
-    snap = build_snapshot(inp, p, run_ts, keep=materializer(spark, "run"))
-    result = reconcile_run(snap.fresh, store.current(), inp.bills, as_of, p)
+    keep = materializer(spark, "run")
+    snap = build_snapshot(inp, p, run_ts, keep=keep)
+    result = reconcile_run(snap.fresh, store.current(), inp.bills, as_of, p, keep=keep)
     store.publish(
         result.shipments, result.missing_imo, result.out_of_range, run_id=run_ts.isoformat()
     )

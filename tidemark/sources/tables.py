@@ -62,6 +62,9 @@ DECLARED: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
+# Tables that grow with the data; the others are dictionaries and places.
+FACT_TABLES = ("bills", "port_calls", "encounters", "published")
+
 # Columns of the published shipment table, in order.
 SHIPMENT_COLUMNS = [c for c, _ in DECLARED["published"]]
 # Columns compared when diffing two snapshots: all but the publication time.
@@ -76,16 +79,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
     """Read one input table with its declared columns, cast to the declared types.
 
-    Raises :class:`SchemaError` if a declared column is missing.
+    Raises :class:`SchemaError` if a declared column is missing, or, when
+    ``strict``, if one has another type than declared.
     """
     df = spark.read.parquet(table_path(root, name))
     found = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     missing = [c for c, _ in DECLARED[name] if c not in found]
     if missing:
         raise SchemaError(f"table {name} lacks column(s) {', '.join(missing)}")
+    mistyped = [f"{c} ({found[c]}, not {t})" for c, t in DECLARED[name] if found[c] != t]
+    if strict and mistyped:
+        raise SchemaError(f"table {name} has mistyped column(s) {', '.join(mistyped)}")
     return df.select(
         *[
             F.col(c) if found[c] == t else F.col(c).cast(t).alias(c)
@@ -214,18 +221,33 @@ class Inputs:
         return replace(self, **tables)
 
 
-def load_inputs(spark: SparkSession, root: str, names=None) -> Inputs:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the session has cores.
+
+    A small input stored as one file with one row group is scanned by one
+    task, and every narrow step after it (broadcast joins, filters) would run
+    in that task. Large inputs span many files and are left as read.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def load_inputs(spark: SparkSession, root: str, names=None, strict: bool = False) -> Inputs:
     """Load the input tables found under ``root``.
 
     ``names`` limits which tables are read; the others are left as empty
     DataFrames with the declared schema, so a job that needs only the
-    movement tables never touches the bills.
+    movement tables never touches the bills. ``strict`` stops on any missing
+    or mistyped column, before any work is planned.
     """
     wanted = set(names or DECLARED)
     tables = {}
     for name, cols in DECLARED.items():
         if name in wanted:
-            tables[name] = read_table(spark, root, name)
+            df = read_table(spark, root, name, strict)
+            tables[name] = spread(df) if name in FACT_TABLES else df
         else:
             ddl = ", ".join(f"`{c}` {t}" for c, t in cols)
             tables[name] = spark.createDataFrame([], ddl)
