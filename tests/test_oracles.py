@@ -26,6 +26,7 @@ ON_ODD = [
     "departure_cascade", "unmatched_departure_report",
 ]
 ON_SMALL = ["last_departure_in_band", "snapshot_diff", "missing_imo_alerts", "band_vs_cascade_departures",
+            "unresolved_names", "top_unresolved_vessel_names",
             "streaming_bill_resolution"]
 
 

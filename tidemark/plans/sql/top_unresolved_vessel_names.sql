@@ -1,0 +1,3 @@
+SELECT text, files FROM (
+  SELECT text, files, rank() OVER (ORDER BY files DESC) AS r FROM unresolved_names WHERE field = 'vessel') t
+WHERE r <= 100

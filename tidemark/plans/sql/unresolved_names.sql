@@ -1,0 +1,35 @@
+SELECT field, text, count(DISTINCT file) AS files FROM (
+  SELECT 'vessel' AS field, upper(trim(b.vessel)) AS text, b.file FROM bills b
+  WHERE (b.file IS NOT NULL AND b.file NOT IN (SELECT file FROM resolve_vessel_imo WHERE imo IS NOT NULL AND file IS NOT NULL))
+     OR (b.file IS NULL AND NOT EXISTS (
+          SELECT 1 FROM latest_filing_per_name n JOIN latest_filing_per_imo r
+            ON upper(trim(r.vessel_name)) = n.vessel AND r.filing_date = n.max_filing_date
+           AND r.vessel_type IN ('111', '112', '140', '150', '210', '229')
+          WHERE n.vessel = upper(trim(b.vessel))))
+  UNION ALL
+  SELECT 'grade', upper(trim(b.grade)), b.file FROM bills b
+  LEFT JOIN build_grade_dictionary g ON upper(trim(g.dm_name)) = upper(trim(b.grade))
+  WHERE COALESCE(g.product_code, '') = ''
+  UNION ALL
+  SELECT 'shipper', upper(trim(b.shipper)), b.file FROM bills b
+  LEFT JOIN lookups d ON d.kind = 'company_alias' AND upper(trim(d.name)) = upper(trim(b.shipper))
+  WHERE COALESCE(d.code, '') = ''
+  UNION ALL
+  SELECT 'consignee', upper(trim(b.consignee)), b.file FROM bills b
+  LEFT JOIN lookups d ON d.kind = 'company_alias' AND upper(trim(d.name)) = upper(trim(b.consignee))
+  WHERE COALESCE(d.code, '') = ''
+  UNION ALL
+  SELECT 'notification', upper(trim(b.notification)), b.file FROM bills b
+  LEFT JOIN lookups d ON d.kind = 'company_alias' AND upper(trim(d.name)) = upper(trim(b.notification))
+  WHERE COALESCE(d.code, '') = ''
+  UNION ALL
+  SELECT 'port', upper(trim(b.port)), b.file FROM bills b
+  LEFT JOIN lookups g ON g.kind = 'port_alias' AND upper(trim(g.name)) = upper(trim(b.port))
+  WHERE g.port_code IS NULL
+  UNION ALL
+  SELECT 'destination', upper(trim(b.destination)), b.file FROM bills b
+  WHERE NOT EXISTS (SELECT 1 FROM lookups h WHERE h.kind = 'port_alias'
+                    AND upper(trim(h.name)) = upper(trim(b.destination)))
+) u
+WHERE text IS NOT NULL AND text <> ''
+GROUP BY field, text
