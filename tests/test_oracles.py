@@ -23,7 +23,7 @@ ON_ODD = [
     "resolve_bills", "conflicting_aliases", "repeated_bill_files", "first_arrival_after", "resolve_arrival",
     "assemble_shipments", "band_width_sensitivity", "override_conflicts", "withheld_bills",
     "shipment_snapshot_refresh", "nearest_by_city", "nearest_by_port", "nearest_by_state", "nearest_overall",
-    "departure_cascade", "unmatched_departure_report",
+    "departure_cascade", "unmatched_departure_report", "core_voyage_match",
 ]
 ON_SMALL = ["last_departure_in_band", "snapshot_diff", "missing_imo_alerts", "band_vs_cascade_departures",
             "unresolved_names", "top_unresolved_vessel_names",

@@ -1,0 +1,18 @@
+SELECT DISTINCT r.file, r.imo, o.poi_depart, o.date_depart, y.poi_arrive, y.date_arrive
+FROM uncorrected_resolved_bills r
+LEFT JOIN (SELECT DISTINCT r2.imo, r2.file, l.poi_depart, l.date_depart
+           FROM uncorrected_resolved_bills r2 JOIN uncorrected_band_departures l ON l.file = r2.file) o
+  ON o.imo = r.imo AND o.file = r.file
+LEFT JOIN (SELECT DISTINCT r5.imo, r5.file, y0.poi_arrive, y0.date_arrive
+           FROM uncorrected_resolved_bills r5
+           JOIN (SELECT c.file, a.poi_arrive, a.date_arrive
+                 FROM (SELECT DISTINCT r3.file, r3.imo, f.date_arrive
+                       FROM (SELECT DISTINCT r4.imo, r4.file, l.poi_depart, l.date_depart
+                             FROM uncorrected_resolved_bills r4
+                             JOIN uncorrected_band_departures l ON l.file = r4.file) r3
+                       JOIN LATERAL (SELECT min(fa.date_arrive) AS date_arrive FROM foreign_arrivals fa
+                                     WHERE fa.imo = r3.imo AND fa.date_arrive > r3.date_depart) f ON TRUE
+                       WHERE f.date_arrive IS NOT NULL) c
+                 JOIN foreign_arrivals a ON a.imo = c.imo AND a.date_arrive = c.date_arrive) y0
+             ON y0.file = r5.file) y
+  ON y.imo = o.imo AND y.file = o.file
