@@ -44,50 +44,58 @@ def conflicting_aliases(inp: Inputs) -> DataFrame:
     )
 
 
-def _unresolved_text(rows: DataFrame, field: str, text_col: str, unresolved) -> DataFrame:
-    return rows.where(unresolved).select(
-        F.lit(field).alias("field"), norm(text_col).alias("text"), "file"
-    )
-
-
 def unresolved_names(inp: Inputs, p: Params = Params()) -> DataFrame:
-    """Per field and normalised text left unresolved on some bill, the distinct files carrying it."""
-    bills = inp.bills
-    dictionary = resolve.build_grade_dictionary(inp)
+    """Per field and normalised text left unresolved on some bill, the distinct files carrying it.
 
+    One pass over the bills: every dictionary is left-joined once, each field
+    gets an "unresolved" flag, and the (field, text) pairs are counted. Joins
+    that match several entries repeat a bill row, which the distinct file
+    count absorbs.
+    """
+    dictionary = resolve.build_grade_dictionary(inp)
+    rows = inp.bills.select(
+        "file", "vessel", "grade", "shipper", "consignee", "notification", "port", "destination"
+    )
     # vessel: the file got no IMO on any row (a NULL file is judged by its own row).
-    ships = resolve._with_imo(bills.select("file", "vessel"), inp.filings, inp.imo_overrides, p)
-    resolved_files = ships.where(F.col("imo").isNotNull() & F.col("file").isNotNull()).select("file").distinct()
-    vessel = (
-        ships.where(F.col("file").isNotNull())
-        .join(resolved_files, "file", "left_anti")
-        .unionByName(ships.where(F.col("file").isNull() & F.col("imo").isNull()))
+    rows = resolve._with_imo(rows.withColumnRenamed("grade", "__grade"), inp.filings, inp.imo_overrides, p)
+    resolved_files = (
+        rows.where(F.col("imo").isNotNull() & F.col("file").isNotNull())
+        .select("file", F.lit(True).alias("__file_ok"))
+        .distinct()
     )
-    parts = [_unresolved_text(vessel, "vessel", "vessel", F.lit(True))]
-
-    graded = resolve._with_grade(bills.select("file", F.col("grade").alias("__raw"), "grade"), dictionary)
-    parts.append(_unresolved_text(graded, "grade", "__raw", F.col("grade") == ""))
+    rows = rows.join(resolved_files, "file", "left")
+    vessel_open = F.when(F.col("file").isNull(), F.col("imo").isNull()).otherwise(F.col("__file_ok").isNull())
 
+    rows = rows.withColumn("__gkey", norm("__grade")).join(resolve._grade_keys(dictionary), "__gkey", "left")
+    flags = {"vessel": ("vessel", vessel_open), "grade": ("__grade", F.coalesce("__code", F.lit("")) == "")}
     for role in ("shipper", "consignee", "notification"):
-        keys = resolve._company_keys(inp.company_aliases, role)
-        rows = bills.select("file", role).withColumn(f"__k_{role}", norm(role)).join(keys, f"__k_{role}", "left")
-        parts.append(_unresolved_text(rows, role, role, F.coalesce(f"__c_{role}", F.lit("")) == ""))
-
-    ports = resolve._port_keys(inp.port_aliases, "ld")
-    loads = bills.select("file", "port").withColumn("__k_ld", norm("port")).join(ports, "__k_ld", "left")
-    parts.append(_unresolved_text(loads, "port", "port", F.col("__code_ld").isNull()))
-
-    dests = resolve._port_keys(inp.port_aliases, "dis").select("__k_dis").distinct()
-    dest_rows = bills.select("file", "destination").withColumn("__k_dis", norm("destination")).join(
-        dests, "__k_dis", "left_anti"
+        rows = rows.withColumn(f"__k_{role}", norm(role)).join(
+            resolve._company_keys(inp.company_aliases, role), f"__k_{role}", "left"
+        )
+        flags[role] = (role, F.coalesce(f"__c_{role}", F.lit("")) == "")
+    loads = resolve._port_keys(inp.port_aliases, "ld").select("__k_ld", "__code_ld")
+    dests = resolve._port_keys(inp.port_aliases, "dis").select("__k_dis").distinct().withColumn(
+        "__dest_ok", F.lit(True)
+    )
+    rows = (
+        rows.withColumn("__k_ld", norm("port"))
+        .join(loads, "__k_ld", "left")
+        .withColumn("__k_dis", norm("destination"))
+        .join(dests, "__k_dis", "left")
+    )
+    flags["port"] = ("port", F.col("__code_ld").isNull())
+    flags["destination"] = ("destination", F.col("__dest_ok").isNull())
+
+    pairs = F.array(
+        *[
+            F.struct(F.lit(field).alias("field"), norm(col).alias("text"), flag.alias("open"))
+            for field, (col, flag) in flags.items()
+        ]
     )
-    parts.append(_unresolved_text(dest_rows, "destination", "destination", F.lit(True)))
-
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
     return (
-        out.where(F.col("text").isNotNull() & (F.col("text") != ""))
+        rows.select("file", F.explode(pairs).alias("__p"))
+        .select("file", "__p.*")
+        .where(F.col("open") & F.col("text").isNotNull() & (F.col("text") != ""))
         .groupBy("field", "text")
         .agg(F.count_distinct("file").alias("files"))
     )
