@@ -60,3 +60,21 @@ def test_refresh_plan_has_no_python_or_cartesian_steps(spark, data_dir):
     plan = snap.fresh._jdf.queryExecution().executedPlan().toString()
     for op in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert op not in plan, op
+
+
+def test_strict_load_stops_on_a_mistyped_column(spark, data_dir, tmp_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for name in ("vessels", "tankers"):
+        df = spark.read.parquet(f"{root}/{name}.parquet")
+        if name == "vessels":
+            df = df.withColumn("imo", F.col("imo").cast("string"))
+        df.write.parquet(f"{tmp_dir}/{name}.parquet")
+    statuses = {r.column_name: r.status for r in schema_report(spark, tmp_dir, ["vessels"]).collect()}
+    assert statuses == {"vessel": "ok", "imo": "mistyped"}
+    assert load_inputs(spark, tmp_dir, ["vessels", "tankers"]).vessels.schema["imo"].dataType.simpleString() == "bigint"
+    try:
+        load_inputs(spark, tmp_dir, ["vessels", "tankers"], strict=True)
+    except SchemaError as e:
+        assert "mistyped" in str(e)
+    else:
+        raise AssertionError("mistyped column not reported")
