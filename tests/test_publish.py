@@ -78,3 +78,15 @@ def test_strict_load_stops_on_a_mistyped_column(spark, data_dir, tmp_dir):
         assert "mistyped" in str(e)
     else:
         raise AssertionError("mistyped column not reported")
+
+
+def test_nearest_and_cascade_plans_have_no_pair_enumeration(spark, data_dir):
+    from tidemark.plans import matching
+
+    inp = load_inputs(spark, os.path.join(data_dir, "sf0.001"))
+    snap = refresh.build_snapshot(inp, keep=refresh.materializer(spark, "plan-check"))
+    cascade = matching.Cascade(inp, snap.resolved, snap.departures)
+    for df in (cascade.nearest_by_city(), cascade.nearest_overall(), cascade.cascade()):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for op in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert op not in plan, op
