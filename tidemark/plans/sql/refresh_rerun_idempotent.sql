@@ -1,0 +1,6 @@
+SELECT * FROM rerun_retained
+WHERE file NOT IN (SELECT file FROM rerun_changed WHERE imo IS NOT NULL)
+UNION ALL
+SELECT * FROM rerun_changed WHERE imo IS NOT NULL
+  AND date BETWEEN DATE '2025-01-01' - INTERVAL 5 YEAR AND DATE '2025-01-01' + INTERVAL 5 YEAR
+  AND file IN (SELECT file FROM rerun_changed WHERE imo IS NOT NULL GROUP BY file HAVING count(*) = 1)

@@ -1,0 +1 @@
+SELECT * REPLACE (TIMESTAMP '2025-01-02 00:00:00' AS update_time_arr) FROM assemble_shipments
