@@ -40,3 +40,38 @@ def test_bill_stream_restarts_without_loss_or_repeats(spark, data_dir, tmp_dir):
 def test_read_stream_of_single_file_table(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     assert read_stream(spark, root, "bills").isStreaming
+
+
+def test_late_encounter_confirms_zone_call_once(spark, tmp_dir):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from builders import ddl, make_inputs
+    from tidemark.streaming import start_call_cleaning
+
+    # Made-up ships, zone and stays for the test.
+    t = dt.datetime(2024, 1, 1, 10)
+    zone_call = (7, 104142, t, t + dt.timedelta(hours=2), D(1), D(1))
+    other_call = (7, 104100, t + dt.timedelta(days=1), t + dt.timedelta(days=2), D(1), D(2))
+    inp = make_inputs(
+        spark,
+        vessels=[(7, 107), (8, 108)],
+        tankers=[(107, "Crude Tanker", "In Service"), (108, "Crude Tanker", None)],
+        pois=[(104142, 1, "Lightering Zone", "X", "C1", "US"), (104100, 1, "Terminal", "X", "C1", "US")],
+    )
+    calls_dir, enc_dir = f"{tmp_dir}/calls", f"{tmp_dir}/enc"
+    spark.createDataFrame([zone_call, other_call, zone_call], ddl("port_calls")).write.parquet(f"{calls_dir}/p=0")
+    spark.createDataFrame([(8, 9, t)], ddl("encounters")).write.parquet(f"{enc_dir}/p=0")
+    sink, ckpt = f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+
+    def run():
+        calls = spark.readStream.schema(ddl("port_calls")).parquet(f"{calls_dir}/*")
+        enc = spark.readStream.schema(ddl("encounters")).parquet(f"{enc_dir}/*")
+        start_call_cleaning(calls, enc, inp, sink, ckpt).awaitTermination()
+        return sorted(r.poi for r in spark.read.parquet(sink).collect())
+
+    assert run() == [104100]
+    spark.createDataFrame([(7, 8, t + dt.timedelta(hours=1))], ddl("encounters")).write.parquet(f"{enc_dir}/p=1")
+    assert run() == [104100, 104142]
+    spark.createDataFrame([(7, 8, t + dt.timedelta(minutes=90))], ddl("encounters")).write.parquet(f"{enc_dir}/p=2")
+    assert run() == [104100, 104142]
