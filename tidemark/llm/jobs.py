@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import contamination, mixing, pseudonyms, token_counts, toxicity, url_rules
+from tidemark.llm import contamination, katz, mixing, near_text, page_text, pseudonyms, token_counts, toxicity, url_rules
+from tidemark.llm.near_vectors import near_duplicates as near_vectors_of
 from tidemark.sources.store import materialize, scratch
 
 #: (host, start of the path, verdict); the longest fitting entry decides.
@@ -102,3 +103,26 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies, named by its least id."""
+    return near_text.near_copies(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's links and group of near duplicates within its label."""
+    return near_vectors_of(_table(spark, root, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability under a model learnt from nine tenths of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return katz.score_texts(docs, _fold(10) != 0).select(
+        "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
