@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import mix, slices, word_hashes
 from tidemark.sources.store import materialize, scratch
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 #: Counts up to this one are discounted by Good-Turing; above, half a count is kept back.
 DISCOUNTED = 5
 WORD, PAIR = 0, 1
@@ -75,6 +75,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([row], _BLOCK)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, as a block's row is large."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 class _Block:
     """A block's words and word pairs, each with its keys in ascending order."""
 
@@ -105,26 +112,25 @@ def _dealt(keys: np.ndarray, buckets: int) -> np.ndarray:
 def _requests(buckets: int):
     """For each bucket: a block's keys, how often its learning texts have them, and if others do."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                b = _Block(row)
-                for kind, keys, place, order in (
-                    (WORD, b.vocabulary, b.words, slice(None)), (PAIR, b.pair_keys, b.pairs, b.order)
-                ):
-                    learnt = np.bincount(place[b.learns], minlength=len(keys))[order]
-                    other = np.bincount(place[~b.learns], minlength=len(keys))[order] > 0
-                    at = _dealt(keys, buckets)
-                    rows = [
-                        {
-                            "bucket": i, "kind": kind, "block": row["block"], "n": int(at[i + 1] - at[i]),
-                            "keys": _packed(np.diff(keys[at[i]:at[i + 1]], prepend=_U(0))),
-                            "counts": _packed((2 * learnt + other)[at[i]:at[i + 1]]),
-                        }
-                        for i in range(buckets) if at[i + 1] > at[i]
-                    ]
-                    yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                        ("bucket", pa.int32()), ("kind", pa.int32()), ("block", pa.int64()), ("n", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())
-                    ]))
+        for row in _rows(batches):
+            b = _Block(row)
+            for kind, keys, place, order in (
+                (WORD, b.vocabulary, b.words, slice(None)), (PAIR, b.pair_keys, b.pairs, b.order)
+            ):
+                learnt = np.bincount(place[b.learns], minlength=len(keys))[order]
+                other = np.bincount(place[~b.learns], minlength=len(keys))[order] > 0
+                at = _dealt(keys, buckets)
+                rows = [
+                    {
+                        "bucket": i, "kind": kind, "block": row["block"], "n": int(at[i + 1] - at[i]),
+                        "keys": _packed(np.diff(keys[at[i]:at[i + 1]], prepend=_U(0))),
+                        "counts": _packed((2 * learnt + other)[at[i]:at[i + 1]]),
+                    }
+                    for i in range(buckets) if at[i + 1] > at[i]
+                ]
+                yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                    ("bucket", pa.int32()), ("kind", pa.int32()), ("block", pa.int64()), ("n", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())
+                ]))
     return ask
 
 
@@ -180,41 +186,40 @@ _PARTIAL = pa.schema([
 def _partial_scores(buckets: int, tokens: int, types: int, kept_counts: np.ndarray):
     """Scores but for the backoff weights, each context's share of them, and who needs them."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                b = _Block(row)
-                answers = {WORD: [], PAIR: []}
-                for a in sorted(row["answers"], key=lambda a: a["bucket"]):
-                    answers[a["kind"]].append(_unpacked(a["counts"], a["n"], np.int64))
-                word, pair = np.concatenate(answers[WORD]), np.empty(len(b.order), dtype=np.int64)
-                pair[b.order] = np.concatenate(answers[PAIR])
-                count, pair_count = word >> 2, pair >> 2
-                share = (count + 0.1) / (tokens + 0.1 * (types + 1))
-                # every text begins once and ends once, so START counts as END does
-                context = np.append(count, count[np.searchsorted(b.vocabulary, _U(END))])
-                kept = np.where(pair_count <= DISCOUNTED, kept_counts[np.minimum(pair_count, DISCOUNTED)], pair_count - 0.5)
-                total = context[b.pair_before]
-                follows = pair_count > 0
-                value = np.where(follows, np.log10(np.where(follows, kept, 1) / np.maximum(total, 1)), np.log10(share)[b.pair_word])
-                size = len(b.lengths)
-                columns = zip(
-                    row["doc_ids"], range(size), b.lengths.tolist(), np.bincount(b.owner, count[b.words] > 0, size).astype(int).tolist(),
-                    np.bincount(b.owner, np.log10(share)[b.words], size).tolist(), np.bincount(b.owner, value[b.pairs], size).tolist(), strict=True,
-                )
-                names = ("doc_id", "place", "n_tokens", "n_known", "base_score", "score")
-                yield pa.RecordBatch.from_pylist([{"block": row["block"], "docs": [dict(zip(names, c, strict=True)) for c in columns]}], _PARTIAL)
-
-                # weights are needed only after words that texts outside the learning set hold
-                wanted = np.append(word & 1, 1)[b.pair_before] > 0
-                own = follows & (pair & 2 > 0) & wanted
-                known = np.zeros(len(context), dtype=bool)
-                known[b.pair_before[own]] = True
-                places = np.flatnonzero(known)
-                kept_sum = np.bincount(b.pair_before[own], kept[own], len(context))[places]
-                lower_sum = np.bincount(b.pair_before[own], share[b.pair_word[own]], len(context))[places]
-                lacking = np.flatnonzero((~follows & (total > 0))[b.pairs])
-                needs, docs = b.context_keys[b.before[lacking]], b.owner[lacking]
-                yield from dealt(row["block"], b.context_keys[places], context[places], kept_sum, lower_sum, needs, docs)
+        for row in _rows(batches):
+            b = _Block(row)
+            answers = {WORD: [], PAIR: []}
+            for a in sorted(row["answers"], key=lambda a: a["bucket"]):
+                answers[a["kind"]].append(_unpacked(a["counts"], a["n"], np.int64))
+            word, pair = np.concatenate(answers[WORD]), np.empty(len(b.order), dtype=np.int64)
+            pair[b.order] = np.concatenate(answers[PAIR])
+            count, pair_count = word >> 2, pair >> 2
+            share = (count + 0.1) / (tokens + 0.1 * (types + 1))
+            # every text begins once and ends once, so START counts as END does
+            context = np.append(count, count[np.searchsorted(b.vocabulary, _U(END))])
+            kept = np.where(pair_count <= DISCOUNTED, kept_counts[np.minimum(pair_count, DISCOUNTED)], pair_count - 0.5)
+            total = context[b.pair_before]
+            follows = pair_count > 0
+            value = np.where(follows, np.log10(np.where(follows, kept, 1) / np.maximum(total, 1)), np.log10(share)[b.pair_word])
+            size = len(b.lengths)
+            columns = zip(
+                row["doc_ids"], range(size), b.lengths.tolist(), np.bincount(b.owner, count[b.words] > 0, size).astype(int).tolist(),
+                np.bincount(b.owner, np.log10(share)[b.words], size).tolist(), np.bincount(b.owner, value[b.pairs], size).tolist(), strict=True,
+            )
+            names = ("doc_id", "place", "n_tokens", "n_known", "base_score", "score")
+            yield pa.RecordBatch.from_pylist([{"block": row["block"], "docs": [dict(zip(names, c, strict=True)) for c in columns]}], _PARTIAL)
+
+            # weights are needed only after words that texts outside the learning set hold
+            wanted = np.append(word & 1, 1)[b.pair_before] > 0
+            own = follows & (pair & 2 > 0) & wanted
+            known = np.zeros(len(context), dtype=bool)
+            known[b.pair_before[own]] = True
+            places = np.flatnonzero(known)
+            kept_sum = np.bincount(b.pair_before[own], kept[own], len(context))[places]
+            lower_sum = np.bincount(b.pair_before[own], share[b.pair_word[own]], len(context))[places]
+            lacking = np.flatnonzero((~follows & (total > 0))[b.pairs])
+            needs, docs = b.context_keys[b.before[lacking]], b.owner[lacking]
+            yield from dealt(row["block"], b.context_keys[places], context[places], kept_sum, lower_sum, needs, docs)
 
     def dealt(block, keys, totals, kept, lower, needs, docs) -> Iterator[pa.RecordBatch]:
         keys_order, needs_order = np.argsort(mix(keys)), np.argsort(mix(needs), kind="stable")

@@ -94,11 +94,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     length = stops - starts
     if len(starts) == 0:
         return np.empty(0, dtype=_U), np.zeros(len(texts) + 1, dtype=np.int64)
-    offset = np.arange(size, dtype=np.int64)
-    begun = np.zeros(size, dtype=np.int64)
+    place = np.int32 if size < 1 << 31 else np.int64
+    begun = np.zeros(size, dtype=place)
     begun[starts] = starts
     np.maximum.accumulate(begun, out=begun)
+    offset = np.arange(size, dtype=place)
     offset -= begun
+    del begun
     values *= _powers(int(offset.max()) + 1)[offset]
     total = np.zeros(size + 1, dtype=_U)
     np.cumsum(values, out=total[1:])
