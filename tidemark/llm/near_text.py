@@ -5,16 +5,17 @@ that either has. Finding them takes three steps:
 
 1. Texts with equal sets of runs become one. A small table of hashed run counts tells
    common runs from rare ones; its size is fixed.
-2. Linked texts must share one of their rarest runs (a quarter of each set, and one
-   more). Texts that share such a run form a cell around the least of them.
+2. Of a linked text's rarer runs (about half of them), a good third must also stand
+   among another text's. The other texts are out; those left that share such a run form
+   a cell, named after the least text with it.
 3. Within a cell, a T-occurrence search finds all links: it merges the short inverted
    lists of a text's runs, looks the survivors up in the long lists by binary search
    (DivideSkip), and keeps those that reach the required overlap.
 
-A cell of any size is searched in parts. Its parts are first searched by themselves;
-then only texts that are not yet in the group of the cell's centre are compared with the
-other parts. So a group of near copies costs about as much as its size, and no link
-between different groups is lost.
+A large cell is searched in parts. Each part is first searched by itself, with a few
+texts that all parts have in common and that tie their groups together; then only texts
+outside the cell's largest group are compared with the other parts. So a group of near
+copies costs about as much as its size, and no link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ SIMILAR = 75
 SLOTS, SLOTS_PER_ROW = 1 << 18, 1 << 12
 #: Texts of a cell that one task compares with each other.
 PART = 1024
+#: Texts of a large cell that take part in the search of every part.
+ANCHORS = 8
 #: Entries from which an inverted list is quicker to look up in than to merge.
 LONG_LIST = 512
 SLICE_BYTES = 4 << 20
@@ -112,9 +115,19 @@ def _required(size: int) -> int:
     return -(-SIMILAR * size // 100)
 
 
+def _spare(size: int) -> int:
+    """Runs of a set of ``size`` that a linked set may lack, but 1 at least."""
+    return max(1, size - _required(size))
+
+
 def _cells(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(cell, text_key): texts around the least text they share a rare run with."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """(cell, text_key): texts that share one of their rarer runs, under the least text with it.
+
+    Take the ``_spare`` rarest runs that two linked sets share. Each set lacks so few of
+    the other's that these are among its own ``size - required + spare`` rarest. So a set
+    with fewer shared ones than its smallest possible partner spares has no partner.
+    """
+    buckets = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
 
     def rare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,9 +135,9 @@ def _cells(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             for own in run_sets(batch["text"]):
                 if len(own):
                     order = (rarity[(own >> _U(46)).astype(np.int64)] << _U(56)) | (own >> _U(8))
-                    n = len(own) - _required(len(own)) + 1
+                    n = len(own) - _required(len(own)) + _spare(len(own))
                     runs.append(own[np.argpartition(order, n - 1)[:n]] if n < len(own) else own)
-                    keys.append(_key(own))
+                    keys.append((_key(own), _spare(_required(len(own)))))
                     held += n
                 if held > 1 << 19:
                     yield dealt(runs, keys)
@@ -132,42 +145,53 @@ def _cells(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             if keys:
                 yield dealt(runs, keys)
 
-    def dealt(runs: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
-        owner = np.repeat(np.arange(len(keys), dtype=np.int32), [len(r) for r in runs])
-        runs = np.concatenate(runs)
-        bucket = (mix(runs) % _U(buckets)).astype(np.int64)
+    def dealt(runs: list[np.ndarray], keys: list[tuple[int, int]]) -> pa.RecordBatch:
+        """The runs by bucket; 32 bits of each will do, as a false match only adds a text to compare."""
+        owner = np.repeat(np.arange(len(keys)), [len(r) for r in runs])
+        hashes = mix(np.concatenate(runs))
+        bucket = (hashes % _U(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         at = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        rows = []
-        for b in range(buckets):
+        short, known, rows = (hashes >> _U(32)).astype(np.uint32), np.array(keys, dtype=np.int64), []
+        for b in np.flatnonzero(np.diff(at)):
             part = order[at[b]:at[b + 1]]
-            if len(part):
-                texts, place = np.unique(owner[part], return_inverse=True)
-                rows.append((b, runs[part].tobytes(), place.astype(np.int32).tobytes(), np.array(keys, np.int64)[texts].tobytes()))
-        return pa.RecordBatch.from_pylist([dict(zip(("bucket", "runs", "owners", "texts"), r, strict=True)) for r in rows], schema)
+            texts, counts = np.unique(owner[part], return_counts=True)
+            sizes = np.stack((counts, known[texts, 1])).astype(np.int32)
+            rows.append({
+                "bucket": b, "runs": short[part].tobytes(), "texts": known[texts, 0].tobytes(), "sizes": pa.compress(sizes.tobytes(), "zstd", asbytes=True)
+            })
+        return pa.RecordBatch.from_pylist(rows, schema)
 
-    schema = pa.schema([("bucket", pa.int32()), ("runs", pa.binary()), ("owners", pa.binary()), ("texts", pa.binary())])
+    schema = pa.schema([("bucket", pa.int32()), ("runs", pa.binary()), ("texts", pa.binary()), ("sizes", pa.binary())])
 
-    def around_least(table: pa.Table) -> pa.Table:
+    def shared_runs(table: pa.Table) -> pa.Table:
         runs, texts = [], []
-        for r, o, t in zip(*(table[c].to_pylist() for c in ("runs", "owners", "texts")), strict=True):
-            runs.append(np.frombuffer(r, _U))
-            texts.append(np.frombuffer(t, np.int64)[np.frombuffer(o, np.int32)])
+        for r, t, s in zip(*(table[c].to_pylist() for c in ("runs", "texts", "sizes")), strict=True):
+            counts, needs = np.frombuffer(pa.decompress(s, len(t), "zstd", asbytes=True), np.int32).reshape(2, -1)
+            runs.append(np.frombuffer(r, np.uint32))
+            texts.append(np.repeat(np.stack((np.frombuffer(t, np.int64), needs), axis=1), counts, axis=0))
         runs, texts = np.concatenate(runs), np.concatenate(texts)
-        order = np.lexsort((texts, runs))
+        order = np.lexsort((texts[:, 0], runs))
         runs, texts = runs[order], texts[order]
+        new = np.r_[True, (runs[1:] != runs[:-1]) | (texts[1:, 0] != texts[:-1, 0])]  # equal texts are one
+        runs, texts = runs[new], texts[new]
         first = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
-        least = np.repeat(texts[first], np.diff(np.r_[first, len(runs)]))
-        pairs = np.unique(np.stack([least, texts], axis=1)[least != texts], axis=0)
-        return pa.table({"cell": pairs[:, 0], "text_key": pairs[:, 1]})
+        holders = np.diff(np.r_[first, len(runs)])
+        least, shared = np.repeat(texts[first, 0], holders), np.repeat(holders > 1, holders)
+        rows, n = np.unique(np.column_stack((least, texts))[shared], axis=0, return_counts=True)
+        return pa.table({"cell": rows[:, 0], "text_key": rows[:, 1], "needs": rows[:, 2], "shared": n})
 
-    return (
+    found = materialize(
         docs.select("text")
-        .mapInArrow(rare_runs, "bucket int, runs binary, owners binary, texts binary")
+        .mapInArrow(rare_runs, "bucket int, runs binary, texts binary, sizes binary")
         .groupBy("bucket")
-        .applyInArrow(around_least, "cell long, text_key long")
-        .distinct()
+        .applyInArrow(shared_runs, "cell long, text_key long, needs long, shared long")
+        .groupBy("cell", "text_key")
+        .agg(F.max("needs").alias("needs"), F.sum("shared").alias("shared")),
+        scratch(docs.sparkSession, "near-text-shared"),
     )
+    able = found.groupBy("text_key").agg(F.sum("shared").alias("shared"), F.max("needs").alias("needs")).filter("shared >= needs")
+    return found.join(able.select("text_key"), "text_key").select("cell", "text_key")
 
 
 class InvertedLists:
@@ -224,7 +248,7 @@ def _search(table: pa.Table) -> pa.Table:
 
 def _sets(docs: DataFrame, summaries: DataFrame, cells: DataFrame) -> DataFrame:
     """(text_key, runs) of every text in a cell, read from one document that has it."""
-    wanted = cells.select("text_key").union(cells.select("cell")).distinct()
+    wanted = cells.select("text_key").distinct()
     folder = scratch(docs.sparkSession, "near-text-holders")
     holders = materialize(
         summaries.join(wanted, "text_key").groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "text_key"), folder
@@ -241,34 +265,38 @@ def _sets(docs: DataFrame, summaries: DataFrame, cells: DataFrame) -> DataFrame:
                     runs.append(own.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(runs, pa.binary())], ["text_key", "runs"])
 
-    return docs.join(holders, "doc_id").select("text_key", "text").mapInArrow(sets, "text_key long, runs binary").dropDuplicates(["text_key"])
+    return docs.join(holders, "doc_id").select("text_key", "text").mapInArrow(sets, "text_key long, runs binary")
 
 
 def _links(cells: DataFrame, sets: DataFrame) -> DataFrame:
     """Enough of the links within the cells to connect every group: (a, b)."""
     spark = cells.sparkSession
     folder = scratch(spark, "near-text-links")
-    parts = F.ceil(F.col("n") / PART)
-    sized = cells.groupBy("cell").agg(F.count("*").alias("n")).withColumn("parts", parts)
-    own_part = F.pmod(F.xxhash64("text_key"), F.col("parts"))
-    members = cells.join(sized, "cell").select("cell", "text_key", own_part.alias("part"), "parts")
-    centres = sized.select("cell", F.col("cell").alias("text_key"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "parts")
-    within = members.unionByName(centres).withColumn("asks", F.lit(True))
+    is_anchor = lambda k: F.pmod(F.xxhash64("text_key"), F.lit(ANCHORS)) == k
+    anchors = F.array_compact(F.array(*[F.min(F.when(is_anchor(k), F.col("text_key"))) for k in range(ANCHORS)]))
+    sized = cells.groupBy("cell").agg(F.ceil(F.count("*") / PART).alias("parts"), anchors.alias("anchors"))
+    members = cells.join(sized, "cell").withColumn("part", F.pmod(F.xxhash64("text_key", F.lit(0)), F.col("parts")))
+    everywhere = sized.withColumn("text_key", F.explode("anchors")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    within = (
+        members.filter(~F.array_contains("anchors", F.col("text_key"))).select("cell", "part", "text_key")
+        .unionByName(everywhere.select("cell", "part", "text_key")).withColumn("asks", F.lit(True))
+    )
     task = ["cell", "part"]
     first = materialize(
         within.join(sets, "text_key").select(*task, "text_key", "asks", "runs").groupBy(*task).applyInArrow(_search, "a long, b long"),
         f"{folder}/parts",
     )
-    large = materialize(members.filter("parts > 1"), f"{folder}/large")
+    large = materialize(members.filter("parts > 1").drop("anchors"), f"{folder}/large")
     if large.isEmpty():
         return first
-    # texts of large cells that their part did not tie to the centre ask in every other part
-    groups = connected_groups(first)
-    root = groups.withColumnRenamed("node", "text_key")
-    centre_root = groups.select(F.col("node").alias("cell"), F.col("root").alias("centre"))
+    # texts outside the largest group of a large cell ask in all other parts
+    rooted = (
+        large.join(connected_groups(first).withColumnRenamed("node", "text_key"), "text_key", "left")
+        .withColumn("root", F.coalesce("root", "text_key"))
+    )
+    largest = rooted.groupBy("cell", "root").agg(F.count("*").alias("n")).groupBy("cell").agg(F.max(F.struct("n", "root")).alias("most"))
     loose = (
-        large.join(root, "text_key", "left").join(centre_root, "cell", "left")
-        .filter(F.coalesce("root", "text_key") != F.coalesce("centre", "cell"))
+        rooted.join(largest, "cell").filter(F.col("root") != F.col("most.root"))
         .select("cell", "text_key", F.col("part").alias("asking"), "parts")
     )
     loose = materialize(loose, f"{folder}/loose")
