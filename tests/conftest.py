@@ -18,9 +18,6 @@ from tidemark.session import local_session
 def spark():
     s = local_session(cores=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        d = tempfile.mkdtemp(prefix="tidemark-test-")
-        s.conf.set("spark.checkpoint.dir", d)
     yield s
 
 

@@ -1,12 +1,9 @@
 """Generic DataFrame operators the shipping plans are built from."""
 
 from tidemark.operators.relational import (
-    delete_where,
     except_distinct,
     flag_membership,
     keep_latest_with_ties,
-    not_in,
-    upsert_by_key,
 )
 from tidemark.operators.temporal import asof_nearest, asof_time, band_join
 
@@ -14,10 +11,7 @@ __all__ = [
     "asof_nearest",
     "asof_time",
     "band_join",
-    "delete_where",
     "except_distinct",
     "flag_membership",
     "keep_latest_with_ties",
-    "not_in",
-    "upsert_by_key",
 ]

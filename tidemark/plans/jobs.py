@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, Params
-from tidemark.plans import matching, movements, reconcile, refresh, resolve, review, voyages
+from tidemark.plans import matching, movements, reconcile, refresh, reports, resolve, review, voyages
 from tidemark.sources.store import SnapshotStore, scratch
 from tidemark.sources.tables import load_inputs, schema_report
 from tidemark.streaming import read_stream, start_bill_resolution, start_call_cleaning, start_shipment_refresh
@@ -261,8 +261,8 @@ def changed_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_imo_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alert rows for changed bills with no identified ship."""
-    return _reconciled(spark, root)[2].missing_imo
+    """The alert table after a run: changed bills with no identified ship."""
+    return _refreshed(spark, root).missing_imo()
 
 
 def reject_ambiguous_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -271,8 +271,8 @@ def reject_ambiguous_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def out_of_range_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Changed rows dated outside the horizon around the run date."""
-    return _reconciled(spark, root)[2].out_of_range
+    """The date-reject table after a run: changed rows dated outside the horizon around the run date."""
+    return _refreshed(spark, root).out_of_range()
 
 
 def withheld_bills(spark: SparkSession, root: str) -> DataFrame:
@@ -286,11 +286,39 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.snapshot_diff(snap.fresh, inp.published)
 
 
-def shipment_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the whole job once and return the newly committed shipment table."""
+def _refreshed(spark, root) -> SnapshotStore:
     inp = load_inputs(spark, root, strict=True)
     store = SnapshotStore(spark, scratch(spark, "shipments"), base=inp.published)
-    return refresh.run_refresh(spark, inp, store, DEFAULT_AS_OF, DEFAULT_RUN_TS, P)
+    refresh.run_refresh(spark, inp, store, DEFAULT_AS_OF, DEFAULT_RUN_TS, P)
+    return store
+
+
+def shipment_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole job once and return the newly committed shipment table."""
+    return _refreshed(spark, root).current()
+
+
+def monthly_export_volumes(spark: SparkSession, root: str) -> DataFrame:
+    """Exports by month, destination and grade, from the refreshed shipment table."""
+    return reports.monthly_export_volumes(shipment_snapshot_refresh(spark, root), load_inputs(spark, root, ["pois"]).pois)
+
+
+def stale_published_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns make published rows stale."""
+    inp, snap = _snapshot(spark, root, tables=None)
+    return reports.stale_published_columns(inp.published, snap.fresh)
+
+
+def arrival_override_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Manual arrivals that disagree with the tracked first foreign arrival."""
+    inp, snap = _snapshot(spark, root)
+    return reports.arrival_override_conflicts(snap.first_arrivals, snap.arrivals, inp.arrival_overrides)
+
+
+def ship_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """How unevenly calls, bills and encounters fall on ships."""
+    inp = load_inputs(spark, root, ["port_calls", "encounters", "vessels"])
+    return reports.ship_skew_report(inp, resolve_vessel_imo(spark, root))
 
 
 def refresh_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
@@ -414,7 +442,7 @@ def streaming_shipment_refresh(spark: SparkSession, root: str) -> DataFrame:
     work = scratch(spark, "stream-refresh")
     store = SnapshotStore(spark, f"{work}/store", base=inp.published)
     q = start_shipment_refresh(
-        spark, read_stream(spark, root, "bills"), inp, store, f"{work}/bills", f"{work}/checkpoint",
+        spark, read_stream(spark, root, "bills"), lambda: load_inputs(spark, root), store, f"{work}/bills", f"{work}/checkpoint",
         DEFAULT_AS_OF, DEFAULT_RUN_TS, P,
     )
     q.awaitTermination()

@@ -1,9 +1,9 @@
 """The shipment refresh job: from raw inputs to the next published version.
 
-Stages, each a lazy plan; the three results reused by several later stages
-(cleaned calls, resolved bills, the fresh snapshot) are written once to the
-shared work folder and read back, which cuts their lineage so a lost executor
-re-reads them instead of recomputing the run from the raw tables.
+Stages are lazy plans. A run writes those that several later stages read to the
+shared work folder and reads them back, which cuts their lineage so a lost executor
+re-reads them instead of recomputing the run from the raw tables. The folder is
+removed once the run has committed.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, Params
 from tidemark.plans import movements, reconcile, resolve, voyages
-from tidemark.sources.store import SnapshotStore, materialize, scratch
+from tidemark.sources.store import SnapshotStore, discard, materialize, scratch
 from tidemark.sources.tables import Inputs, require_valid_schema
 
 
@@ -161,23 +161,33 @@ def run_refresh(
     spark: SparkSession,
     inp: Inputs,
     store: SnapshotStore,
-    as_of: dt.date = DEFAULT_AS_OF,
-    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    as_of: dt.date | None = None,
+    run_ts: dt.datetime | None = None,
     p: Params = Params(),
     input_root: str | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole job once against the store's current table and commit a version.
 
     ``input_root``, when given, is schema-checked first and the run stops on
     any missing or mistyped column (inputs loaded with ``strict=True`` are
-    already checked). Returns the newly committed table.
+    already checked). Without dates the run is stamped, and dates are judged, as
+    of now (UTC). With ``files`` (one column) only those files are reconciled, and
+    published rows of all others stay. Returns the newly committed table.
     """
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    as_of = as_of or run_ts.date()
     if input_root is not None:
         require_valid_schema(spark, input_root)
-    keep = materializer(spark, "run")
+    work = scratch(spark, "run")
+    keep = lambda df, name: materialize(df, f"{work}/{name}")
     snap = build_snapshot(inp, p, run_ts, keep=keep)
-    result = reconcile_run(snap.fresh, store.current(), inp.bills, as_of, p, keep=keep)
-    store.publish(
-        result.shipments, result.missing_imo, result.out_of_range, run_id=run_ts.isoformat()
-    )
+    published = store.current()
+    due = published if files is None else published.join(files, "file", "left_semi")
+    result = reconcile_run(snap.fresh, due, inp.bills, as_of, p, keep=keep)
+    shipments = result.shipments
+    if files is not None:
+        shipments = shipments.unionByName(published.join(files, "file", "left_anti").select(*shipments.columns))
+    store.publish(shipments, result.missing_imo, result.out_of_range, run_id=run_ts.isoformat())
+    discard(spark, work)
     return store.current()

@@ -14,12 +14,11 @@ Spark can write to (HDFS, object stores, a shared POSIX mount).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -35,10 +34,8 @@ def work_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    d = tempfile.mkdtemp(prefix="tidemark-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(os.path.join(d, "rdd"))
-    return d
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch(spark: SparkSession, label: str) -> str:
@@ -56,6 +53,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate tables that this run made with ``scratch``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 class SnapshotStore:
     """Committed versions of the shipment table under one root folder.
 
@@ -74,12 +77,23 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.base = base
 
-    def _commits(self) -> list:
+    def _log(self) -> list:
+        """Commit records in order. Only an absent log counts as empty; any other error stops the run."""
+        reader = self.spark.read.schema("seq int, run_id string").option("mode", "FAILFAST")
         try:
-            log = self.spark.read.option("recursiveFileLookup", "true").json(f"{self.root}/commits")
-        except Exception:  # no commit yet
-            return []
-        return sorted(r.seq for r in log.select("seq").collect())
+            log = reader.option("recursiveFileLookup", "true").json(f"{self.root}/commits")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        return sorted(log.collect())
+
+    def _commits(self) -> list:
+        return [r.seq for r in self._log()]
+
+    def has_run(self, run_id: str) -> bool:
+        """Whether a run with this id has committed."""
+        return any(r.run_id == run_id for r in self._log())
 
     def current_seq(self) -> int:
         seqs = self._commits()
@@ -104,13 +118,9 @@ class SnapshotStore:
     def out_of_range(self) -> DataFrame:
         """The date-reject log: rejects of every committed run, in run order."""
         seqs = self._commits()
-        frames = [self.spark.read.parquet(self._version(s, "out_of_range")) for s in seqs]
-        if not frames:
+        if not seqs:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return self.spark.read.parquet(*[self._version(s, "out_of_range") for s in seqs])
 
     def publish(
         self,

@@ -62,9 +62,6 @@ DECLARED: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
-# Tables that grow with the data; the others are dictionaries and places.
-FACT_TABLES = ("bills", "port_calls", "encounters", "published")
-
 # Columns of the published shipment table, in order.
 SHIPMENT_COLUMNS = [c for c, _ in DECLARED["published"]]
 # Columns compared when diffing two snapshots: all but the publication time.
@@ -221,19 +218,6 @@ class Inputs:
         return replace(self, **tables)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read as fewer partitions than the session has cores.
-
-    A small input stored as one file with one row group is scanned by one
-    task, and every narrow step after it (broadcast joins, filters) would run
-    in that task. Large inputs span many files and are left as read.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def load_inputs(spark: SparkSession, root: str, names=None, strict: bool = False) -> Inputs:
     """Load the input tables found under ``root``.
 
@@ -246,8 +230,7 @@ def load_inputs(spark: SparkSession, root: str, names=None, strict: bool = False
     tables = {}
     for name, cols in DECLARED.items():
         if name in wanted:
-            df = read_table(spark, root, name, strict)
-            tables[name] = spread(df) if name in FACT_TABLES else df
+            tables[name] = read_table(spark, root, name, strict)
         else:
             ddl = ", ".join(f"`{c}` {t}" for c, t in cols)
             tables[name] = spark.createDataFrame([], ddl)

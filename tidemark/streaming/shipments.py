@@ -1,24 +1,22 @@
 """Keeping the shipment table current as bills arrive.
 
-Bills (new filings and late amendments) stream in. Every micro-batch is
-appended to the run's bill table and then triggers a refresh against the
-store's current version, which commits a new version. The refresh only
-rewrites files whose rows changed, so a micro-batch with a few amendments
-replaces only those files; calls and dictionaries are read as they stand
-when the batch runs, so late port calls are picked up by the next batch.
-A replayed micro-batch (after a restart) is detected by its epoch id and
-not appended twice.
+Bills (new filings and late amendments) stream in. Every micro-batch is added to the
+run's bill table, and the files streamed so far are matched again with port calls and
+dictionaries as they stand then, so a late call updates its shipment with the next
+batch. Only those files are reconciled: published shipments of other files stay. A
+batch that has committed before a restart is not run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, Params
+from tidemark.config import Params
 from tidemark.plans import refresh
 from tidemark.sources.store import SnapshotStore
 from tidemark.sources.tables import DECLARED, Inputs
@@ -29,24 +27,28 @@ BILL_COLUMNS = [c for c, _ in DECLARED["bills"]]
 def start_shipment_refresh(
     spark: SparkSession,
     bills: DataFrame,
-    inp: Inputs,
+    read_inputs: Callable[[], Inputs],
     store: SnapshotStore,
     bill_table: str,
     checkpoint: str,
-    as_of: dt.date = DEFAULT_AS_OF,
-    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    as_of: dt.date,
+    run_ts: dt.datetime,
     p: Params = Params(),
     available_now=True,
 ) -> StreamingQuery:
-    """Start the query; ``bill_table`` accumulates streamed bills by epoch."""
+    """Start the query; ``bill_table`` gathers streamed bills by epoch.
+
+    ``read_inputs`` is called for every batch and reads the other tables afresh.
+    """
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(
-            f"{bill_table}/epoch={epoch}"
-        )
-        seen = spark.read.parquet(bill_table).select(*BILL_COLUMNS)
         stamp = run_ts + dt.timedelta(microseconds=epoch)
-        refresh.run_refresh(spark, inp.with_tables(bills=seen), store, as_of, stamp, p)
+        if store.has_run(stamp.isoformat()):
+            return
+        batch.write.mode("overwrite").parquet(f"{bill_table}/epoch={epoch}")
+        seen = spark.read.parquet(bill_table).select(*BILL_COLUMNS)
+        files = seen.select("file").where(F.col("file").isNotNull()).distinct()
+        refresh.run_refresh(spark, read_inputs().with_tables(bills=seen), store, as_of, stamp, p, files=files)
 
     writer = bills.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if available_now:
