@@ -45,6 +45,8 @@ LONG_LIST = 512
 SLICE_BYTES = 4 << 20
 #: Up to this many ids, a join sends them to every task (16 bytes each) instead of moving the texts.
 SMALL = 2_000_000
+#: A text is frequent when more than one document in this many has it, so there are fewer frequent texts than this.
+FREQUENT = 1000
 
 _U = np.uint64
 
@@ -246,13 +248,11 @@ def _search(table: pa.Table) -> pa.Table:
     return pa.table({"a": keys[labels.of[grouped]], "b": keys[grouped]})
 
 
-def _sets(docs: DataFrame, summaries: DataFrame, cells: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, texts: DataFrame, cells: DataFrame) -> DataFrame:
     """(text_key, runs) of every text in a cell, read from one document that has it."""
     wanted = cells.select("text_key").distinct()
     folder = scratch(docs.sparkSession, "near-text-holders")
-    holders = materialize(
-        summaries.join(wanted, "text_key").groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "text_key"), folder
-    )
+    holders = materialize(texts.join(wanted, "text_key").select(F.col("least").alias("doc_id"), "text_key"), folder)
     if holders.count() <= SMALL:
         holders = F.broadcast(holders)
 
@@ -328,22 +328,34 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     summaries = seen.filter("row is null").select("doc_id", "n_shingles", "text_key")
     rarity = _rarity(seen.filter("row is not null").select("row", "counts"))
     named = docs.filter("doc_id is not null")
+    texts = materialize(
+        summaries.dropna().groupBy("text_key").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies")), f"{folder}/texts"
+    )
     cells = materialize(_cells(named, rarity), f"{folder}/cells")
-    sets = materialize(_sets(named, summaries, cells), f"{folder}/sets")
+    sets = materialize(_sets(named, texts, cells), f"{folder}/sets")
     groups = connected_groups(_links(cells, sets))
 
-    texts = (
-        summaries.dropna().groupBy("text_key").agg(F.min("doc_id").alias("least"))
-        .join(groups.withColumnRenamed("node", "text_key"), "text_key", "left")
+    rooted = (
+        texts.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left")
         .withColumn("root", F.coalesce("root", "text_key"))
     )
-    least = texts.groupBy("root").agg(F.min("least").alias("component_id"))
-    component = texts.join(least, "root").select("text_key", "component_id")
-    return summaries.join(component, "text_key", "left").select(
+    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    component = materialize(rooted.join(least, "root").select("text_key", "component_id", "copies"), f"{folder}/components")
+    return _with_component(summaries, component).select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 
 
+def _with_component(summaries: DataFrame, component: DataFrame) -> DataFrame:
+    """``summaries`` with each text's ``component_id``, without moving the copies of a frequent text to one task."""
+    frequent = F.col("copies") * FREQUENT > summaries.count()
+    few = F.broadcast(component.filter(frequent).drop("copies"))
+    known = summaries.filter("text_key is not null")
+    rest = known.join(few, "text_key", "left_anti").join(component.filter(~frequent).drop("copies"), "text_key", "left")
+    empty = summaries.filter("text_key is null").withColumn("component_id", F.lit(None).cast("long"))
+    return known.join(few, "text_key").unionByName(rest).unionByName(empty)
+
+
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without documents that are linked to one with a lesser id.
 
