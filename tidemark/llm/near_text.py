@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.groups import Labels, connected_groups
@@ -128,6 +128,9 @@ def _cells(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     Take the ``_spare`` rarest runs that two linked sets share. Each set lacks so few of
     the other's that these are among its own ``size - required + spare`` rarest. So a set
     with fewer shared ones than its smallest possible partner spares has no partner.
+
+    A text also leaves its smallest cells, as long as they hold less than half of those
+    runs: two linked texts then leave fewer than they share, and still meet in a cell.
     """
     buckets = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
 
@@ -192,8 +195,13 @@ def _cells(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
         .agg(F.max("needs").alias("needs"), F.sum("shared").alias("shared")),
         scratch(docs.sparkSession, "near-text-shared"),
     )
-    able = found.groupBy("text_key").agg(F.sum("shared").alias("shared"), F.max("needs").alias("needs")).filter("shared >= needs")
-    return found.join(able.select("text_key"), "text_key").select("cell", "text_key")
+    own = Window.partitionBy("text_key")
+    smallest_first = own.orderBy("shared", "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = (
+        found.withColumn("all", F.sum("shared").over(own)).withColumn("so_far", F.sum("shared").over(smallest_first))
+        .filter("all >= needs and 2 * so_far >= needs").select("cell", "text_key")
+    )
+    return kept.join(kept.groupBy("cell").count().filter("count > 1"), "cell", "left_semi")
 
 
 class InvertedLists:
