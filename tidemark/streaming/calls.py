@@ -3,7 +3,8 @@
 Calls and encounters both stream, in file order, not time order: an encounter
 may arrive after the call it confirms. Zone calls are joined with encounters
 by a stream-stream join, whose state keeps both sides, so the call is emitted
-as soon as its encounter arrives, whichever comes first. Other calls pass
+as soon as its encounter arrives, whichever comes first. They meet by ship and
+time bucket, so a busy ship's history is spread over the tasks. Other calls pass
 through. One de-duplication over the call columns emits every surviving call
 exactly once. The ship classes, zones and terminal directory are static.
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.config import Params
+from tidemark.functions import HOUR_US, micros
+from tidemark.operators import band_join
 from tidemark.plans import movements
 from tidemark.sources.tables import Inputs
 
@@ -30,22 +33,21 @@ def clean_stream(calls: DataFrame, encounters: DataFrame, inp: Inputs, p: Params
     lpg = movements.lpg_vessels(inp.vessels, inp.tankers, p)
     partners = movements.active_seagoing_vessels(inp.vessels, inp.tankers, p)
     zones = movements.zone_pois(inp.pois, p).withColumn("__zone", F.lit(True))
-    slack = F.expr(f"INTERVAL {p.zone_slack_hours} HOURS")
+    slack = p.zone_slack_hours * HOUR_US
 
     calls = calls.select(*CALLS).where(F.col("poi").isNotNull()).join(zones, "poi", "left")
     others = calls.where(F.col("__zone").isNull()).select(*CALLS)
-    zone_calls = calls.where(F.col("__zone")).select(*CALLS)
+    zone_calls = (
+        calls.where(F.col("__zone"))
+        .select(*CALLS, (micros("date_arrive") - slack).alias("__lo"), (micros("date_depart") + slack).alias("__hi"))
+        .where("__lo <= __hi")
+    )
 
     kept = movements.drop_mixed_class_encounters(encounters, lpg)
     confirming = kept.join(
         partners.select(F.col("vessel").alias("vessel2")).distinct(), "vessel2", "left_semi"
-    ).select(F.col("vessel1").alias("__v"), F.col("date_start").alias("__start"))
-    confirmed = zone_calls.join(
-        confirming,
-        (F.col("vessel") == F.col("__v"))
-        & (F.col("__start") >= F.col("date_arrive") - slack)
-        & (F.col("__start") <= F.col("date_depart") + slack),
-    ).select(*CALLS)
+    ).select(F.col("vessel1").alias("vessel"), micros("date_start").alias("__start"))
+    confirmed = band_join(zone_calls, confirming, ["vessel"], "__lo", "__hi", "__start", bucket_us=p.bucket_us).select(*CALLS)
 
     survivors = others.unionByName(confirmed)
     survivors = movements.drop_incompatible_calls(survivors, lpg, inp.poi_commodities, p)
