@@ -70,6 +70,19 @@ def monthly_export_volumes(shipments: DataFrame, pois: DataFrame) -> DataFrame:
     )
 
 
+def cargo_by_departure(departures: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Shipments, barrels and tonnes per distinct departure of a known ship; zeros where no cargo was declared."""
+    departure = ["imo", "poi_depart", "date_depart"]
+    cargo = shipments.withColumn("imo", F.col("imo").cast("bigint")).groupBy(*departure).agg(
+        F.count("*").alias("shipments"), F.sum("bbls").alias("bbls"), F.sum("weight_mt").alias("weight_mt")
+    )
+    known = departures.select(*departure).where("imo is not null and date_depart is not null").distinct()
+    amount = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+    return known.join(cargo, departure, "left").select(
+        *departure, amount("shipments", "bigint"), amount("bbls", "bigint"), amount("weight_mt", "decimal(28,6)")
+    )
+
+
 def ship_skew_report(inp: Inputs, bill_ships: DataFrame) -> DataFrame:
     """Calls, busiest day, bills and encounters per IMO number; unidentified ships share the NULL row.
 
