@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import ddl, make_inputs
 from tidemark.config import Params
-from tidemark.plans import matching, reconcile, refresh, reports
+from tidemark.plans import matching, reconcile, refresh, reports, review
 from tidemark.sources.store import SnapshotStore
 from tidemark.sources.tables import load_inputs
 from tidemark.streaming import start_shipment_refresh
@@ -154,6 +154,44 @@ def test_monthly_volumes(spark):
     assert got == {(dt.date(2024, 6, 1), "NL"): (2, 1, 5), (dt.date(2024, 6, 1), "FR"): (1, 0, 0)}
 
 
+def test_cargo_by_departure(spark):
+    sailed, later = T(2024, 1, 1), T(2024, 1, 2)
+    departures = spark.createDataFrame(
+        [(1, 5, sailed), (1, 5, sailed), (1, 5, later), (None, 5, sailed), (2, 5, None)], "imo bigint, poi_depart bigint, date_depart timestamp_ntz"
+    )
+    matched = {"poi_depart": 5, "date_depart": sailed, "bbls": 3}
+    rows = shipments(spark, {"file": "a", **matched}, {"file": "b", **matched}, {"file": "c", "poi_depart": 6, "date_depart": sailed})
+    got = sorted(tuple(r) for r in reports.cargo_by_departure(departures, rows).collect())
+    assert got == [(1, 5, sailed, 2, 6, 10), (1, 5, later, 0, 0, 0)]
+
+
+def test_unresolved_names(spark):
+    def bill(file, ship, grade=None, shipper=None, port=None, destination=None):
+        return (file, None, ship, None, grade, shipper, None, None, port, destination, None, None, None)
+
+    def alias(kind, name, code=None, port=None):
+        return (kind, name, code, port, None, None, None, None, None, None)
+
+    inp = make_inputs(
+        spark,
+        bills=[
+            bill("a", " lost ", "oil", "Acme", "here", "there"), bill("a", "LOST", "gas", "Nobody", "nowhere", "here"),
+            bill("b", "lost", "GAS ", "half", "open", "open"), bill("c", "lost"), bill("c", "known"), bill(None, "stray"), bill("d", " "),
+        ],
+        filings=[("KNOWN", 7, "111", dt.date(2024, 1, 1))],
+        lookups=[
+            alias("product_alias", "Oil", "P"), alias("company_alias", "ACME", "A"), alias("company_alias", "HALF", "H"),
+            alias("company_alias", "half", None), alias("port_alias", "here", port=3), alias("port_alias", "open"),
+        ],
+    )
+    got = {(r.field, r.text): r.files for r in review.unresolved_names(inp).collect()}
+    assert got == {
+        ("vessel", "LOST"): 2, ("vessel", "STRAY"): 0, ("grade", "GAS"): 2, ("shipper", "NOBODY"): 1, ("shipper", "HALF"): 1,
+        ("port", "NOWHERE"): 1, ("port", "OPEN"): 1, ("destination", "THERE"): 1,
+    }
+    assert [tuple(r) for r in review.top_unresolved_vessel_names(inp, k=1).collect()] == [("LOST", 2)]
+
+
 def test_loading_adds_no_exchange(spark, data_dir):
     inp = load_inputs(spark, f"{data_dir}/sf0.001")
     for table in (inp.bills, inp.port_calls, inp.published):

@@ -189,7 +189,7 @@ def unresolved_names(spark: SparkSession, root: str) -> DataFrame:
 
 def top_unresolved_vessel_names(spark: SparkSession, root: str) -> DataFrame:
     """The ship names that most often leave bills without an IMO (ties kept)."""
-    return review.top_unresolved_vessel_names(load_inputs(spark, root, BILL_TABLES), P)
+    return review.top_unresolved_vessel_names(load_inputs(spark, root, ["bills", "filings", "corrections"]), P)
 
 
 def repeated_bill_files(spark: SparkSession, root: str) -> DataFrame:
@@ -303,6 +303,11 @@ def monthly_export_volumes(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_export_volumes(shipment_snapshot_refresh(spark, root), load_inputs(spark, root, ["pois"]).pois)
 
 
+def cargo_by_departure(spark: SparkSession, root: str) -> DataFrame:
+    """Every US loading departure with the cargo of the published shipments matched to it."""
+    return reports.cargo_by_departure(loading_departures(spark, root), shipment_snapshot_refresh(spark, root))
+
+
 def stale_published_columns(spark: SparkSession, root: str) -> DataFrame:
     """Which columns make published rows stale."""
     inp, snap = _snapshot(spark, root, tables=None)

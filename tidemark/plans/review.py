@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import Params
@@ -11,6 +11,7 @@ from tidemark.plans import resolve
 from tidemark.sources.tables import DECLARED, Inputs
 
 BILL_COLUMNS = [c for c, _ in DECLARED["bills"]]
+PARTIES = ["shipper", "consignee", "notification"]
 
 
 def conflicting_aliases(inp: Inputs) -> DataFrame:
@@ -44,71 +45,70 @@ def conflicting_aliases(inp: Inputs) -> DataFrame:
     )
 
 
-def unresolved_names(inp: Inputs, p: Params = Params()) -> DataFrame:
-    """Per field and normalised text left unresolved on some bill, the distinct files carrying it.
+def _says_something(column: Column) -> Column:
+    """Whether a normalised text says anything."""
+    return column.isNotNull() & (column != "")
+
 
-    One pass over the bills: every dictionary is left-joined once, each field
-    gets an "unresolved" flag, and the (field, text) pairs are counted. Joins
-    that match several entries repeat a bill row, which the distinct file
-    count absorbs.
+def unresolved_vessel_names(inp: Inputs, p: Params = Params()) -> DataFrame:
+    """Per normalised ship name, the distinct files without an IMO on any row that carry it.
+
+    A row without a file number is judged by itself; names found only on such rows count 0 files.
     """
-    dictionary = resolve.build_grade_dictionary(inp)
-    rows = inp.bills.select(
-        "file", "vessel", "grade", "shipper", "consignee", "notification", "port", "destination"
-    )
-    # vessel: the file got no IMO on any row (a NULL file is judged by its own row).
-    rows = resolve._with_imo(rows.withColumnRenamed("grade", "__grade"), inp.filings, inp.imo_overrides, p)
-    resolved_files = (
-        rows.where(F.col("imo").isNotNull() & F.col("file").isNotNull())
-        .select("file", F.lit(True).alias("__file_ok"))
-        .distinct()
-    )
-    rows = rows.join(resolved_files, "file", "left")
-    vessel_open = F.when(F.col("file").isNull(), F.col("imo").isNull()).otherwise(F.col("__file_ok").isNull())
-
-    rows = rows.withColumn("__gkey", norm("__grade")).join(resolve._grade_keys(dictionary), "__gkey", "left")
-    flags = {"vessel": ("vessel", vessel_open), "grade": ("__grade", F.coalesce("__code", F.lit("")) == "")}
-    for role in ("shipper", "consignee", "notification"):
-        rows = rows.withColumn(f"__k_{role}", norm(role)).join(
-            resolve._company_keys(inp.company_aliases, role), f"__k_{role}", "left"
-        )
-        flags[role] = (role, F.coalesce(f"__c_{role}", F.lit("")) == "")
-    loads = resolve._port_keys(inp.port_aliases, "ld").select("__k_ld", "__code_ld")
-    dests = resolve._port_keys(inp.port_aliases, "dis").select("__k_dis").distinct().withColumn(
-        "__dest_ok", F.lit(True)
-    )
-    rows = (
-        rows.withColumn("__k_ld", norm("port"))
-        .join(loads, "__k_ld", "left")
-        .withColumn("__k_dis", norm("destination"))
-        .join(dests, "__k_dis", "left")
-    )
-    flags["port"] = ("port", F.col("__code_ld").isNull())
-    flags["destination"] = ("destination", F.col("__dest_ok").isNull())
-
-    pairs = F.array(
-        *[
-            F.struct(F.lit(field).alias("field"), norm(col).alias("text"), flag.alias("open"))
-            for field, (col, flag) in flags.items()
-        ]
+    rows = resolve.resolve_vessel_imo(inp.bills, inp.filings, inp.imo_overrides, p)
+    found = rows.where(F.col("imo").isNotNull()).select("file")
+    return (
+        rows.where(F.col("imo").isNull())
+        .join(found, "file", "left_anti")
+        .select(norm("vessel").alias("text"), "file")
+        .where(_says_something(F.col("text")))
+        .groupBy("text")
+        .agg(F.count_distinct("file").alias("files"))
     )
+
+
+def _resolved_names(inp: Inputs) -> DataFrame:
+    """(field, text) of the dictionary names whose every entry gives a code."""
+    def names(fields, entries, name, good):
+        per_name = entries.groupBy(norm(name).alias("text")).agg(F.min(good).alias("good")).where("good")
+        return per_name.select(F.explode(F.array(*map(F.lit, fields))).alias("field"), "text")
+
+    def given(code):
+        return F.coalesce(F.col(code), F.lit("")) != ""
+
     return (
-        rows.select("file", F.explode(pairs).alias("__p"))
+        names(["grade"], resolve.build_grade_dictionary(inp), "dm_name", given("product_code"))
+        .unionByName(names(PARTIES, inp.company_aliases, "shipper_consignee", given("parent_code")))
+        .unionByName(names(["port"], inp.port_aliases, "name", F.col("code").isNotNull()))
+        .unionByName(names(["destination"], inp.port_aliases, "name", F.lit(True)))
+    )
+
+
+def unresolved_names(inp: Inputs, p: Params = Params()) -> DataFrame:
+    """Per field and normalised text left unresolved on some bill, the distinct files carrying it.
+
+    Whether a dictionary resolves a text depends on the text alone, so files are
+    counted first and only the distinct texts meet the dictionaries. Ship names
+    depend on the file too, see :func:`unresolved_vessel_names`.
+    """
+    fields = ["grade", *PARTIES, "port", "destination"]
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), norm(f).alias("text")) for f in fields])
+    counted = (
+        inp.bills.select("file", F.explode(pairs).alias("__p"))
         .select("file", "__p.*")
-        .where(F.col("open") & F.col("text").isNotNull() & (F.col("text") != ""))
+        .where(_says_something(F.col("text")))
         .groupBy("field", "text")
         .agg(F.count_distinct("file").alias("files"))
     )
+    ships = unresolved_vessel_names(inp, p).select(F.lit("vessel").alias("field"), "text", "files")
+    return counted.join(_resolved_names(inp), ["field", "text"], "left_anti").unionByName(ships)
 
 
 def top_unresolved_vessel_names(inp: Inputs, p: Params = Params(), k: int = 100) -> DataFrame:
     """The ``k`` unresolved ship names on most files; names tied with the k-th are kept."""
-    names = unresolved_names(inp, p).where(F.col("field") == "vessel").select("text", "files")
-    # Distributed top-k: the k-th largest count is the cut-off; ties pass.
-    cut = names.orderBy(F.col("files").desc()).limit(k).agg(F.min("files")).first()[0]
-    if cut is None:
-        return names
-    return names.where(F.col("files") >= F.lit(cut))
+    names = unresolved_vessel_names(inp, p)
+    kth = names.orderBy(F.col("files").desc()).limit(k).agg(F.min("files"))
+    return names.where(F.col("files") >= kth.scalar())
 
 
 def repeated_bill_files(bills: DataFrame) -> DataFrame:
