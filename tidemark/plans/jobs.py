@@ -107,11 +107,16 @@ def foreign_terminal_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def voyage_legs(spark: SparkSession, root: str) -> DataFrame:
     """Every US loading departure with the ship's next foreign arrival."""
-    i = load_inputs(spark, root, MOVEMENT_TABLES)
-    clean = movements.clean_port_calls(i, P)
-    return movements.voyage_legs(
-        movements.loading_departures(clean, i, P), movements.foreign_arrivals(clean, i, P), P
-    )
+    snap = _snapshot(spark, root, MOVEMENT_TABLES)[1]
+    return movements.voyage_legs(snap.departures, snap.arrivals, P)
+
+
+def follow_lightered_cargo(spark: SparkSession, root: str) -> DataFrame:
+    """Where cargo handed over at sea was loaded, and where the receiving ship took it."""
+    i, snap = _snapshot(spark, root, MOVEMENT_TABLES)
+    kept = movements.drop_mixed_class_encounters(i.encounters, movements.lpg_vessels(i.vessels, i.tankers, P))
+    transfers = movements.unloading_encounters(snap.clean_calls, kept, i.pois, P)
+    return movements.follow_lightered_cargo(transfers, i.vessels, snap.departures, snap.arrivals, P)
 
 
 def zone_call_encounters(spark: SparkSession, root: str) -> DataFrame:
@@ -138,6 +143,12 @@ def resolve_vessel_imo(spark: SparkSession, root: str) -> DataFrame:
     return resolve.resolve_vessel_imo(i.bills, i.filings, i.imo_overrides, P)
 
 
+def resolve_former_ship_names(spark: SparkSession, root: str) -> DataFrame:
+    """Ships of unresolved bills, from the name each ship filed under when the bill was dated."""
+    i = load_inputs(spark, root, ["bills", "filings", "corrections"])
+    return resolve.resolve_former_ship_names(i.bills, i.filings, i.imo_overrides, P)
+
+
 def build_grade_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Alias text to product or crude code with barrels per tonne."""
     return resolve.build_grade_dictionary(load_inputs(spark, root, ["lookups"]))
@@ -308,6 +319,12 @@ def cargo_by_departure(spark: SparkSession, root: str) -> DataFrame:
     return reports.cargo_by_departure(loading_departures(spark, root), shipment_snapshot_refresh(spark, root))
 
 
+def destination_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Published shipments that arrived in another country than declared."""
+    i, snap = _snapshot(spark, root, MOVEMENT_TABLES)
+    return reports.destination_mismatches(shipment_snapshot_refresh(spark, root), snap.departures, snap.arrivals, i.pois, P)
+
+
 def stale_published_columns(spark: SparkSession, root: str) -> DataFrame:
     """Which columns make published rows stale."""
     inp, snap = _snapshot(spark, root, tables=None)

@@ -8,11 +8,11 @@ later matching step, so a run computes them once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import Params
-from tidemark.functions import HOUR_US, micros
+from tidemark.functions import DAY_US, HOUR_US, micros
 from tidemark.operators import asof_time, band_join, flag_membership
 from tidemark.sources.tables import Inputs
 
@@ -240,3 +240,66 @@ def zone_call_encounters(calls: DataFrame, encounters: DataFrame, pois: DataFram
     )
     pairs = band_join(zc, enc, ["vessel"], "__lo", "__hi", "__s", bucket_us=p.bucket_us)
     return pairs.select("vessel", "poi", "date_arrive", "date_depart", "vessel2", "date_start")
+
+
+def unloading_encounters(calls: DataFrame, encounters: DataFrame, pois: DataFrame, p: Params = Params()) -> DataFrame:
+    """Distinct encounters in which ``vessel1`` gave cargo away at a lightering zone.
+
+    That is, the encounter starts within the padded stay of one of its zone calls in
+    which the draught fell. Stays are dealt out to the days they touch. Within a ship's
+    day one sorted pass carries the latest end of the stays begun so far, so no stay is
+    paired with an encounter, however busy the ship.
+    """
+    slack = p.zone_slack_hours * HOUR_US
+    day = lambda us: F.floor(us / F.lit(DAY_US)).cast("bigint")
+    zones = pois.where(F.col("type") == p.zone_type).select("poi").distinct()
+    stays = (
+        calls.where(F.col("draught_depart") < F.col("draught_arrive"))
+        .join(zones, "poi", "left_semi")
+        .select(
+            F.col("vessel").alias("vessel1"),
+            (micros("date_arrive") - F.lit(slack)).alias("__at"),
+            (micros("date_depart") + F.lit(slack)).alias("__end"),
+        )
+        .where(F.col("__at") <= F.col("__end")).distinct()
+        .withColumn("__day", F.explode(F.sequence(day(F.col("__at")), day(F.col("__end")))))
+    )
+    met = (
+        encounters.where(F.col("vessel2").isNotNull()).select("vessel1", "vessel2", "date_start").distinct()
+        .withColumn("__at", micros("date_start"))
+        .withColumn("__day", day(F.col("__at")))
+    )
+    begun = Window.partitionBy("vessel1", "__day").orderBy("__at").rangeBetween(Window.unboundedPreceding, 0)
+    return (
+        met.unionByName(stays, allowMissingColumns=True)
+        .withColumn("__latest", F.max("__end").over(begun))
+        .where(F.col("date_start").isNotNull() & (F.col("__latest") >= F.col("__at")))
+        .select("vessel1", "vessel2", "date_start")
+    )
+
+
+def follow_lightered_cargo(
+    transfers: DataFrame, vessels: DataFrame, departures: DataFrame, arrivals: DataFrame, p: Params = Params()
+) -> DataFrame:
+    """Where cargo handed over at sea was loaded, and where the receiving ship took it.
+
+    ``transfers`` are encounters whose ``vessel1`` gave cargo to ``vessel2``. The giving
+    ship's latest loading departure before the encounter and the receiving ship's next
+    foreign arrival after it are NULL if there is none; POIs tied at that instant give
+    one row each. Ships without an IMO, or with the same one, are left out.
+    """
+    ships = vessels.where(F.col("imo").isNotNull()).select("vessel", "imo").distinct()
+    side = lambda n, name: ships.select(F.col("vessel").alias(f"vessel{n}"), F.col("imo").alias(name))
+    met = (
+        transfers.join(side(1, "imo_from"), "vessel1").join(side(2, "imo_to"), "vessel2")
+        .where(F.col("imo_from") != F.col("imo_to"))
+        .select("imo_from", "imo_to", "date_start").distinct()
+        .withColumn("__met", micros("date_start"))
+    )
+    left = departures.select(F.col("imo").alias("imo_from"), "poi_depart", "date_depart", micros("date_depart").alias("__left")).distinct()
+    came = arrivals.select(F.col("imo").alias("imo_to"), "poi_arrive", "date_arrive", micros("date_arrive").alias("__came")).distinct()
+    rows = asof_time(met, left, ["imo_from"], "__met", "__left", "__left", inclusive=False, bucket_us=p.bucket_us)
+    rows = asof_time(rows, came, ["imo_to"], "__met", "__came", "__came", forward=True, inclusive=False, bucket_us=p.bucket_us)
+    return rows.join(left, ["imo_from", "__left"], "left").join(came, ["imo_to", "__came"], "left").select(
+        "imo_from", "poi_depart", "date_depart", "date_start", "imo_to", "poi_arrive", "date_arrive"
+    )

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.config import Params
+from tidemark.functions import from_micros, micros
+from tidemark.operators import asof_time
 from tidemark.sources.tables import COMPARED_COLUMNS, Inputs
 
 
@@ -83,6 +86,36 @@ def cargo_by_departure(departures: DataFrame, shipments: DataFrame) -> DataFrame
     )
 
 
+def destination_mismatches(
+    shipments: DataFrame, departures: DataFrame, arrivals: DataFrame, pois: DataFrame, p: Params = Params()
+) -> DataFrame:
+    """Shipments that arrived in another country than declared.
+
+    ``declared_arrive`` is when the ship reached the declared country later on the same
+    voyage, before its next loading departure: a stop on the way. NULL points to a
+    diversion or a wrong match.
+    """
+    places = pois.select(F.col("poi").alias("poi_arrive"), F.col("lo_country_code").alias("arrived_country"))
+    rows = (
+        shipments.select(F.col("imo").cast("bigint").alias("imo"), "file", "dis_country_decl", "poi_arrive", "date_arrive")
+        .join(places, "poi_arrive")
+        .where((F.col("dis_country_decl") != "") & (F.col("dis_country_decl") != F.col("arrived_country")))
+        .withColumn("__at", micros("date_arrive"))
+    )
+    reached = arrivals.join(places, "poi_arrive").select(
+        "imo", F.col("arrived_country").alias("dis_country_decl"), micros("date_arrive").alias("__t")
+    )
+    sailed = departures.select("imo", micros("date_depart").alias("__t"))
+    later = dict(forward=True, inclusive=False, bucket_us=p.bucket_us)
+    rows = asof_time(rows, reached, ["imo", "dis_country_decl"], "__at", "__t", "__reached", **later)
+    rows = asof_time(rows, sailed, ["imo"], "__at", "__t", "__sailed", **later)
+    same_voyage = F.col("__sailed").isNull() | (F.col("__reached") < F.col("__sailed"))
+    return rows.select(
+        "file", F.col("imo").cast("int").alias("imo"), "dis_country_decl", "arrived_country", "poi_arrive", "date_arrive",
+        F.when(same_voyage, from_micros("__reached")).alias("declared_arrive"),
+    )
+
+
 def ship_skew_report(inp: Inputs, bill_ships: DataFrame) -> DataFrame:
     """Calls, busiest day, bills and encounters per IMO number; unidentified ships share the NULL row.
 

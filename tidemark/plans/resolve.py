@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import Params
-from tidemark.functions import api_to_barrels_per_tonne, norm
-from tidemark.operators import keep_latest_with_ties
+from tidemark.functions import api_to_barrels_per_tonne, from_micros, micros, midnight, norm
+from tidemark.operators import asof_time, keep_latest_with_ties
 from tidemark.sources.tables import Inputs
 
 RESOLVED_COLUMNS = [
@@ -85,6 +85,34 @@ def resolve_vessel_imo(bills, filings, imo_overrides, p: Params = Params()) -> D
     ).distinct()
 
 
+def resolve_former_ship_names(bills, filings, imo_overrides, p: Params = Params()) -> DataFrame:
+    """Ships of bills that the current registry leaves unresolved, from the names of the bill's day.
+
+    A name stands for the ships that filed under it on its latest filing date up to the
+    bill's date, if they are of an accepted type. Distinct (file, vessel as typed, date,
+    imo, filing_date); bills without such a ship are left out.
+    """
+    unresolved = (
+        resolve_vessel_imo(bills, filings, imo_overrides, p).groupBy("file", "vessel")
+        .agg(F.count("imo").alias("__known")).where(F.col("__known") == 0)
+    )
+    due = (
+        bills.select("file", "vessel", "date").where(F.col("date").isNotNull()).distinct()
+        .join(unresolved, ["file", "vessel"], "left_semi")
+        .withColumn("__name", norm("vessel"))
+    )
+    filed = filings.select(norm("vessel_name").alias("__name"), "filing_date", "imo", "vessel_type").distinct()
+    asked = due.select("__name", "date").distinct().withColumn("__day", micros(midnight("date")))
+    days = filed.select("__name", micros(midnight("filing_date")).alias("__filed")).distinct()
+    latest = asof_time(asked, days, ["__name"], "__day", "__filed", "__latest", bucket_us=p.bucket_us).select(
+        "__name", "date", from_micros("__latest").cast("date").alias("filing_date")
+    )
+    ships = filed.where(F.col("imo").isNotNull() & F.col("vessel_type").isin(*p.vessel_types)).drop("vessel_type").distinct()
+    return due.join(latest.join(ships, ["__name", "filing_date"]), ["__name", "date"]).select(
+        "file", "vessel", "date", "imo", "filing_date"
+    )
+
+
 # --- grades --------------------------------------------------------------------
 
 def crude_barrels_per_tonne(crudes: DataFrame) -> DataFrame:
