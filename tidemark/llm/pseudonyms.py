@@ -19,13 +19,18 @@ EMAIL = r"[A-Za-z0-9][\w.+%-]*@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)+"
 ACCESS_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}"
 SECRET = r"[0-9a-f]{32,64}|(?:password|passwd|secret|token)=[^\s\"',;]{6,}"
 IBAN = r"[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"
-CARD = r"\d(?:[ -]?\d){12,18}"
+#: A number in a card's usual groups is taken by itself, whatever number follows it.
+CARD = r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
+ODD_CARD = r"\d(?:[ -]?\d){12,18}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{8,15}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IP = rf"{OCTET}(?:\.{OCTET}){{3}}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}"
-PERSONAL = rf"(?<![\w.+])(?:{'|'.join((EMAIL, ACCESS_KEY, SECRET, IBAN, CARD, SOCIAL, DATE, IP, PHONE))})(?!\w)"
+BEFORE_CARDS = rf"(?<![\w.+])(?:{'|'.join((EMAIL, ACCESS_KEY, SECRET, IBAN, SOCIAL, DATE))}|"
+FROM_CARDS = rf"{'|'.join((CARD, IP, PHONE))})(?!\w)"
+#: Whether a text can hold any of them.
+PERSONAL = rf"{BEFORE_CARDS}{ODD_CARD}|{FROM_CARDS}"
 
 #: Dates that take part: this many squared, from the first day on (to August 2099).
 FIRST_DAY, DAY_RADIX = "1900-01-01", 270
@@ -171,7 +176,7 @@ def _pseudonym(value: Column, key: Column) -> Column:
         .when(whole(ACCESS_KEY), F.concat(F.substring(value, 1, 4), _permuted(F.substring(value, 5, 16), key)))
         .when(whole(SECRET), F.concat(label, _refilled(hidden, _permuted(_bare(hidden), key))))
         .when(whole(IBAN), _iban(value, key))
-        .when(whole(CARD), _card(value, key))
+        .when(whole(ODD_CARD), _card(value, key))
         .when(whole(SOCIAL), _refilled(value, _permuted(_bare(value), key)))
         .when(whole(r"\d{4}-\d{2}-\d{2}"), _date(value, key, "yyyy-MM-dd"))
         .when(whole(r"\d{2}\.\d{2}\.\d{4}"), _date(value, key, "dd.MM.yyyy"))
@@ -181,6 +186,21 @@ def _pseudonym(value: Column, key: Column) -> Column:
     )
 
 
+def _personal(body: Column) -> Column:
+    """The pattern for one text, which names the text's own valid cards in unusual groups.
+
+    Only the check digit tells such a card from numbers that happen to stand in a row, and
+    a number that begins with a valid card in the usual groups is that card and something else.
+    """
+    def odd(value: Column) -> Column:
+        usual = F.regexp_extract(value, rf"^(?:{CARD})(?!\w)", 0)
+        return (_luhn(_bare(value)) == 0) & F.when(usual == "", True).otherwise(_luhn(_bare(usual)) != 0)
+
+    loose = rf"(?<![\w.+])(?:{ODD_CARD})(?!\w)"
+    cards = F.filter(F.regexp_extract_all(body, F.lit(loose), F.lit(0)), odd)
+    return F.concat(F.lit(BEFORE_CARDS), F.array_join(F.transform(cards, lambda c: F.concat(c, F.lit("|"))), ""), F.lit(FROM_CARDS))
+
+
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every personal value in ``text`` replaced by its pseudonym under ``key``.
 
@@ -192,8 +212,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """
     secret = F.lit(key)
     body = F.col(text)
-    found = F.regexp_extract_all(body, F.lit(PERSONAL), F.lit(0))
-    between = F.split(body, PERSONAL, -1)
+    pattern = _personal(body)
+    found = F.regexp_extract_all(body, pattern, F.lit(0))
+    between = F.split(body, pattern, -1)
     replaced = F.array_join(
         F.zip_with(between, found, lambda gap, value: F.concat(gap, F.coalesce(_pseudonym(value, secret), value, F.lit("")))),
         "",
