@@ -17,7 +17,7 @@ ROUNDS = 8
 #: What counts as personal, first match wins. Numbers are checked further before they change.
 EMAIL = r"[A-Za-z0-9][\w.+%-]*@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)+"
 ACCESS_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}"
-SECRET = r"[0-9a-f]{32,64}|(?:password|passwd|secret|token)=[^\s\"',;]{6,}"
+SECRET = r"[0-9A-Fa-f]{32,64}|(?i:password|passwd|secret|token)=[^\s\"',;]{6,}"
 IBAN = r"[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"
 #: A number in a card's usual groups is taken by itself, whatever number follows it.
 CARD = r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
@@ -169,7 +169,7 @@ def _pseudonym(value: Column, key: Column) -> Column:
         return value.rlike(rf"^(?:{pattern})$")
 
     name = F.substring_index(value, "@", 1)
-    label = F.regexp_extract(value, "^[a-z]+=", 0)
+    label = F.regexp_extract(value, "^[A-Za-z]+=", 0)
     hidden = F.substring(value, F.length(label) + 1, F.length(value))
     return (
         F.when(whole(EMAIL), F.concat(_refilled(name, _permuted(_bare(name), key)), F.substring(value, F.length(name) + 1, F.length(value))))
