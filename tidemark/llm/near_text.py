@@ -367,10 +367,24 @@ def _with_component(summaries: DataFrame, component: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without documents that are linked to one with a lesser id.
 
-    Rows without an id stay, as do all rows of a document whose id is repeated.
+    Of rows with the same id and text, one stays; different texts under one id all do. A
+    row without an id goes by its text and gives way to rows with one. Null and empty
+    texts without an id stay.
     """
     folder = scratch(docs.sparkSession, "near-text-copies")
-    copies = materialize(near_copies(docs, doc_id, text).filter("doc_id <> component_id").select(F.col("doc_id").alias("__copy")).distinct(), folder)
-    if copies.count() <= SMALL:
-        copies = F.broadcast(copies)
-    return docs.join(copies, F.col(doc_id) == F.col("__copy"), "left_anti")
+    # ids made from a text lie in the upper half of the positive numbers
+    by_text = F.xxhash64(text).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    docs = docs.withColumn("__id", F.coalesce(F.col(doc_id).cast("long"), F.when(F.col(text).rlike(r"\S"), by_text)))
+    copies = near_copies(docs, "__id", text).filter("doc_id <> component_id").select(F.col("doc_id").alias("__id")).distinct()
+    kept = docs.join(_small_or_not(materialize(copies, f"{folder}/copies")), "__id", "left_anti")
+    repeated = materialize(docs.filter("__id is not null").groupBy("__id").count().filter("count > 1").select("__id"), f"{folder}/repeated")
+    if not repeated.isEmpty():
+        repeated = _small_or_not(repeated)
+        once = kept.join(repeated, "__id", "left_semi").dropDuplicates(["__id", text])
+        kept = kept.join(repeated, "__id", "left_anti").unionByName(once)
+    return kept.drop("__id")
+
+
+def _small_or_not(ids: DataFrame) -> DataFrame:
+    """``ids``, sent whole to every task if they are few."""
+    return F.broadcast(ids) if ids.count() <= SMALL else ids
