@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import contamination, katz, mixing, near_text, page_text, pseudonyms, token_counts, toxicity, url_rules
+from tidemark.llm import contamination, katz, mixing, near_text, nearest, page_text, pseudonyms, token_counts, toxicity, url_rules
 from tidemark.llm.near_vectors import near_duplicates as near_vectors_of
 from tidemark.sources.store import materialize, scratch
 
@@ -126,3 +126,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.main_text(_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one."""
+    vectors = _table(spark, root, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"))
