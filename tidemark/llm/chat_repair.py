@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.streams import whole_groups
+from tidemark.llm.streams import dealt, whole_groups
 from tidemark.sources.store import materialize, scratch
 
 REROLE, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1
@@ -296,9 +296,9 @@ def repair_conversations(
             yield from _facts(table).to_batches()
 
     brief = rows.select("conv_id", "turn", "role", "said", fault.alias("fault"), known.alias("known"))
-    brief = brief.repartition("conv_id").sortWithinPartitions("conv_id", *order).select("conv_id", "turn", "said", "fault", F.col("known").alias("role"))
+    brief = dealt(brief, "conv_id", *order).select("conv_id", "turn", "said", "fault", F.col("known").alias("role"))
     found = materialize(brief.mapInArrow(facts, _FACTS), f"{folder}/facts")
 
     both = rows.withColumn("audit", F.lit(None).cast("string")).unionByName(found.select("conv_id", "audit"), allowMissingColumns=True)
-    both = both.repartition("conv_id").sortWithinPartitions("conv_id", F.col("audit").isNull(), *order).select("conv_id", "audit", "role", "text")
+    both = dealt(both, "conv_id", F.col("audit").isNull(), *order).select("conv_id", "audit", "role", "text")
     return found, both.mapInArrow(_edited, "conv_id long, place long, role string, text string")

@@ -152,6 +152,9 @@ def nearest_vectors(
         kinds = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64}
         return pa.table({c: np.concatenate([np.empty(0, dtype=kinds[c]), *parts]) for c, parts in found.items()})
 
-    found = held.select(*columns).unionByName(asking.select(*columns)).groupBy(*task).applyInArrow(search, "query_id long, vec_id long, score double")
+    # a block is small but takes long to search, so the blocks are dealt to as many tasks as there are
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work = held.select(*columns).unionByName(asking.select(*columns)).repartition(tasks, *task)
+    found = work.groupBy(*task).applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.streams import joined_digests, whole_groups
+from tidemark.llm.streams import dealt, joined_digests, whole_groups
 from tidemark.sources.store import materialize, scratch
 
 #: Turns after which a component ends at the latest.
@@ -111,8 +111,7 @@ def _paths(turns: DataFrame) -> DataFrame:
         arrays = [batch["conv_id"], pa.array(depth, pa.int64()), pa.array(key, pa.binary()), pa.array(parent, pa.binary()), batch["size"], pa.array(ends)]
         return pa.RecordBatch.from_arrays(arrays, ["conv_id", "depth", "key", "parent", "size", "ends"])
 
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "step")
-    return ordered.mapInArrow(chained, "conv_id long, depth long, key binary, parent binary, size long, ends boolean")
+    return dealt(turns, "conv_id", F.asc_nulls_first("turn"), "step").mapInArrow(chained, "conv_id long, depth long, key binary, parent binary, size long, ends boolean")
 
 
 def _with_nodes(paths: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -208,7 +207,7 @@ def prefix_trie(
             due = due.join(handed(), "key", "left").select(
                 *[(F.col(c) + F.coalesce(f"__{sums.index(c)}", F.lit(0))).alias(c) if c in sums else c for c in placed.columns]
             )
-        rolled = due.repartition("top").sortWithinPartitions("top", "depth").mapInArrow(_roll_up, placed.schema)
+        rolled = dealt(due, "top", "depth").mapInArrow(_roll_up, placed.schema)
         done.append(materialize(rolled, f"{folder}/rolled-{level}-{band}"))
 
     root = handed().filter(F.col("key") == F.lit(ROOT))
@@ -218,7 +217,7 @@ def prefix_trie(
         F.coalesce("__1", F.lit(1)).alias("n_leaves"), F.coalesce("__2", F.lit(0)).alias("saved_tokens"),
     )
     ending = paths.filter("ends").select("key", "conv_id").unionByName(turnless.select(F.lit(ROOT).alias("key"), "conv_id"))
-    ending = ending.repartition("key").sortWithinPartitions("key", "conv_id").select("key", F.col("conv_id").cast("string").alias("piece"))
+    ending = dealt(ending, "key", "conv_id").select("key", F.col("conv_id").cast("string").alias("piece"))
     ends = joined_digests(ending, "key", "piece", ",").withColumnRenamed("sha256", "ends_sha256")
     every = whole.unionByName(reduce(DataFrame.unionByName, done).select(*whole.columns))
     return every.join(ends, "key", "left").withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))

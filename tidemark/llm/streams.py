@@ -6,7 +6,18 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def dealt(rows: DataFrame, key: str, *order: str | Column) -> DataFrame:
+    """``rows`` with equal keys adjacent in one partition, and each key's rows in ``order``.
+
+    They are dealt by a hash of the key. Where they were dealt by the key itself before,
+    Spark leaves out a second shuffle by it and may still split its partitions while it
+    adapts the plan, as nothing that follows asks for whole keys.
+    """
+    return rows.repartition(F.xxhash64(key)).sortWithinPartitions(key, *order)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
@@ -35,9 +46,9 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iter
 def joined_digests(rows: DataFrame, key: str, piece: str, separator: str) -> DataFrame:
     """``key`` and ``sha256`` (lower-case hex) of each key's pieces, joined by ``separator``.
 
-    Equal keys must be adjacent within one partition and their pieces in order, as
-    after ``repartition(key).sortWithinPartitions(key, ...)``. The pieces of a key are
-    hashed as they pass, so their number and length don't matter.
+    Equal keys must be adjacent within one partition and their pieces in order, as after
+    ``dealt``. The pieces of a key are hashed as they pass, so their number and length
+    don't matter.
     """
     between = separator.encode()
 
