@@ -3,8 +3,8 @@
 Two texts are linked when the runs they share are at least three quarters of the runs
 that either has. Finding them takes three steps:
 
-1. Texts with equal sets of runs become one. A small table of hashed run counts tells
-   common runs from rare ones; its size is fixed.
+1. Texts with equal sets of runs become one. The runs are counted across all texts, which
+   tells common runs from rare ones.
 2. Of a linked text's rarer runs (about half of them), a good third must also stand
    among another text's. The other texts are out; those left that share such a run form
    a cell, named after the least text with it.
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +35,8 @@ from tidemark.sources.store import materialize, scratch
 RUN = 5
 #: Linked when 100 * shared >= SIMILAR * union.
 SIMILAR = 75
-#: Counters of hashed runs, in rows of this many; 1 MB in all.
-SLOTS, SLOTS_PER_ROW = 1 << 18, 1 << 12
+#: Runs that are sent and that are counted together, about (4 bytes each), and the fewest groups for counting.
+BLOCK_RUNS, BUCKET_RUNS, FEWEST_BUCKETS = 1 << 20, 1 << 22, 32
 #: Texts of a cell that one task compares with each other.
 PART = 1024
 #: Texts of a large cell that take part in the search of every part.
@@ -69,47 +70,13 @@ def _key(runs: np.ndarray) -> int | None:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size and key of each text, then this task's run counts."""
-    slots = np.zeros(SLOTS, dtype=np.int64)
-    names = ["doc_id", "n_shingles", "text_key", "row", "counts"]
+    """Set size and key of each text."""
     for batch in batches:
-        sizes, keys, held = [], [], [np.empty(0, dtype=_U)]
+        sizes, keys = [], []
         for runs in run_sets(batch["text"]):
             sizes.append(len(runs))
             keys.append(_key(runs))
-            held.append(runs)
-            if len(held) == 1024:
-                slots += np.bincount((np.concatenate(held) >> _U(46)).astype(np.int64), minlength=SLOTS)
-                held = [held[0][:0]]
-        slots += np.bincount((np.concatenate(held) >> _U(46)).astype(np.int64), minlength=SLOTS)
-        n = len(sizes)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names
-        )
-    rows = [r.tobytes() for r in slots.reshape(-1, SLOTS_PER_ROW)]
-    n = len(rows)
-    yield pa.RecordBatch.from_arrays(
-        [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(rows, pa.binary())], names
-    )
-
-
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for row, counts in zip(batch["row"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-            totals[row] = totals.get(row, 0) + np.frombuffer(counts, np.int64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["row", "counts"]
-    )
-
-
-def _rarity(counts: DataFrame) -> np.ndarray:
-    """A rank from 0 (rare) to 255 (common) for each slot of the run counts."""
-    rows = counts.repartition("row").mapInArrow(_summed, "row int, counts binary").collect()
-    slots = np.zeros((SLOTS // SLOTS_PER_ROW, SLOTS_PER_ROW), dtype=np.int64)
-    for r in rows:
-        slots[r.row] = np.frombuffer(r.counts, np.int64)
-    return np.minimum(np.log2(slots.ravel() + 1) * 6, 255).astype(_U)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["doc_id", "n_shingles", "text_key"])
 
 
 def _required(size: int) -> int:
@@ -122,9 +89,72 @@ def _spare(size: int) -> int:
     return max(1, size - _required(size))
 
 
-def _cells(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
+_BLOCK = pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("keys", "sizes", "runs", "owners", "bounds"))])
+_ASKED = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("runs", pa.binary())])
+_ANSWER = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("ranks", pa.binary())])
+
+
+def _blocks(buckets: int):
+    """Texts' runs, about BLOCK_RUNS in a row, ordered by bucket; 32 bits of each will do, as a false match only adds a text to compare."""
+    def block(number: int, keys: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        sizes = np.array([len(s) for s in sets], dtype=np.int64)
+        hashes = mix(np.concatenate(sets))
+        bucket = hashes % _U(buckets)
+        order = np.argsort(bucket, kind="stable")
+        row = {
+            "block": number, "keys": np.array(keys, dtype=np.int64), "sizes": sizes, "runs": (hashes >> _U(32)).astype(np.uint32)[order],
+            "owners": np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order], "bounds": np.searchsorted(bucket[order], np.arange(buckets + 1)),
+        }
+        row = {c: v if c == "block" else v.tobytes() for c, v in row.items()}
+        row["owners"] = pa.compress(row["owners"], "zstd", asbytes=True)
+        return pa.RecordBatch.from_pylist([row], _BLOCK)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        keys, sets, held = [], [], 0
+        for batch in batches:
+            for key, own in zip(batch["text_key"].to_pylist(), run_sets(batch["text"]), strict=True):
+                if _key(own) == key:  # a repeated id may have another text
+                    keys.append(key)
+                    sets.append(own)
+                    held += len(own)
+                if held >= BLOCK_RUNS:
+                    yield block(number, keys, sets)
+                    keys, sets, held, number = [], [], 0, number + 1
+        if keys:
+            yield block(number, keys, sets)
+
+    return blocks
+
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's runs, bucket by bucket."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            at = np.frombuffer(row["bounds"], np.int64) * 4
+            yield pa.RecordBatch.from_pylist(
+                [{"bucket": i, "block": row["block"], "runs": row["runs"][at[i]:at[i + 1]]} for i in range(len(at) - 1) if at[i + 1] > at[i]], _ASKED
+            )
+
+
+def _ranked(table: pa.Table) -> pa.Table:
+    """A rank for each run of a bucket, in the order in which each block asks: 0 if one text has it, then growing with the texts that do."""
+    asked = [np.frombuffer(r, np.uint32) for r in table["runs"].to_pylist()]
+    _, place, n = np.unique(np.concatenate(asked), return_inverse=True, return_counts=True)
+    ranks = np.minimum(np.ceil(np.log2(n) * 8), 255).astype(np.uint8)[place]
+    ends = np.cumsum([len(a) for a in asked])
+    return pa.table(
+        {"block": table["block"], "bucket": table["bucket"], "ranks": [pa.compress(ranks[e - len(a):e].tobytes(), "zstd", asbytes=True) for a, e in zip(asked, ends, strict=True)]},
+        _ANSWER,
+    )
+
+
+def _cells(texts: DataFrame, n_runs: int) -> DataFrame:
     """(cell, text_key): texts that share one of their rarer runs, under the least text with it.
 
+    ``texts`` has one row per distinct text and ``n_runs`` runs in all. The runs are dealt
+    out and counted, and their ranks go back to the texts.
+
     Take the ``_spare`` rarest runs that two linked sets share. Each set lacks so few of
     the other's that these are among its own ``size - required + spare`` rarest. So a set
     with fewer shared ones than its smallest possible partner spares has no partner.
@@ -132,39 +162,45 @@ def _cells(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     A text also leaves its smallest cells, as long as they hold less than half of those
     runs: two linked texts then leave fewer than they share, and still meet in a cell.
     """
-    buckets = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
+    folder = scratch(texts.sparkSession, "near-text-runs")
+    buckets = max(FEWEST_BUCKETS, -(-n_runs // BUCKET_RUNS))
+    blocks = materialize(
+        texts.mapInArrow(_blocks(buckets), "block long, keys binary, sizes binary, runs binary, owners binary, bounds binary"), f"{folder}/blocks"
+    )
+    ranks = (
+        blocks.select("block", "runs", "bounds").mapInArrow(_asked, "bucket int, block long, runs binary")
+        .groupBy("bucket").applyInArrow(_ranked, "block long, bucket int, ranks binary")
+        .groupBy("block").agg(F.collect_list(F.struct("bucket", "ranks")).alias("answers"))
+    )
 
     def rare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs, keys, held = [], [], 0
-            for own in run_sets(batch["text"]):
-                if len(own):
-                    order = (rarity[(own >> _U(46)).astype(np.int64)] << _U(56)) | (own >> _U(8))
-                    n = len(own) - _required(len(own)) + _spare(len(own))
-                    runs.append(own[np.argpartition(order, n - 1)[:n]] if n < len(own) else own)
-                    keys.append((_key(own), _spare(_required(len(own)))))
-                    held += n
-                if held > 1 << 19:
-                    yield dealt(runs, keys)
-                    runs, keys, held = [], [], 0
-            if keys:
-                yield dealt(runs, keys)
-
-    def dealt(runs: list[np.ndarray], keys: list[tuple[int, int]]) -> pa.RecordBatch:
-        """The runs by bucket; 32 bits of each will do, as a false match only adds a text to compare."""
-        owner = np.repeat(np.arange(len(keys)), [len(r) for r in runs])
-        hashes = mix(np.concatenate(runs))
-        bucket = (hashes % _U(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        at = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        short, known, rows = (hashes >> _U(32)).astype(np.uint32), np.array(keys, dtype=np.int64), []
-        for b in np.flatnonzero(np.diff(at)):
-            part = order[at[b]:at[b + 1]]
-            texts, counts = np.unique(owner[part], return_counts=True)
-            sizes = np.stack((counts, known[texts, 1])).astype(np.int32)
-            rows.append({
-                "bucket": b, "runs": short[part].tobytes(), "texts": known[texts, 0].tobytes(), "sizes": pa.compress(sizes.tobytes(), "zstd", asbytes=True)
-            })
+            for i in range(len(batch)):
+                yield chosen(batch.slice(i, 1).to_pylist()[0])
+
+    def chosen(row: dict) -> pa.RecordBatch:
+        """The shared ones among each text's rarest runs, by bucket, if they are enough for a partner."""
+        keys, sizes, bounds = (np.frombuffer(row[c], np.int64) for c in ("keys", "sizes", "bounds"))
+        runs = np.frombuffer(row["runs"], np.uint32)
+        owner = np.frombuffer(pa.decompress(row["owners"], 4 * len(runs), "zstd", asbytes=True), np.int32)
+        rank = np.zeros(len(runs), dtype=np.uint8)
+        for a in row["answers"]:
+            at = slice(bounds[a["bucket"]], bounds[a["bucket"] + 1])
+            rank[at] = np.frombuffer(pa.decompress(a["ranks"], at.stop - at.start, "zstd", asbytes=True), np.uint8)
+        order = np.argsort((owner.astype(_U) << _U(40)) | (rank.astype(_U) << _U(32)) | runs, kind="stable")
+        place = np.empty(len(runs), dtype=np.int64)
+        place[order] = np.arange(len(runs)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        needs = np.array([_spare(_required(n)) for n in sizes])
+        most = np.array([n - _required(n) + _spare(n) for n in sizes])
+        kept = (rank > 0) & (place < most[owner])
+        kept &= (np.bincount(owner[kept], minlength=len(sizes)) >= needs)[owner]
+        rows = []
+        for b in range(buckets):
+            part = bounds[b] + np.flatnonzero(kept[bounds[b]:bounds[b + 1]])
+            if len(part):
+                texts, counts = np.unique(owner[part], return_counts=True)
+                known = np.stack((counts, needs[texts])).astype(np.int32)
+                rows.append({"bucket": b, "runs": runs[part].tobytes(), "texts": keys[texts].tobytes(), "sizes": pa.compress(known.tobytes(), "zstd", asbytes=True)})
         return pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("bucket", pa.int32()), ("runs", pa.binary()), ("texts", pa.binary()), ("sizes", pa.binary())])
@@ -187,13 +223,13 @@ def _cells(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
         return pa.table({"cell": rows[:, 0], "text_key": rows[:, 1], "needs": rows[:, 2], "shared": n})
 
     found = materialize(
-        docs.select("text")
+        blocks.join(ranks, "block")
         .mapInArrow(rare_runs, "bucket int, runs binary, texts binary, sizes binary")
         .groupBy("bucket")
         .applyInArrow(shared_runs, "cell long, text_key long, needs long, shared long")
         .groupBy("cell", "text_key")
         .agg(F.max("needs").alias("needs"), F.sum("shared").alias("shared")),
-        scratch(docs.sparkSession, "near-text-shared"),
+        f"{folder}/shared",
     )
     own = Window.partitionBy("text_key")
     smallest_first = own.orderBy("shared", "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -330,16 +366,14 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     folder = scratch(spark, "near-text")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    seen = materialize(
-        docs.mapInArrow(_summaries, "doc_id long, n_shingles long, text_key long, row int, counts binary"), f"{folder}/summaries"
-    )
-    summaries = seen.filter("row is null").select("doc_id", "n_shingles", "text_key")
-    rarity = _rarity(seen.filter("row is not null").select("row", "counts"))
+    summaries = materialize(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, text_key long"), f"{folder}/summaries")
     named = docs.filter("doc_id is not null")
     texts = materialize(
-        summaries.dropna().groupBy("text_key").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies")), f"{folder}/texts"
+        summaries.dropna().groupBy("text_key").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"), F.first("n_shingles").alias("runs")),
+        f"{folder}/texts",
     )
-    cells = materialize(_cells(named, rarity), f"{folder}/cells")
+    once = named.join(_small_or_not(texts.select(F.col("least").alias("doc_id"), "text_key")), "doc_id").select("text_key", "text")
+    cells = materialize(_cells(once, texts.agg(F.sum("runs")).first()[0] or 0), f"{folder}/cells")
     sets = materialize(_sets(named, texts, cells), f"{folder}/sets")
     groups = connected_groups(_links(cells, sets))
 
