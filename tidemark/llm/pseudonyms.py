@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 #: What counts as personal, first match wins. Numbers are checked further before they change.
-EMAIL = r"[A-Za-z0-9][\w.+%-]*@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)+"
+#: The parts of an e-mail address have at most 64 and 63 characters. Its domain is taken whole or not at all, so that a
+#: long row of parts needs no way back.
+EMAIL = r"[A-Za-z0-9][\w.+%-]{0,63}@[A-Za-z0-9][A-Za-z0-9-]{0,62}(?:\.[A-Za-z0-9-]++)++"
 ACCESS_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}"
 SECRET = r"[0-9A-Fa-f]{32,64}|(?i:password|passwd|secret|token)=[^\s\"',;]{6,}"
 IBAN = r"[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"

@@ -62,21 +62,22 @@ def judge_urls(
     through to the join, and the result stays exact.
     """
     listed = (
-        rules.select(F.concat("host", "path").alias("rule"), F.length("path").alias("length"), "verdict")
+        rules.select(F.concat("host", "path").alias("rule"), F.length("path").alias("length"), F.size(F.split("host", r"\.")).alias("labels"), "verdict")
         .dropna()
         .groupBy("rule")
-        .agg(F.max("verdict").alias("verdict"), F.max("length").alias("length"))
+        .agg(F.max("verdict").alias("verdict"), F.max("length").alias("length"), F.max("labels").alias("labels"))
     )
-    sizes = listed.agg(F.count("*").alias("n"), F.collect_set("length").alias("lengths")).first()
+    sizes = listed.agg(F.count("*").alias("n"), F.collect_set("length").alias("lengths"), F.collect_set("labels").alias("labels")).first()
     blocks = max(1, min(max_blocks, sizes.n // KEYS_PER_BLOCK + 1))
     bloom = listed.groupBy(_block(F.col("rule"), blocks).alias("block")).agg(
         F.bit_or(_mask(F.col("rule"))).alias("bits")
     )
 
     parts = F.split("host", r"\.")
-    domains = F.transform(
-        F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), ".")
-    )
+    # only domains with as many labels as some listed host has
+    domains = F.array(*[
+        F.when(F.size(parts) >= n, F.array_join(F.slice(parts, -n, n), ".")) for n in sorted(sizes.labels)
+    ]).cast("array<string>")
     prefixes = F.array(*[
         F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in sorted(sizes.lengths)
     ]).cast("array<string>")
