@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, Params
 from tidemark.plans import matching, movements, reconcile, refresh, reports, resolve, review, voyages
 from tidemark.sources.store import SnapshotStore, scratch
-from tidemark.sources.tables import load_inputs, schema_report
+from tidemark.sources.tables import load_inputs, read_table, schema_report
 from tidemark.streaming import read_stream, start_bill_resolution, start_call_cleaning, start_shipment_refresh
 
 MOVEMENT_TABLES = ["port_calls", "encounters", "vessels", "tankers", "pois", "poi_commodities", "ports"]
@@ -343,6 +343,20 @@ def ship_skew_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.ship_skew_report(inp, resolve_vessel_imo(spark, root))
 
 
+def late_call_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the shipment table, correct it by the late port calls, and return what changed."""
+    inp = load_inputs(spark, root, strict=True)
+    store = _refreshed(spark, root)
+    before = store.current()
+    late = read_table(spark, root, "late_calls", strict=True, like="port_calls")
+    return reports.corrected_voyages(before, refresh.add_late_calls(spark, inp, late, store, DEFAULT_AS_OF, RUN_TS2, P))
+
+
+def cargo_at_sea(spark: SparkSession, root: str) -> DataFrame:
+    """Exported cargo on the water on each day, by destination and grade."""
+    return reports.cargo_at_sea(shipment_snapshot_refresh(spark, root), load_inputs(spark, root, ["pois"]).pois, DEFAULT_AS_OF)
+
+
 def refresh_rerun_idempotent(spark: SparkSession, root: str) -> DataFrame:
     """Run the job twice, the second time against the first run's table."""
     inp = load_inputs(spark, root, strict=True)

@@ -12,10 +12,13 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, Params
+from tidemark.functions import DAY_US, micros, midnight
+from tidemark.operators import asof_time
 from tidemark.plans import movements, reconcile, resolve, voyages
-from tidemark.sources.store import SnapshotStore, discard, materialize, scratch
+from tidemark.sources.store import OvertakenError, SnapshotStore, discard, materialize, scratch
 from tidemark.sources.tables import Inputs, require_valid_schema
 
 
@@ -102,6 +105,13 @@ class Snapshot:
         )
 
 
+    def keep_ships_of_bills(self) -> None:
+        """Leave out the calls of ships that none of the bills is for."""
+        imos = self.resolved.select(F.col("imo").cast("bigint").alias("imo")).distinct()
+        ships = self.inp.vessels.join(imos, "imo", "left_semi").select("vessel").distinct()
+        self.inp = self.inp.with_tables(port_calls=self.inp.port_calls.join(ships, "vessel", "left_semi"))
+
+
 def build_snapshot(
     inp: Inputs,
     p: Params = Params(),
@@ -166,14 +176,17 @@ def run_refresh(
     p: Params = Params(),
     input_root: str | None = None,
     files: DataFrame | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run the whole job once against the store's current table and commit a version.
 
     ``input_root``, when given, is schema-checked first and the run stops on
     any missing or mistyped column (inputs loaded with ``strict=True`` are
     already checked). Without dates the run is stamped, and dates are judged, as
-    of now (UTC). With ``files`` (one column) only those files are reconciled, and
-    published rows of all others stay. Returns the newly committed table.
+    of now (UTC). With ``files`` (one column) only those files are matched and
+    reconciled; published rows and alerts of all others stay. ``run_id`` names the run
+    in the commit record (default: its time stamp). If another run commits first, this
+    one compares with the new table and tries again. Returns the newly committed table.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     as_of = as_of or run_ts.date()
@@ -181,13 +194,83 @@ def run_refresh(
         require_valid_schema(spark, input_root)
     work = scratch(spark, "run")
     keep = lambda df, name: materialize(df, f"{work}/{name}")
-    snap = build_snapshot(inp, p, run_ts, keep=keep)
-    published = store.current()
+    try:
+        if files is not None:
+            files = keep(files.select("file").where("file is not null").distinct(), "files")
+            inp = inp.with_tables(bills=inp.bills.join(files, "file", "left_semi"))
+        snap = build_snapshot(inp, p, run_ts, keep=keep)
+        if files is not None:
+            snap.keep_ships_of_bills()
+        attempt = 0
+        while True:
+            seq, attempt = store.current_seq(), attempt + 1
+            try:
+                _reconcile_and_publish(
+                    snap, store, seq, as_of, p, lambda df, name: keep(df, f"{name}-{attempt}"), files, run_id or run_ts.isoformat()
+                )
+            except OvertakenError:
+                continue
+            return store.current()
+    finally:
+        discard(spark, work)
+
+
+def _reconcile_and_publish(
+    snap: Snapshot, store: SnapshotStore, seq: int, as_of: dt.date, p: Params, keep, files: DataFrame | None, run_id: str
+) -> None:
+    """Compare the fresh snapshot with version ``seq`` and commit the next one."""
+    buckets = None
+    if files is not None and seq:
+        buckets = [r[0] for r in files.select(store.bucket()).distinct().collect()]
+    published = store.table(seq, buckets)
     due = published if files is None else published.join(files, "file", "left_semi")
-    result = reconcile_run(snap.fresh, due, inp.bills, as_of, p, keep=keep)
-    shipments = result.shipments
+    result = reconcile_run(snap.fresh, due, snap.inp.bills, as_of, p, keep=keep)
+    shipments, alerts = result.shipments, result.missing_imo
     if files is not None:
         shipments = shipments.unionByName(published.join(files, "file", "left_anti").select(*shipments.columns))
-    store.publish(shipments, result.missing_imo, result.out_of_range, run_id=run_ts.isoformat())
-    discard(spark, work)
-    return store.current()
+        if seq:
+            alerts = alerts.unionByName(store.missing_imo().join(files, "file", "left_anti"))
+    store.publish(shipments, alerts, result.out_of_range, run_id, after=seq, buckets=buckets)
+
+
+def files_of_calls(calls: DataFrame, inp: Inputs, published: DataFrame, p: Params = Params()) -> DataFrame:
+    """``file`` of every bill whose departure or arrival new port calls can change.
+
+    A bill's voyage begins at the earliest when its departure band does (or with its
+    manual departure), and nothing after its first arrival matters to it. So a call
+    counts if the ship arrives or departs between the two; a bill that isn't published,
+    or has no arrival, waits for any later call. One as-of lookup per bill finds the
+    first call from the voyage's beginning on.
+    """
+    times = calls.join(inp.vessels, "vessel").select("imo", F.explode(F.array("date_arrive", "date_depart")).alias("at"))
+    times = times.select("imo", micros("at").alias("__at")).distinct()
+    known = published.groupBy("file").agg(F.min(micros("date_depart")).alias("__departed"), F.max(micros("date_arrive")).alias("__arrived"))
+    manual = inp.departure_overrides.groupBy("file").agg(F.min(micros("date_depart")).alias("__manual"))
+    band = F.lit(p.band_days * DAY_US)
+    bills = (
+        resolve.resolve_bills(inp, p).select("file", F.col("imo").cast("bigint").alias("imo"), micros(midnight("date")).alias("__day")).distinct()
+        .join(known, "file", "left").join(manual, "file", "left")
+        .withColumn("__from", F.least(F.col("__day") - band, "__departed", "__manual"))
+        .withColumn("__to", F.when(F.col("__arrived").isNotNull(), F.greatest(F.col("__day") + band, "__arrived")))
+    )
+    found = asof_time(bills, times, ["imo"], "__from", "__at", "__first", forward=True, bucket_us=p.bucket_us)
+    return found.where("__first <= __to or (__first is not null and __to is null)").select("file").distinct()
+
+
+def add_late_calls(
+    spark: SparkSession,
+    inp: Inputs,
+    late_calls: DataFrame,
+    store: SnapshotStore,
+    as_of: dt.date | None = None,
+    run_ts: dt.datetime | None = None,
+    p: Params = Params(),
+) -> DataFrame:
+    """Correct the published table by port calls that came in late, and commit a version.
+
+    ``inp`` holds the calls known so far. Only files that the late calls can change are
+    matched again. Returns the new table.
+    """
+    files = files_of_calls(late_calls, inp, store.current(), p)
+    known = inp.with_tables(port_calls=inp.port_calls.unionByName(late_calls.select(*inp.port_calls.columns)))
+    return run_refresh(spark, known, store, as_of, run_ts, p, files=files)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import Params
@@ -54,15 +56,18 @@ def stale_published_columns(published: DataFrame, fresh: DataFrame) -> DataFrame
     return each.agg(F.array(*rows).alias("r")).select(F.inline("r"))
 
 
-def monthly_export_volumes(shipments: DataFrame, pois: DataFrame) -> DataFrame:
-    """Shipments and quantities by month, destination country and grade.
-
-    The destination is the tracked arrival's country, else the declared one.
-    """
+def with_destination(shipments: DataFrame, pois: DataFrame) -> DataFrame:
+    """``shipments`` with ``destination``: the tracked arrival's country (``__tracked`` is 1), else the declared one."""
     places = pois.select(F.col("poi").alias("poi_arrive"), F.col("lo_country_code").alias("__country"), F.lit(1).alias("__tracked"))
+    return shipments.join(places, "poi_arrive", "left").withColumn(
+        "destination", F.when(F.col("__tracked") == 1, F.col("__country")).otherwise(F.col("dis_country_decl"))
+    )
+
+
+def monthly_export_volumes(shipments: DataFrame, pois: DataFrame) -> DataFrame:
+    """Shipments and quantities by month, destination country and grade."""
     return (
-        shipments.join(places, "poi_arrive", "left")
-        .withColumn("destination", F.when(F.col("__tracked") == 1, F.col("__country")).otherwise(F.col("dis_country_decl")))
+        with_destination(shipments, pois)
         .groupBy(F.trunc("date", "month").alias("month"), "destination", "grade")
         .agg(
             F.count("*").alias("shipments"),
@@ -143,3 +148,43 @@ def ship_skew_report(inp: Inputs, bill_ships: DataFrame) -> DataFrame:
     counts = ["calls", "busiest_day_calls", "bills", "encounters"]
     rows = calls.unionByName(encounters, allowMissingColumns=True).unionByName(bills, allowMissingColumns=True)
     return rows.groupBy("imo").agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def corrected_voyages(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Files of ``before`` that ``after`` lacks or holds with another departure or arrival."""
+    voyage = ["poi_depart", "date_depart", "poi_arrive", "date_arrive"]
+    old = before.select("file", "imo", *[F.col(c).alias(f"old_{c}") for c in voyage])
+    new = after.select("file", F.lit(False).alias("withdrawn"), *[F.col(c).alias(f"new_{c}") for c in voyage])
+    same = F.lit(True)
+    for c in voyage:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    return (
+        old.join(new, "file", "left").withColumn("withdrawn", F.coalesce("withdrawn", F.lit(True))).where(F.col("withdrawn") | ~same)
+        .select("file", "imo", *[f"old_{c}" for c in voyage], *[f"new_{c}" for c in voyage], "withdrawn")
+    )
+
+
+def cargo_at_sea(shipments: DataFrame, pois: DataFrame, last_day: dt.date) -> DataFrame:
+    """Shipments and quantities under way at midnight of each day up to ``last_day``, by destination and grade.
+
+    A shipment is under way from the first midnight at or after its departure to the last
+    one before its arrival. It counts on the first and is taken off on the day after the
+    last, and running sums over the days of a destination and grade give the rest, so no
+    shipment is repeated for every day at sea.
+    """
+    day = lambda c: F.date_add(F.to_date(c), F.when(F.col(c) == F.to_timestamp_ntz(F.to_date(c).cast("string")), 0).otherwise(1))
+    end = F.date_add(F.lit(last_day), 1)
+    spans = (
+        with_destination(shipments, pois).where("date_depart is not null")
+        .withColumn("__from", day("date_depart")).withColumn("__to", F.least(F.coalesce(day("date_arrive"), end), end)).where("__from < __to")
+    )
+    amounts = {"shipments": F.lit(1), "bbls": F.col("bbls"), "weight_mt": F.col("weight_mt")}
+    group = ["destination", "grade"]
+    changes = spans.select(*group, *[v.alias(c) for c, v in amounts.items()], F.inline(F.array(
+        F.struct(F.col("__from").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("__to").alias("day"), F.lit(-1).alias("sign"))
+    ))).groupBy(*group, "day").agg(*[F.sum(F.col(c) * F.col("sign")).alias(c) for c in amounts])
+    so_far = Window.partitionBy(*group).orderBy("day")
+    steps = changes.select(*group, "day", *[F.sum(c).over(so_far).alias(c) for c in amounts], F.lead("day").over(so_far).alias("__next"))
+    return steps.where("shipments > 0").withColumn("day", F.explode(F.sequence("day", F.date_sub("__next", 1)))).select(
+        "day", *group, F.col("shipments").cast("bigint"), F.col("bbls").cast("bigint"), F.col("weight_mt").cast("decimal(28,6)")
+    )

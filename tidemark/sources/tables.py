@@ -76,24 +76,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, strict: bool = False, like: str | None = None) -> DataFrame:
     """Read one input table with its declared columns, cast to the declared types.
 
-    Raises :class:`SchemaError` if a declared column is missing, or, when
+    ``like`` names the declared table that it has the columns of, if it isn't one itself. Raises :class:`SchemaError` if a declared column is missing, or, when
     ``strict``, if one has another type than declared.
     """
     df = spark.read.parquet(table_path(root, name))
+    declared = DECLARED[like or name]
     found = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    missing = [c for c, _ in DECLARED[name] if c not in found]
+    missing = [c for c, _ in declared if c not in found]
     if missing:
         raise SchemaError(f"table {name} lacks column(s) {', '.join(missing)}")
-    mistyped = [f"{c} ({found[c]}, not {t})" for c, t in DECLARED[name] if found[c] != t]
+    mistyped = [f"{c} ({found[c]}, not {t})" for c, t in declared if found[c] != t]
     if strict and mistyped:
         raise SchemaError(f"table {name} has mistyped column(s) {', '.join(mistyped)}")
     return df.select(
         *[
             F.col(c) if found[c] == t else F.col(c).cast(t).alias(c)
-            for c, t in DECLARED[name]
+            for c, t in declared
         ]
     )
 
