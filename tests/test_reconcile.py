@@ -78,23 +78,33 @@ def test_a_run_without_dates_is_stamped_now(spark, tmp_dir):
     assert row.file == "b1" and abs(row.update_time_arr - dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) < dt.timedelta(hours=1)
 
 
-def test_streamed_bills_leave_other_published_files_alone(spark, tmp_dir):
+def test_streamed_bills_and_calls_leave_other_published_files_alone(spark, tmp_dir):
+    # a made-up ship, terminal and bill
     def bill(weight, at):
         return ("new", dt.date(2024, 6, 1), "ship", None, None, None, None, None, None, None, None, D(weight), at)
 
-    inp = make_inputs(spark, corrections=[("new", "imo", 77, None, None)])
+    inp = make_inputs(
+        spark, corrections=[("new", "imo", 77, None, None)], vessels=[(7, 77)], ports=[(1, "HOUSTON", "UNITED STATES", "TX")],
+        pois=[(10, 1, "Terminal", "D", "HOU", "US")], poi_commodities=[(10, "D", "L")],
+    )
     store = SnapshotStore(spark, f"{tmp_dir}/store", base=shipments(spark, {"file": "old"}))
 
-    def stream(folder):
-        source = spark.readStream.schema(ddl("bills")).parquet(f"{tmp_dir}/{folder}")
+    def stream():
+        source = lambda name: spark.readStream.schema(ddl(name)).parquet(f"{tmp_dir}/{name}")
         start_shipment_refresh(
-            spark, source, lambda: inp, store, f"{tmp_dir}/bills", f"{tmp_dir}/checkpoint", NOW.date(), NOW
+            spark, source("bills"), source("port_calls"), lambda: inp, store, f"{tmp_dir}/arrived", f"{tmp_dir}/checkpoint", lambda: NOW
         ).awaitTermination()
-        return {r.file: r.weight_mt for r in store.current().collect()}
-
-    spark.createDataFrame([bill(5, NOW)], ddl("bills")).write.parquet(f"{tmp_dir}/in")
-    assert stream("in") == {"old": 5, "new": 5}
-    assert stream("in") == {"old": 5, "new": 5} and store.current_seq() == 1  # a restart repeats nothing
+        return {r.file: (r.weight_mt, r.date_depart) for r in store.current().collect()}
+
+    old = shipments(spark, {"file": "old"}).first()
+    spark.createDataFrame([bill(5, NOW)], ddl("bills")).write.parquet(f"{tmp_dir}/bills")
+    spark.createDataFrame([], ddl("port_calls")).write.parquet(f"{tmp_dir}/port_calls")
+    assert stream() == {"old": (5, old.date_depart), "new": (5, None)}
+    assert stream() == {"old": (5, old.date_depart), "new": (5, None)} and store.current_seq() == 1  # a restart repeats nothing
+    left = dt.datetime(2024, 6, 2, 8)
+    call = (7, 10, left - dt.timedelta(days=1), left, D(5), D(9))
+    spark.createDataFrame([call], ddl("port_calls")).write.mode("append").parquet(f"{tmp_dir}/port_calls")
+    assert stream() == {"old": (5, old.date_depart), "new": (5, left)}  # a late call alone updates its shipment
 
 
 def test_cascade_tiers(spark):

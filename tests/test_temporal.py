@@ -48,6 +48,15 @@ def test_asof_time_matches_brute_force(spark, forward, inclusive):
         assert got[pid] == want, (pid, k, t)
 
 
+def test_asof_time_carries_every_event_at_the_chosen_time(spark):
+    events, probes = _data(9)
+    ev, pr = _frames(spark, events, probes)
+    found = asof_time(pr, ev.withColumn("name", F.col("e") % 5), ["k"], "t", "e", "m", bucket_us=BUCKET, carry=["e", "name"])
+    for r in found.collect():
+        ties = [(e, e % 5) for k, e in events if k is not None and k == r.k and e is not None and e == r.m]
+        assert [tuple(x) for x in r.m_rows or []] == ties
+
+
 def test_asof_nearest_matches_brute_force(spark):
     events, probes = _data(11)
     ev, pr = _frames(spark, events, probes)

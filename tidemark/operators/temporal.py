@@ -48,6 +48,7 @@ def asof_time(
     inclusive: bool = True,
     bucket_us: int = DAY_US,
     event_keys: Sequence[str] | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Add column ``out``: the as-of event time of every probe (NULL if none).
 
@@ -55,32 +56,39 @@ def asof_time(
     ``inclusive``). forward: the earliest event time ``>=`` (``>``) the probe.
     Keys compare with ``=``: probes or events with a NULL key or time never
     match. ``event_keys`` names the event columns matching ``keys`` when they
-    differ. Every probe row is returned once, with all its columns.
+    differ. Every probe row is returned once, with all its columns. With ``carry``,
+    column ``<out>_rows`` holds these columns of every event at the chosen time, so that
+    ties need no join back to the events.
     """
     keys = list(keys)
     ekeys = list(event_keys or keys)
     sign = -1 if forward else 1
-    t, b, e, kind, is_probe, loc, prev = (
-        "__asof_t", "__asof_b", "__asof_e", "__asof_k", "__asof_p", "__asof_loc", "__asof_prev"
+    t, b, e, kind, is_probe, loc, prev, rows = (
+        "__asof_t", "__asof_b", "__asof_e", "__asof_k", "__asof_p", "__asof_loc", "__asof_prev", "__asof_rows"
     )
 
     def bucket(c):
         return F.floor(F.col(c) / F.lit(bucket_us)).cast("bigint")
 
     ev = (
-        events.select(*[F.col(k).alias(n) for k, n in zip(ekeys, keys)], (F.col(event_us) * sign).alias(t))
+        events.select(*[F.col(k).alias(n) for k, n in zip(ekeys, keys)], (F.col(event_us) * sign).alias(t), F.struct(*carry).alias(rows))
         .where(_not_null([*keys, t]))
         .withColumn(b, bucket(t))
     )
+    if carry:
+        ev = ev.groupBy(*keys, b, t).agg(F.collect_list(rows).alias(rows)).withColumn(e, F.struct(t, rows))
+    else:
+        ev = ev.withColumn(e, F.col(t))
+    ev = ev.drop(rows)
     pr = probes.withColumn(t, F.col(probe_us) * sign)
     ok = _not_null([*keys, t])
-    unmatched = pr.where(~ok).drop(t).withColumn(out, F.lit(None).cast("bigint"))
+    unmatched = pr.where(~ok).drop(t)
     pr = pr.where(ok).withColumn(b, bucket(t))
 
     # At equal times, events sort before probes when they count (inclusive).
     probe_rank, event_rank = (1, 0) if inclusive else (0, 1)
     local = pr.withColumn(kind, F.lit(probe_rank)).withColumn(is_probe, F.lit(True)).unionByName(
-        ev.withColumn(kind, F.lit(event_rank)).withColumn(e, F.col(t)), allowMissingColumns=True
+        ev.withColumn(kind, F.lit(event_rank)), allowMissingColumns=True
     )
     w_local = (
         Window.partitionBy(*keys, b).orderBy(t, kind).rowsBetween(Window.unboundedPreceding, 0)
@@ -92,7 +100,7 @@ def asof_time(
     )
 
     # Best event of any earlier bucket, from one summary row per bucket.
-    summary = ev.groupBy(*keys, b).agg(F.max(t).alias(e)).withColumn(kind, F.lit(1))
+    summary = ev.groupBy(*keys, b).agg(F.max(e).alias(e)).withColumn(kind, F.lit(1))
     probe_buckets = pr.select(*keys, b).distinct().withColumn(kind, F.lit(0))
     w_prev = Window.partitionBy(*keys).orderBy(b, kind).rowsBetween(Window.unboundedPreceding, 0)
     earlier = (
@@ -101,12 +109,11 @@ def asof_time(
         .where(F.col(kind) == 0)
         .select(*keys, b, prev)
     )
-    matched = (
-        local.join(earlier, [*keys, b], "left")
-        .withColumn(out, (F.coalesce(F.col(loc), F.col(prev)) * sign).cast("bigint"))
-        .drop(t, b, loc, prev)
-    )
-    return matched.unionByName(unmatched)
+    matched = local.join(earlier, [*keys, b], "left").withColumn(e, F.coalesce(loc, prev)).drop(t, b, loc, prev)
+    if carry:
+        matched = matched.withColumn(f"{out}_rows", F.col(e)[rows]).withColumn(e, F.col(e)[t])
+    matched = matched.withColumn(out, (F.col(e) * sign).cast("bigint")).drop(e)
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def band_join(

@@ -473,13 +473,13 @@ def streaming_call_cleaning(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_shipment_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the shipment table for each micro-batch of streamed bills."""
+    """Refresh the shipment table for each micro-batch of streamed bills and port calls."""
     inp = load_inputs(spark, root)
     work = scratch(spark, "stream-refresh")
     store = SnapshotStore(spark, f"{work}/store", base=inp.published)
     q = start_shipment_refresh(
-        spark, read_stream(spark, root, "bills"), lambda: load_inputs(spark, root), store, f"{work}/bills", f"{work}/checkpoint",
-        DEFAULT_AS_OF, DEFAULT_RUN_TS, P,
+        spark, read_stream(spark, root, "bills"), read_stream(spark, root, "port_calls"), lambda: load_inputs(spark, root), store,
+        f"{work}/arrived", f"{work}/checkpoint", lambda: DEFAULT_RUN_TS, P,
     )
     q.awaitTermination()
     return store.current()

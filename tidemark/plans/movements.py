@@ -208,15 +208,10 @@ def voyage_legs(departures: DataFrame, arrivals: DataFrame, p: Params = Params()
     )
     arr = arrivals.select("imo", "poi_arrive", "date_arrive").withColumn("__arr_us", micros("date_arrive"))
     nxt = asof_time(
-        legs, arr, ["imo"], "__dep_us", "__arr_us", "__next_us", forward=True, inclusive=False,
-        bucket_us=p.bucket_us,
+        legs, arr, ["imo"], "__dep_us", "__arr_us", "__next", forward=True, inclusive=False,
+        bucket_us=p.bucket_us, carry=["poi_arrive", "date_arrive"],
     )
-    at_instant = arr.select(
-        "imo", F.col("__arr_us").alias("__next_us"), "poi_arrive", "date_arrive"
-    ).distinct()
-    return nxt.join(at_instant, ["imo", "__next_us"], "left").select(
-        "imo", "poi_depart", "date_depart", "poi_arrive", "date_arrive"
-    ).distinct()
+    return nxt.select("imo", "poi_depart", "date_depart", F.inline_outer("__next_rows")).distinct()
 
 
 def zone_call_encounters(calls: DataFrame, encounters: DataFrame, pois: DataFrame, p: Params = Params()):

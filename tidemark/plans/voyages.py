@@ -51,18 +51,11 @@ def last_departure_in_band(
     )
     ev = _departure_events(departures)
     found = asof_time(
-        probes, ev, ["imo"], "__hi", "__dep_us", "__prev", inclusive=False, bucket_us=p.bucket_us
-    )
-    in_band = F.when(F.col("__prev") > F.col("__day_us") - F.lit(band), F.col("__prev"))
-    best = found.groupBy("imo", "file", "grade").agg(F.max(in_band).alias("__dep_us"))
-    at_instant = ev.select(F.col("imo").alias("__imo"), F.col("__dep_us").alias("__at"), "poi_depart", "date_depart")
-    # bills without a match share no key, so they stay out of the join
-    matched = best.where(F.col("__dep_us").isNotNull())
-    unmatched = best.where(F.col("__dep_us").isNull())
-    joined = matched.join(
-        at_instant, (matched["imo"] == at_instant["__imo"]) & (matched["__dep_us"] == at_instant["__at"])
-    ).unionByName(unmatched, allowMissingColumns=True)
-    return joined.select(F.col("imo").cast("int").alias("imo"), "file", "grade", "poi_depart", "date_depart")
+        probes, ev, ["imo"], "__hi", "__dep_us", "__prev", inclusive=False, bucket_us=p.bucket_us, carry=["poi_depart", "date_depart"]
+    )
+    in_band = F.when(F.col("__prev") > F.col("__day_us") - F.lit(band), F.struct("__prev", "__prev_rows"))
+    best = found.groupBy("imo", "file", "grade").agg(F.max(in_band).alias("__best"))
+    return best.select(F.col("imo").cast("int").alias("imo"), "file", "grade", F.inline_outer("__best.__prev_rows"))
 
 
 def override_departures(resolved: DataFrame, matched: DataFrame, departure_overrides: DataFrame) -> DataFrame:

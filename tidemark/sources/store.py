@@ -108,7 +108,7 @@ class SnapshotStore:
     def versions(self) -> list[Version]:
         """Commit records in order. Only an absent log counts as empty; any other error stops the run."""
         try:
-            log = self.spark.read.schema("value string").text(f"{self.root}/commits").collect()
+            log = self.spark.read.option("recursiveFileLookup", "true").text(f"{self.root}/commits").collect()
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 return []
