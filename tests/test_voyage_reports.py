@@ -7,6 +7,7 @@ from decimal import Decimal as D
 
 from builders import make_inputs
 from tidemark.plans import movements, reports, resolve
+from tidemark.sources.tables import SHIPMENT_COLUMNS
 
 T = dt.datetime
 DAY = dt.timedelta(days=1)
@@ -84,3 +85,83 @@ def test_former_names_stand_for_the_ship_of_their_day(spark):
     got = {tuple(r) for r in resolve.resolve_former_ship_names(inp.bills, inp.filings, inp.imo_overrides).collect()}
     first, second = day(2022, 1, 1), day(2022, 6, 1)
     assert got == {("a", " old name", second, 77, second), ("shared", "old name", first, 77, first), ("shared", "old name", first, 78, first)}
+
+
+def shipments(spark, *rows):
+    """Shipments from dicts; columns not given are NULL."""
+    inp = make_inputs(spark, published=[tuple(r.get(c) for c in SHIPMENT_COLUMNS) for r in rows])
+    return inp.published
+
+
+def loadings(spark, *rows):
+    return spark.createDataFrame(list(rows), f"imo bigint, poi_depart bigint, date_depart {NTZ}, draught_arrive decimal(18,6), draught_depart decimal(18,6), port_code bigint")
+
+
+def test_cargo_at_sea_on_each_day(spark):
+    at = lambda day, hour=0: T(2024, 3, day, hour)
+    rows = [
+        dict(file="a", grade="g", date_depart=at(1, 10), date_arrive=at(4), poi_arrive=1, dis_country_decl="XX", bbls=10, weight_mt=D(1)),
+        dict(file="b", grade="g", date_depart=at(3), date_arrive=None, dis_country_decl="DE", bbls=5, weight_mt=None),
+        dict(file="c", grade="g", date_depart=at(3, 1), date_arrive=at(3, 23), dis_country_decl="DE", bbls=5),
+        dict(file="d", grade="g", date_depart=None, date_arrive=at(3), dis_country_decl="DE", bbls=5),
+        dict(file="e", grade=None, date_depart=at(5, 1), date_arrive=at(9), dis_country_decl="DE", bbls=7),
+    ]
+    pois = make_inputs(spark, pois=[(1, 1, "Terminal", None, None, "DE")]).pois
+    found = reports.cargo_at_sea(shipments(spark, *rows), pois, dt.date(2024, 3, 6)).collect()
+    assert sorted((r.day.day, r.grade or "", r.destination, r.shipments, r.bbls, r.weight_mt) for r in found) == [
+        (2, "g", "DE", 1, 10, 1), (3, "g", "DE", 2, 15, 1), (4, "g", "DE", 1, 5, 0), (5, "g", "DE", 1, 5, 0),
+        (6, "", "DE", 1, 7, 0), (6, "g", "DE", 1, 5, 0),
+    ]
+
+
+def test_changed_and_withdrawn_voyages(spark):
+    t = T(2024, 3, 1)
+    before = shipments(spark, *[dict(file=f, imo=1, poi_depart=5, date_depart=t) for f in "abc"])
+    after = shipments(spark, dict(file="a", imo=1, poi_depart=5, date_depart=t, bbls=7), dict(file="b", imo=1, poi_depart=6, date_depart=t), dict(file="d", imo=1))
+    found = {r.file: (r.old_poi_depart, r.new_poi_depart, r.withdrawn) for r in reports.corrected_voyages(before, after).collect()}
+    assert found == {"b": (5, 6, False), "c": (5, None, True)}
+
+
+def test_undeclared_cargo_from_draught(spark):
+    t = T(2024, 3, 1)
+    left = loadings(
+        spark, (1, 5, t, D(5), D(8), 1), (1, 5, t, D(5), D(6), 1), (1, 5, t + DAY, D(5), D(7), 1), (1, 5, t + 2 * DAY, D(5), D("6.5"), 1),
+        (2, 5, t, D(5), D(7), 1), (2, 5, t + DAY, D(5), D(5), 1), (None, 5, t, D(5), D(7), 1),
+    )
+    declared = [dict(file=str(i), imo=1, poi_depart=5, date_depart=t + i * DAY, weight_mt=D(30000), bbls=1) for i in (0, 1)]
+    found = {r.imo: (r.date_depart, r.tonnes_per_metre, r.estimated_mt, r.basis) for r in reports.estimate_undeclared_cargo(left, shipments(spark, *declared)).collect()}
+    assert found == {1: (t + 2 * DAY, 12000.0, 18000.0, "ship"), 2: (t, 12000.0, 24000.0, "fleet")}
+    none = reports.estimate_undeclared_cargo(left, shipments(spark)).collect()
+    assert {(r.tonnes_per_metre, r.basis) for r in none} == {(None, "fleet")} and len(none) == 4
+
+
+def test_cargo_split_over_discharges(spark):
+    t = T(2024, 3, 1)
+    calls = [
+        (7, 50, t, t + DAY, D(9), D(6)), (7, 51, t + 2 * DAY, t + 3 * DAY, D(6), D(5)), (7, 52, t + 4 * DAY, None, D(5), D(5)),
+        (7, 50, t + 9 * DAY, t + 10 * DAY, D(9), D(5)), (7, 50, t - DAY, t, D(9), D(5)),
+    ]
+    inp = make_inputs(spark, port_calls=calls, vessels=[(7, 70), (7, 70)])
+    came = calls_table(spark, "arrive", *[(70, poi, at) for _, poi, at, *_ in calls])
+    left = loadings(spark, (70, 1, t - 5 * DAY, D(5), D(9), 1), (70, 1, t + 9 * DAY, D(5), D(9), 1))
+    own = dict(imo=70, date_arrive=t, poi_arrive=50, bbls=400, weight_mt=D(40000))
+    rows = shipments(spark, dict(file="a", grade="XX", **own), dict(file="b", grade="pcx", **own), dict(file="c", imo=70, bbls=4), dict(file="d", imo=8, bbls=4))
+    found = reports.split_cargo_by_discharge(rows, inp.port_calls, inp.vessels, left, came, came.where("poi_arrive <> 50"))
+    assert sorted((r.file, r.poi_arrive, r.draught_drop, r.share, r.weight_mt) for r in found.collect() if r.file in "ab") == [
+        ("a", 50, 3, 0.75, 30000.0), ("a", 51, 1, 0.25, 10000.0), ("b", 51, 1, 1.0, 40000.0),
+    ]
+    assert sorted((r.file, r.poi_arrive, r.share, r.bbls) for r in found.collect() if r.file in "cd") == [("c", None, 1.0, 4.0), ("d", None, 1.0, 4.0)]
+
+
+def test_ships_that_left_under_a_similar_name(spark):
+    day, t = dt.date(2024, 3, 10), T(2024, 3, 10)
+    bill = lambda file, vessel, port, date=day: (file, date, vessel, None, None, None, None, None, port, None, None, None, t)
+    inp = make_inputs(
+        spark, bills=[bill("a", " Sea Sta", "houston "), bill("a", " Sea Sta", "Galveston"), bill("b", "Known", "HOUSTON"), bill("c", "Sea Star", "Elsewhere"), bill("d", None, "HOUSTON")],
+        filings=[("SEA STAR", 1, "1", None), ("SEA STAN", 2, "1", None), ("SEA STA", 3, "1", None), ("SEA", 4, "1", None), ("KNOWN", 5, "1", None)],
+        lookups=[("port_alias", name, None, code, None, None, None, None, None, None) for name, code in (("Houston", 1), ("GALVESTON", 2))],
+    )
+    known = spark.createDataFrame([("a", " Sea Sta", None), ("b", "Known", 5), ("c", "Sea Star", None)], "file string, vessel string, imo int")
+    left = loadings(spark, *[(imo, 9, at, D(1), D(2), port) for imo, at, port in ((1, t + 3 * DAY, 1), (2, t - 3 * DAY, 2), (3, t + 4 * DAY, 1), (4, t, 1), (5, t, 1))])
+    found = reports.identify_ships_by_departure(inp.bills, known, inp.filings, inp.port_aliases, left).collect()
+    assert sorted(tuple(r) for r in found) == [("a", " Sea Sta", day, 1, 1), ("a", " Sea Sta", day, 2, 1)]

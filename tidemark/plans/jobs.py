@@ -319,6 +319,26 @@ def cargo_by_departure(spark: SparkSession, root: str) -> DataFrame:
     return reports.cargo_by_departure(loading_departures(spark, root), shipment_snapshot_refresh(spark, root))
 
 
+def estimate_undeclared_cargo(spark: SparkSession, root: str) -> DataFrame:
+    """Tonnes loaded at US departures without declared cargo, estimated from the ship's draught."""
+    snap = _snapshot(spark, root, MOVEMENT_TABLES)[1]
+    return reports.estimate_undeclared_cargo(snap.departures, shipment_snapshot_refresh(spark, root))
+
+
+def split_cargo_by_discharge(spark: SparkSession, root: str) -> DataFrame:
+    """Published shipments shared out over the foreign ports where their ship discharged."""
+    i, snap = _snapshot(spark, root, MOVEMENT_TABLES)
+    shipments = shipment_snapshot_refresh(spark, root)
+    return reports.split_cargo_by_discharge(shipments, snap.clean_calls, i.vessels, snap.departures, snap.arrivals, snap.terminal_arrivals, P)
+
+
+def identify_ships_by_departure(spark: SparkSession, root: str) -> DataFrame:
+    """Ships of bills without an IMO, among those that left the declared port under a similar name."""
+    i, snap = _snapshot(spark, root)
+    known = resolve.resolve_vessel_imo(i.bills, i.filings, i.imo_overrides, P)
+    return reports.identify_ships_by_departure(i.bills, known, i.filings, i.port_aliases, snap.departures, p=P)
+
+
 def destination_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Published shipments that arrived in another country than declared."""
     i, snap = _snapshot(spark, root, MOVEMENT_TABLES)

@@ -107,13 +107,12 @@ def drop_incompatible_calls(
     NULL poi, nothing is removed; a call with NULL poi is kept.
     """
     lpg_dir = poi_commodities.where(F.col("cmdty") == p.lpg_cmdty)
-    # A NULL poi in the LPG directory makes NOT IN unknown for every call.
-    if not lpg_dir.where(F.col("poi").isNull()).isEmpty():
-        return calls
+    # a NULL poi in the LPG directory makes NOT IN unknown for every call
+    unknown = lpg_dir.agg(F.count_if(F.col("poi").isNull()) > 0).scalar()
     flagged = flag_membership(calls, "vessel", lpg, "vessel", "__lpg")
     flagged = flag_membership(flagged, "poi", lpg_dir, "poi", "__handles")
     drop = F.coalesce(F.col("__lpg"), F.lit(False)) & F.coalesce(~F.col("__handles"), F.lit(False))
-    return flagged.where(~drop).drop("__lpg", "__handles")
+    return flagged.where(~drop | unknown).drop("__lpg", "__handles")
 
 
 def clean_port_calls(inp: Inputs, p: Params = Params()) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import Params
-from tidemark.functions import from_micros, micros
-from tidemark.operators import asof_time
+from tidemark.functions import DAY_US, from_micros, micros, midnight
+from tidemark.functions.text import norm
+from tidemark.operators import asof_time, band_join
 from tidemark.sources.tables import COMPARED_COLUMNS, Inputs
 
 
@@ -170,7 +171,7 @@ def cargo_at_sea(shipments: DataFrame, pois: DataFrame, last_day: dt.date) -> Da
     A shipment is under way from the first midnight at or after its departure to the last
     one before its arrival. It counts on the first and is taken off on the day after the
     last, and running sums over the days of a destination and grade give the rest, so no
-    shipment is repeated for every day at sea.
+    shipment is repeated for every day at sea. Unknown quantities count as zero.
     """
     day = lambda c: F.date_add(F.to_date(c), F.when(F.col(c) == F.to_timestamp_ntz(F.to_date(c).cast("string")), 0).otherwise(1))
     end = F.date_add(F.lit(last_day), 1)
@@ -178,7 +179,7 @@ def cargo_at_sea(shipments: DataFrame, pois: DataFrame, last_day: dt.date) -> Da
         with_destination(shipments, pois).where("date_depart is not null")
         .withColumn("__from", day("date_depart")).withColumn("__to", F.least(F.coalesce(day("date_arrive"), end), end)).where("__from < __to")
     )
-    amounts = {"shipments": F.lit(1), "bbls": F.col("bbls"), "weight_mt": F.col("weight_mt")}
+    amounts = {"shipments": F.lit(1), "bbls": F.coalesce("bbls", F.lit(0)), "weight_mt": F.coalesce("weight_mt", F.lit(0))}
     group = ["destination", "grade"]
     changes = spans.select(*group, *[v.alias(c) for c, v in amounts.items()], F.inline(F.array(
         F.struct(F.col("__from").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("__to").alias("day"), F.lit(-1).alias("sign"))
@@ -188,3 +189,97 @@ def cargo_at_sea(shipments: DataFrame, pois: DataFrame, last_day: dt.date) -> Da
     return steps.where("shipments > 0").withColumn("day", F.explode(F.sequence("day", F.date_sub("__next", 1)))).select(
         "day", *group, F.col("shipments").cast("bigint"), F.col("bbls").cast("bigint"), F.col("weight_mt").cast("decimal(28,6)")
     )
+
+
+def estimate_undeclared_cargo(departures: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Tonnes loaded at departures without declared cargo, from the rise in draught.
+
+    A ship's tonnes per metre come from its departures with declared cargo (``basis`` is
+    ``ship``); a ship without any takes those of all ships together (``fleet``).
+    """
+    departure = ["imo", "poi_depart", "date_depart"]
+    rises = departures.groupBy(*departure).agg(F.max(F.col("draught_depart") - F.col("draught_arrive")).cast("decimal(18,6)").alias("draught_rise"))
+    rows = cargo_by_departure(departures, shipments).join(rises, departure).where("draught_rise > 0")
+    per_ship = rows.where("weight_mt > 0").groupBy("imo").agg(F.sum("weight_mt").alias("__mt"), F.sum("draught_rise").alias("__rise"))
+    quotient = lambda mt, rise: mt.cast("double") / rise.cast("double")
+    fleet = per_ship.agg(quotient(F.sum("__mt"), F.sum("__rise"))).scalar()
+    known = per_ship.select("imo", quotient(F.col("__mt"), F.col("__rise")).alias("__own"))
+    return rows.where("shipments = 0").join(known, "imo", "left").withColumn("tonnes_per_metre", F.coalesce(F.col("__own"), fleet)).select(
+        *departure, "draught_rise", "tonnes_per_metre", (F.col("draught_rise").cast("double") * F.col("tonnes_per_metre")).alias("estimated_mt"),
+        F.when(F.col("__own").isNull(), "fleet").otherwise("ship").alias("basis"),
+    )
+
+
+def split_cargo_by_discharge(
+    shipments: DataFrame, clean_calls: DataFrame, vessels: DataFrame, departures: DataFrame, arrivals: DataFrame, terminal_arrivals: DataFrame,
+    p: Params = Params(),
+) -> DataFrame:
+    """Each shipment's cargo shared out over the foreign ports where its ship discharged on the voyage.
+
+    A voyage's calls have the same latest loading departure before them as the shipment's
+    arrival has, so one as-of lookup for each side turns "until the ship next loads" into
+    an equal key. Each port's share is its fall in draught over the sum of all falls. A
+    shipment without such a call stays whole at its own arrival.
+    """
+    leaving = departures.select("imo", micros("date_depart").alias("__left")).distinct()
+    fall = F.col("draught_arrive") - F.col("draught_depart")
+    falls = (
+        clean_calls.where(fall > 0).join(vessels.select("vessel", "imo"), "vessel")
+        .groupBy("imo", F.col("poi").alias("poi_arrive"), "date_arrive").agg(F.max(fall).cast("decimal(18,6)").alias("draught_drop"))
+    )
+    classes = arrivals.withColumn("__pc", F.lit(False)).unionByName(terminal_arrivals.withColumn("__pc", F.lit(True))).distinct()
+    discharges = classes.join(falls, ["imo", "poi_arrive", "date_arrive"]).withColumn("__at", micros("date_arrive"))
+    own = shipments.select("file", "imo", "grade", "poi_arrive", "date_arrive", "bbls", "weight_mt").withColumn("__first", micros("date_arrive"))
+    own = own.withColumn("imo", F.col("imo").cast("bigint")).withColumn("__pc", F.coalesce(F.col("grade").ilike(f"{p.no_lightering_prefix}%"), F.lit(False)))
+
+    def on_leg(rows: DataFrame, at: str) -> DataFrame:
+        """``rows`` with the ship's latest loading departure at or before ``at``; -1 stands for none."""
+        return asof_time(rows, leaving, ["imo"], at, "__left", "__leg", bucket_us=p.bucket_us).withColumn("__leg", F.coalesce("__leg", F.lit(-1)))
+
+    calls = on_leg(discharges, "__at").select(
+        F.struct("poi_arrive", "date_arrive", "draught_drop").alias("__call"), "__at", "imo", "__pc", "__leg"
+    )
+    leg = ["imo", "__pc", "__leg"]
+    own = on_leg(own, "__first")
+    parts = own.join(calls, leg).where("__at >= __first")
+    total = F.sum("__call.draught_drop").over(Window.partitionBy("file"))
+    shared = parts.withColumn("share", F.col("__call.draught_drop").cast("double") / total.cast("double")).select(
+        "file", "imo", "grade", "__call.*", "share", "bbls", "weight_mt"
+    )
+    whole = own.join(parts.select("file").distinct(), "file", "left_anti").select(
+        "file", "imo", "grade", "poi_arrive", "date_arrive", F.lit(None).cast("decimal(18,6)").alias("draught_drop"), F.lit(1.0).alias("share"), "bbls", "weight_mt"
+    )
+    return shared.unionByName(whole).select(
+        "file", F.col("imo").cast("int").alias("imo"), "grade", "poi_arrive", "date_arrive", "draught_drop", "share",
+        *[(F.col(c).cast("double") * F.col("share")).alias(c) for c in ("bbls", "weight_mt")],
+    )
+
+
+def identify_ships_by_departure(
+    bills: DataFrame, resolved: DataFrame, filings: DataFrame, port_aliases: DataFrame, departures: DataFrame, days: int = 4, max_edits: int = 2,
+    p: Params = Params(),
+) -> DataFrame:
+    """Ships that bills without a known one may mean: those that left the declared port around the bill's date under a similar name.
+
+    ``resolved`` has every bill's ``file``, ``vessel`` and ``imo``. Names are compared once
+    for each distinct name, port and day. The ships with the fewest edits stay, ties included.
+    """
+    bill = ["file", "vessel", "date"]
+    unknown = resolved.groupBy("file", "vessel").agg(F.count("imo").alias("__n")).where("__n = 0").select("file", "vessel")
+    ports = port_aliases.select(norm("name").alias("__port"), F.col("code").alias("port_code")).dropna().distinct()
+    lost = (
+        bills.select(*bill, norm("port").alias("__port")).dropna().distinct().join(unknown, ["file", "vessel"]).join(ports, "__port")
+        .select(*bill, "port_code", norm("vessel").alias("__name")).distinct()
+    )
+    day = micros(midnight("date"))
+    asked = lost.select("__name", "port_code", "date").distinct().withColumn("__lo", day - days * DAY_US + 1).withColumn("__hi", day + days * DAY_US - 1)
+    left = departures.select("imo", "port_code", micros("date_depart").alias("__at")).dropna().distinct()
+    near = band_join(asked, left, ["port_code"], "__lo", "__hi", "__at", bucket_us=p.bucket_us).select("__name", "port_code", "date", "imo").distinct()
+    names = filings.select("imo", norm("vessel_name").alias("__filed")).dropna().distinct()
+    alike = near.join(names, "imo").withColumn("edits", F.levenshtein("__name", "__filed", max_edits)).where("edits >= 0")
+    fewest = Window.partitionBy(*bill)
+    return (
+        lost.join(alike.groupBy("__name", "port_code", "date", "imo").agg(F.min("edits").alias("edits")), ["__name", "port_code", "date"])
+        .groupBy(*bill, "imo").agg(F.min("edits").alias("edits"))
+        .withColumn("__least", F.min("edits").over(fewest)).where("edits = __least").select(*bill, "imo", "edits")
+    )
