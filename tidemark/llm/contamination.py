@@ -83,8 +83,11 @@ def find_contamination(
     item_text: str = "text",
     words: int = 10,
     max_item_bytes: int = 256 << 20,
+    output: str = "overlap",
 ) -> DataFrame:
-    """``docs`` with the struct column ``overlap``: what each text shares with the items.
+    """``docs`` with the struct column ``output``: what each text shares with the items.
+
+    It replaces a column of that name.
 
     Fields: ``n_words``; ``n_hit``, words inside any occurrence of an item's window;
     ``items``, the sorted ids (as strings) of items with an occurring window. An item
@@ -121,7 +124,7 @@ def find_contamination(
                 names=["n_words", "n_hit", "items"],
             )
 
-    return docs.withColumn("overlap", overlap(F.col(text)))
+    return docs.withColumn(output, overlap(F.col(text)))
 
 
 def _words_inside(body: bytes, marks: list[tuple[int, int]]) -> int:

@@ -7,7 +7,9 @@ row and whole texts.
 
 from __future__ import annotations
 
+import functools
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +39,13 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+@functools.cache
 def pseudonym_key() -> str:
-    """The secret behind the pseudonyms, from ``PSEUDONYM_KEY``; set it wherever texts leave the cluster."""
-    return os.environ.get("PSEUDONYM_KEY", "not a secret")
+    """The secret behind the pseudonyms: ``PSEUDONYM_KEY``, or else a new one for this process.
+
+    Without the setting nobody can undo the pseudonyms, but another run gives others.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
