@@ -30,9 +30,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that hold passages of the benchmark."""
-    found = contamination.find_contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    share = F.col("overlap.n_hit") / F.greatest("overlap.n_words", F.lit(1))
-    return found.filter(share <= MOST_BENCHMARK_WORDS).drop("overlap")
+    found = contamination.find_contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet"), output="__overlap")
+    share = F.col("__overlap.n_hit") / F.greatest("__overlap.n_words", F.lit(1))
+    return found.filter(share <= MOST_BENCHMARK_WORDS).drop("__overlap")
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
