@@ -64,10 +64,11 @@ def test_an_unreadable_commit_log_stops_the_run(spark, tmp_dir):
     store = SnapshotStore(spark, tmp_dir, base=shipments(spark, {"file": "base"}))
     none = spark.createDataFrame([], "file string")
     store.publish(shipments(spark, {"file": "first"}), none, none, run_id="one")
+    written = f"{tmp_dir}/runs/{store.versions()[-1].folder}/shipments"
     spark.createDataFrame([("{not json",)], "value string").write.text(f"{tmp_dir}/commits/damaged")
     with pytest.raises(Exception):
         store.publish(shipments(spark, {"file": "second"}), none, none, run_id="two")
-    assert files(spark.read.parquet(f"{tmp_dir}/versions/00000001/shipments")) == ["first"]
+    assert files(spark.read.parquet(written)) == ["first"]
 
 
 def test_a_run_without_dates_is_stamped_now(spark, tmp_dir):
