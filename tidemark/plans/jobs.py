@@ -198,6 +198,12 @@ def unresolved_names(spark: SparkSession, root: str) -> DataFrame:
     return review.unresolved_names(load_inputs(spark, root, BILL_TABLES), P)
 
 
+def suggest_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary names that unresolved cargo, company and port texts probably stand for."""
+    inp = load_inputs(spark, root, BILL_TABLES)
+    return review.suggest_aliases(refresh.materializer(spark, "aliases")(review.unresolved_names(inp, P), "unresolved"), inp)
+
+
 def top_unresolved_vessel_names(spark: SparkSession, root: str) -> DataFrame:
     """The ship names that most often leave bills without an IMO (ties kept)."""
     return review.top_unresolved_vessel_names(load_inputs(spark, root, ["bills", "filings", "corrections"]), P)

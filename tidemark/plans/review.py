@@ -104,6 +104,64 @@ def unresolved_names(inp: Inputs, p: Params = Params()) -> DataFrame:
     return counted.join(_resolved_names(inp), ["field", "text"], "left_anti").unionByName(ships)
 
 
+def suggest_aliases(unresolved: DataFrame, inp: Inputs, least: float = 0.5) -> DataFrame:
+    """Dictionary names that share most of their telling words with an unresolved text.
+
+    ``unresolved`` has the columns of :func:`unresolved_names`; ship names have no dictionary
+    and get no suggestion. A word weighs 1 / the number of names that hold it. The score is the
+    weight of the words in both over that of the words in either; each text gets the names with
+    its highest score, ties included, if it is at least ``least``. A text meets only names that
+    share one of its heaviest words: the lightest ones, with too little weight between them to
+    reach ``least``, are left out of the search. A word of many names thus rarely brings any.
+    """
+    def entries(fields, rows, name, code):
+        field = F.explode(F.array(*map(F.lit, fields))).alias("field")
+        return rows.select(norm(name).alias("name"), F.col(code).cast("string").alias("code"), field)
+
+    names = (
+        entries(["grade"], inp.product_aliases, "dm_name", "product_code")
+        .unionByName(entries(["grade"], inp.crude_aliases, "variety", "crude_code"))
+        .unionByName(entries(PARTIES, inp.company_aliases, "shipper_consignee", "parent_code"))
+        .unionByName(entries(["port", "destination"], inp.port_aliases, "name", "code"))
+        .where(_says_something(F.col("code")) & F.col("name").isNotNull())
+        .distinct()
+    )
+
+    def words(rows, text):
+        found = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)))
+        return rows.select("field", text, F.explode(found).alias("word"))
+
+    held = words(names.select("field", "name").distinct(), "name")
+    weights = held.groupBy("field", "word").agg((1 / F.count(F.lit(1))).alias("weight"))
+
+    def weighed(rows, text, output):
+        """Each text with its words that some name holds, lightest first."""
+        known = rows.join(weights, ["field", "word"])
+        return known.groupBy("field", text).agg(F.sort_array(F.collect_list(F.struct("weight", "word"))).alias(output))
+
+    def weight(of):
+        return F.aggregate(of, F.lit(0.0), lambda total, w: total + w["weight"])
+
+    texts = weighed(words(unresolved.where(F.col("field") != "vessel"), "text"), "text", "mine")
+    close = 1e-9
+    needed = F.filter("mine", lambda w, i: weight(F.slice("mine", 1, i + 1)) >= least * weight(F.col("mine")) - close)
+    pairs = (
+        texts.select("field", "text", F.explode(needed).alias("heavy")).select("field", "text", "heavy.word")
+        .join(held, ["field", "word"]).select("field", "text", "name").distinct()
+    )
+    scored = (
+        pairs.join(texts, ["field", "text"]).join(weighed(held, "name", "theirs"), ["field", "name"])
+        .withColumn("score", weight(F.array_intersect("mine", "theirs")) / weight(F.array_union("mine", "theirs")))
+        .where(F.col("score") >= least - close)
+    )
+    best = scored.groupBy("field", "text").agg(F.max("score").alias("best"))
+    return (
+        scored.join(best, ["field", "text"]).where(F.col("score") >= F.col("best") - close)
+        .join(unresolved, ["field", "text"]).join(names, ["field", "name"])
+        .select("field", "text", "files", "name", "code", "score")
+    )
+
+
 def top_unresolved_vessel_names(inp: Inputs, p: Params = Params(), k: int = 100) -> DataFrame:
     """The ``k`` unresolved ship names on most files; names tied with the k-th are kept."""
     names = unresolved_vessel_names(inp, p)
