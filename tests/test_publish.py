@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import jobs, refresh
-from tidemark.sources.store import OvertakenError, SnapshotStore, scratch
+from tidemark.sources.store import OvertakenError, SnapshotStore, leaves_result, scratch, work_dir
 from tidemark.sources.tables import COMPARED_COLUMNS, SchemaError, load_inputs, read_table, schema_report
 
 
@@ -141,3 +141,21 @@ def test_late_calls_alone_give_what_a_full_run_gives(spark, data_dir):
     assert after.exceptAll(want).isEmpty() and want.exceptAll(after).isEmpty()
     assert not after.exceptAll(before.select(*COMPARED_COLUMNS)).isEmpty()
     assert sorted(store.missing_imo().collect(), key=str) == sorted(whole.missing_imo().collect(), key=str)
+
+
+def test_a_job_leaves_nothing_but_its_result(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    base = f"{work_dir(spark)}/tidemark".removeprefix("file:")
+    before = set(os.listdir(base)) if os.path.isdir(base) else set()
+    legs = jobs.voyage_legs(spark, root)
+    (left,) = set(os.listdir(base)) - before
+    assert left.startswith("voyage_legs") and legs.count() > 0
+
+    @leaves_result
+    def nested_then_stopped(spark, root):
+        assert not jobs.voyage_legs(spark, root).isEmpty()
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        nested_then_stopped(spark, root)
+    assert set(os.listdir(base)) - before == {left}

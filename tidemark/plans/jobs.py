@@ -1,7 +1,8 @@
 """Named jobs: each reads the input tables under a root folder and returns a result.
 
 Every function has the signature ``(spark, root) -> DataFrame`` and reads only
-the tables it needs. Parameters take the values the published table has
+the tables it needs. A job that writes intermediate tables removes them once its
+result is written. Parameters take the values the published table has
 always been produced with; call the plan functions directly to vary them.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, Params
 from tidemark.plans import matching, movements, reconcile, refresh, reports, resolve, review, voyages
-from tidemark.sources.store import SnapshotStore, scratch
+from tidemark.sources.store import SnapshotStore, leaves_result, scratch
 from tidemark.sources.tables import load_inputs, read_table, schema_report
 from tidemark.streaming import read_stream, start_bill_resolution, start_call_cleaning, start_shipment_refresh
 
@@ -33,6 +34,15 @@ def _snapshot(spark, root, tables=ALL_TABLES, prefix_rule=True, corrections=True
     return inp, refresh.build_snapshot(inp, P, DEFAULT_RUN_TS, keep=keep, prefix_rule=prefix_rule)
 
 
+def _last_stage(spark, root, name):
+    """A stage as a job's result: the job writes it, so it is not kept as a stage as well."""
+    keep = refresh.materializer(spark, "job")
+    snap = refresh.build_snapshot(
+        load_inputs(spark, root, ALL_TABLES), P, DEFAULT_RUN_TS, keep=lambda df, stage: df if stage == name else keep(df, stage)
+    )
+    return getattr(snap, name)
+
+
 # --- movements -----------------------------------------------------------------
 
 def lpg_vessels(spark: SparkSession, root: str) -> DataFrame:
@@ -105,12 +115,14 @@ def foreign_terminal_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return _arrivals(spark, root, terminals_only=True)
 
 
+@leaves_result
 def voyage_legs(spark: SparkSession, root: str) -> DataFrame:
     """Every US loading departure with the ship's next foreign arrival."""
     snap = _snapshot(spark, root, MOVEMENT_TABLES)[1]
     return movements.voyage_legs(snap.departures, snap.arrivals, P)
 
 
+@leaves_result
 def follow_lightered_cargo(spark: SparkSession, root: str) -> DataFrame:
     """Where cargo handed over at sea was loaded, and where the receiving ship took it."""
     i, snap = _snapshot(spark, root, MOVEMENT_TABLES)
@@ -198,6 +210,7 @@ def unresolved_names(spark: SparkSession, root: str) -> DataFrame:
     return review.unresolved_names(load_inputs(spark, root, BILL_TABLES), P)
 
 
+@leaves_result
 def suggest_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary names that unresolved cargo, company and port texts probably stand for."""
     inp = load_inputs(spark, root, BILL_TABLES)
@@ -216,43 +229,51 @@ def repeated_bill_files(spark: SparkSession, root: str) -> DataFrame:
 
 # --- voyages -------------------------------------------------------------------
 
+@leaves_result
 def last_departure_in_band(spark: SparkSession, root: str) -> DataFrame:
     """Each bill's latest loading departure within the band around its date."""
-    return _snapshot(spark, root)[1].matched
+    return _last_stage(spark, root, "matched")
 
 
+@leaves_result
 def override_departures(spark: SparkSession, root: str) -> DataFrame:
     """Matched departures with manual POI and time winning column by column."""
-    return _snapshot(spark, root)[1].departed
+    return _last_stage(spark, root, "departed")
 
 
+@leaves_result
 def first_arrival_after(spark: SparkSession, root: str) -> DataFrame:
     """The first foreign arrival after each matched departure."""
-    return _snapshot(spark, root)[1].first_arrivals
+    return _last_stage(spark, root, "first_arrivals")
 
 
+@leaves_result
 def resolve_arrival(spark: SparkSession, root: str) -> DataFrame:
     """Each bill's arrival POI and time, with manual values winning."""
-    return _snapshot(spark, root)[1].arrived
+    return _last_stage(spark, root, "arrived")
 
 
+@leaves_result
 def assemble_shipments(spark: SparkSession, root: str) -> DataFrame:
     """The fresh shipment snapshot before reconciliation."""
-    return _snapshot(spark, root)[1].fresh
+    return _last_stage(spark, root, "fresh")
 
 
+@leaves_result
 def core_voyage_match(spark: SparkSession, root: str) -> DataFrame:
     """Where each bill's ship loaded and went next, without corrections or grade routing."""
     snap = _snapshot(spark, root, prefix_rule=False, corrections=False)[1]
     return snap.fresh.select("file", "imo", "poi_depart", "date_depart", "poi_arrive", "date_arrive").distinct()
 
 
+@leaves_result
 def band_width_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     """Files with a departure in the band, for several band widths."""
     snap = _snapshot(spark, root)[1]
     return voyages.band_width_sensitivity(snap.resolved, snap.departures, p=P)
 
 
+@leaves_result
 def override_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Manual departures that disagree with the tracked band match."""
     inp, snap = _snapshot(spark, root)
@@ -267,11 +288,13 @@ def _reconciled(spark, root):
     return inp, snap, refresh.reconcile_run(snap.fresh, inp.published, inp.bills, DEFAULT_AS_OF, P, keep=keep)
 
 
+@leaves_result
 def retract_stale(spark: SparkSession, root: str) -> DataFrame:
     """Published rows that survive retraction."""
     return _reconciled(spark, root)[2].retained
 
 
+@leaves_result
 def changed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Fresh rows of every changed file."""
     return _reconciled(spark, root)[2].changed
@@ -282,6 +305,7 @@ def missing_imo_alerts(spark: SparkSession, root: str) -> DataFrame:
     return _refreshed(spark, root).missing_imo()
 
 
+@leaves_result
 def reject_ambiguous_keys(spark: SparkSession, root: str) -> DataFrame:
     """Changed rows of files that still have several rows."""
     return reconcile.reject_ambiguous_keys(_reconciled(spark, root)[2].changed)
@@ -292,11 +316,13 @@ def out_of_range_rows(spark: SparkSession, root: str) -> DataFrame:
     return _refreshed(spark, root).out_of_range()
 
 
+@leaves_result
 def withheld_bills(spark: SparkSession, root: str) -> DataFrame:
     """Every changed row that is not published, with its reason."""
     return _reconciled(spark, root)[2].withheld
 
 
+@leaves_result
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Rows found in only one of the fresh snapshot and the published table."""
     inp, snap = _snapshot(spark, root, tables=None)
@@ -315,22 +341,26 @@ def shipment_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
     return _refreshed(spark, root).current()
 
 
+@leaves_result
 def monthly_export_volumes(spark: SparkSession, root: str) -> DataFrame:
     """Exports by month, destination and grade, from the refreshed shipment table."""
     return reports.monthly_export_volumes(shipment_snapshot_refresh(spark, root), load_inputs(spark, root, ["pois"]).pois)
 
 
+@leaves_result
 def cargo_by_departure(spark: SparkSession, root: str) -> DataFrame:
     """Every US loading departure with the cargo of the published shipments matched to it."""
     return reports.cargo_by_departure(loading_departures(spark, root), shipment_snapshot_refresh(spark, root))
 
 
+@leaves_result
 def estimate_undeclared_cargo(spark: SparkSession, root: str) -> DataFrame:
     """Tonnes loaded at US departures without declared cargo, estimated from the ship's draught."""
     snap = _snapshot(spark, root, MOVEMENT_TABLES)[1]
     return reports.estimate_undeclared_cargo(snap.departures, shipment_snapshot_refresh(spark, root))
 
 
+@leaves_result
 def split_cargo_by_discharge(spark: SparkSession, root: str) -> DataFrame:
     """Published shipments shared out over the foreign ports where their ship discharged."""
     i, snap = _snapshot(spark, root, MOVEMENT_TABLES)
@@ -338,6 +368,7 @@ def split_cargo_by_discharge(spark: SparkSession, root: str) -> DataFrame:
     return reports.split_cargo_by_discharge(shipments, snap.clean_calls, i.vessels, snap.departures, snap.arrivals, snap.terminal_arrivals, P)
 
 
+@leaves_result
 def identify_ships_by_departure(spark: SparkSession, root: str) -> DataFrame:
     """Ships of bills without an IMO, among those that left the declared port under a similar name."""
     i, snap = _snapshot(spark, root)
@@ -345,18 +376,21 @@ def identify_ships_by_departure(spark: SparkSession, root: str) -> DataFrame:
     return reports.identify_ships_by_departure(i.bills, known, i.filings, i.port_aliases, snap.departures, p=P)
 
 
+@leaves_result
 def destination_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Published shipments that arrived in another country than declared."""
     i, snap = _snapshot(spark, root, MOVEMENT_TABLES)
     return reports.destination_mismatches(shipment_snapshot_refresh(spark, root), snap.departures, snap.arrivals, i.pois, P)
 
 
+@leaves_result
 def stale_published_columns(spark: SparkSession, root: str) -> DataFrame:
     """Which columns make published rows stale."""
     inp, snap = _snapshot(spark, root, tables=None)
     return reports.stale_published_columns(inp.published, snap.fresh)
 
 
+@leaves_result
 def arrival_override_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Manual arrivals that disagree with the tracked first foreign arrival."""
     inp, snap = _snapshot(spark, root)
@@ -369,6 +403,7 @@ def ship_skew_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.ship_skew_report(inp, resolve_vessel_imo(spark, root))
 
 
+@leaves_result
 def late_call_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Publish the shipment table, correct it by the late port calls, and return what changed."""
     inp = load_inputs(spark, root, strict=True)
@@ -378,6 +413,7 @@ def late_call_corrections(spark: SparkSession, root: str) -> DataFrame:
     return reports.corrected_voyages(before, refresh.add_late_calls(spark, inp, late, store, DEFAULT_AS_OF, RUN_TS2, P))
 
 
+@leaves_result
 def cargo_at_sea(spark: SparkSession, root: str) -> DataFrame:
     """Exported cargo on the water on each day, by destination and grade."""
     return reports.cargo_at_sea(shipment_snapshot_refresh(spark, root), load_inputs(spark, root, ["pois"]).pois, DEFAULT_AS_OF)
@@ -433,36 +469,43 @@ def bill_departure_gaps(spark: SparkSession, root: str) -> DataFrame:
     return _cascade(spark, root).gaps()
 
 
+@leaves_result
 def nearest_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Nearest capable departures from the declared load city."""
     return _cascade(spark, root).nearest_by_city()
 
 
+@leaves_result
 def nearest_by_port(spark: SparkSession, root: str) -> DataFrame:
     """Nearest capable departures from the declared customs port."""
     return _cascade(spark, root).nearest_by_port()
 
 
+@leaves_result
 def nearest_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Nearest capable departures from a port in the declared port's state."""
     return _cascade(spark, root).nearest_by_state()
 
 
+@leaves_result
 def nearest_overall(spark: SparkSession, root: str) -> DataFrame:
     """Nearest candidate departures with no place or commodity test."""
     return _cascade(spark, root).nearest_overall()
 
 
+@leaves_result
 def departure_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Bills matched by city, then customs port, then state."""
     return _cascade(spark, root).cascade()
 
 
+@leaves_result
 def unmatched_departure_report(spark: SparkSession, root: str) -> DataFrame:
     """City-nearest rows that fail every tier, with the nearest overall match."""
     return _cascade(spark, root).unmatched_report()
 
 
+@leaves_result
 def band_vs_cascade_departures(spark: SparkSession, root: str) -> DataFrame:
     """Departures chosen by the band versus the place cascade, bill by bill."""
     inp, snap = _snapshot(spark, root)

@@ -18,10 +18,12 @@ system classes, so the store works wherever Spark can write.
 
 from __future__ import annotations
 
+import functools
 import json
 import tempfile
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -48,9 +50,41 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+#: Folders that the job now running has made; None outside of one that clears up after itself.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def scratch(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the work folder for one run's tables."""
-    return f"{work_dir(spark)}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path
+
+
+def leaves_result(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A job that writes its result and then removes every other folder it made, also after a failure.
+
+    Without it, a job's DataFrame reads intermediate tables that nobody removes. The result of
+    a job called by another such job is removed with the outer one's tables.
+    """
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        path = scratch(spark, job.__name__)
+        made: list[str] = []
+        outer = _made.set(made)
+        try:
+            return materialize(job(spark, root), path)
+        except BaseException:
+            made.append(path)
+            raise
+        finally:
+            _made.reset(outer)
+            for folder in made:
+                discard(spark, folder)
+
+    return run
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
