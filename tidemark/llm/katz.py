@@ -1,21 +1,22 @@
 """Score texts with a Katz backoff model learnt from the corpus itself.
 
-A word that has followed the word before it gets its Good-Turing discounted share of
-that word's continuations. Any other word gets its share in the whole corpus times the
-earlier word's backoff weight, which is set so that the probabilities after every word
-sum to exactly 1. At the bottom, counts are smoothed by adding 0.1, with one more place
-for all unknown words.
+A word that has followed the two words before it gets its Good-Turing discounted share of
+their continuations. Any other word gets its probability after the last word alone, times
+the backoff weight of the two, and so on down to its share in the whole corpus. Weights are
+set so that the probabilities after every context sum to exactly 1. At the bottom, counts
+are smoothed by adding 0.1, with one more place for all unknown words.
 
 Texts are worked on in blocks of bounded size, each held as one row of word numbers. A
-block asks for the corpus-wide counts of its distinct words and word pairs; requests are
-dealt out by key, so a frequent pair costs each block one entry and no task more than
-its share. Three written tables (blocks, answers, partial scores) carry the work, and a
+block asks for the corpus-wide counts of its distinct words, word pairs and triples;
+requests are dealt out by key, so a frequent pair costs each block one entry and no task
+more than its share. Three written tables (blocks, answers, partial scores) carry the work, and a
 lost executor repeats only its own rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,6 @@ from tidemark.sources.store import materialize, scratch
 BLOCK_BYTES = 6 << 20
 #: Counts up to this one are discounted by Good-Turing; above, half a count is kept back.
 DISCOUNTED = 5
-WORD, PAIR = 0, 1
 #: Keys of a text's end and of the place before its first word.
 END, START = 1, 2
 
@@ -82,25 +82,44 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
+class _Grams(NamedTuple):
+    """A block's distinct word sequences of one length, by ascending key."""
+
+    keys: np.ndarray
+    #: the tokens that end such a sequence, and which one
+    at: np.ndarray
+    place: np.ndarray
+    #: for each sequence, its place without the last word and without the first one
+    context: np.ndarray | None = None
+    shorter: np.ndarray | None = None
+
+
 class _Block:
-    """A block's words and word pairs, each with its keys in ascending order."""
+    """A block's word sequences of each length up to ``order``, shortest first."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, order: int):
         self.lengths = np.array(row["lengths"])
         n = int(self.lengths.sum())
-        self.vocabulary = np.cumsum(_unpacked(row["vocabulary"], row["n_words"], _U), dtype=_U)
-        self.words = np.frombuffer(pa.decompress(row["words"], 4 * n, codec="zstd", asbytes=True), np.int32).astype(np.int64)
+        vocabulary = np.cumsum(_unpacked(row["vocabulary"], row["n_words"], _U), dtype=_U)
+        words = np.frombuffer(pa.decompress(row["words"], 4 * n, codec="zstd", asbytes=True), np.int32).astype(np.int64)
         self.owner = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.learns = np.array(row["learns"], dtype=bool)[self.owner]
+        begins = np.cumsum(self.lengths) - self.lengths
+        self.grams = [_Grams(vocabulary, np.arange(n), words)]
         # the context of a word is the one before it; place len(vocabulary) stands for START
-        self.before = np.r_[0, self.words[:-1]]
-        self.before[np.cumsum(self.lengths) - self.lengths] = row["n_words"]
-        self.context_keys = np.append(self.vocabulary, _U(START))
-        codes, self.pairs = np.unique(self.before * row["n_words"] + self.words, return_inverse=True)
-        self.pair_before, self.pair_word = np.divmod(codes, row["n_words"])
-        keys = mix(self.context_keys[self.pair_before] * _U(0x9E3779B97F4A7C15) + self.vocabulary[self.pair_word])
-        self.order = np.argsort(keys)
-        self.pair_keys = keys[self.order]
+        self.context_keys = [np.append(vocabulary, _U(START))]
+        ending, at = words, np.arange(n)
+        before = np.r_[0, words[:-1]]
+        before[begins] = row["n_words"]
+        for length in range(2, order + 1):
+            keys = mix(self.context_keys[-1][before] * _U(0x9E3779B97F4A7C15) + vocabulary[words[at]])
+            keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+            self.grams.append(_Grams(keys, at, place, before[first], ending[at[first]]))
+            self.context_keys.append(keys)
+            ending = np.zeros(n, dtype=np.int64)
+            ending[at] = place
+            at = np.flatnonzero(np.arange(n) - begins[self.owner] >= length - 1)
+            before = ending[at - 1]
 
 
 def _dealt(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -109,27 +128,26 @@ def _dealt(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.r_[0, np.searchsorted(keys, np.array(edges, dtype=_U)), len(keys)]
 
 
-def _requests(buckets: int):
+def _requests(buckets: int, order: int):
     """For each bucket: a block's keys, how often its learning texts have them, and if others do."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            b = _Block(row)
-            for kind, keys, place, order in (
-                (WORD, b.vocabulary, b.words, slice(None)), (PAIR, b.pair_keys, b.pairs, b.order)
-            ):
-                learnt = np.bincount(place[b.learns], minlength=len(keys))[order]
-                other = np.bincount(place[~b.learns], minlength=len(keys))[order] > 0
+            b = _Block(row, order)
+            for length, grams in enumerate(b.grams, 1):
+                keys, learns = grams.keys, b.learns[grams.at]
+                learnt = np.bincount(grams.place[learns], minlength=len(keys))
+                other = np.bincount(grams.place[~learns], minlength=len(keys)) > 0
                 at = _dealt(keys, buckets)
                 rows = [
                     {
-                        "bucket": i, "kind": kind, "block": row["block"], "n": int(at[i + 1] - at[i]),
+                        "bucket": i, "length": length, "block": row["block"], "n": int(at[i + 1] - at[i]),
                         "keys": _packed(np.diff(keys[at[i]:at[i + 1]], prepend=_U(0))),
                         "counts": _packed((2 * learnt + other)[at[i]:at[i + 1]]),
                     }
                     for i in range(buckets) if at[i + 1] > at[i]
                 ]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                    ("bucket", pa.int32()), ("kind", pa.int32()), ("block", pa.int64()), ("n", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())
+                    ("bucket", pa.int32()), ("length", pa.int32()), ("block", pa.int64()), ("n", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())
                 ]))
     return ask
 
@@ -148,17 +166,17 @@ def _answers(table: pa.Table) -> pa.Table:
     answer = 4 * total[place] + (np.bincount(place, counts & 1) > 0)[place]
     answer[first] += 2
     ends = np.cumsum([r["n"] for r in rows])
-    kind, bucket = rows[0]["kind"], rows[0]["bucket"]
+    length, bucket = rows[0]["length"], rows[0]["bucket"]
     stats = [int(total.sum()), int((total > 0).sum()), *np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2].tolist()]
     out = [{"block": r["block"], "n": r["n"], "counts": _packed(answer[e - r["n"]:e]), "stats": None} for r, e in zip(rows, ends, strict=True)]
     out.append({"block": None, "n": 0, "counts": None, "stats": stats})
-    return pa.Table.from_pylist([{"kind": kind, "bucket": bucket, **r} for r in out], pa.schema([
-        ("kind", pa.int32()), ("bucket", pa.int32()), ("block", pa.int64()), ("n", pa.int64()), ("counts", pa.binary()), ("stats", pa.list_(pa.int64()))
+    return pa.Table.from_pylist([{"length": length, "bucket": bucket, **r} for r in out], pa.schema([
+        ("length", pa.int32()), ("bucket", pa.int32()), ("block", pa.int64()), ("n", pa.int64()), ("counts", pa.binary()), ("stats", pa.list_(pa.int64()))
     ]))
 
 
 def discounted_counts(of_counts: list[int]) -> np.ndarray:
-    """What remains of a count of 0, 1, ... ``DISCOUNTED``, from how many pairs occur 1, 2, ... times.
+    """What remains of a count of 0, 1, ... ``DISCOUNTED``, from how many sequences occur 1, 2, ... times.
 
     Where these are too few for Good-Turing's estimate to lie between 0 and the count,
     half a count is kept back, as for all higher counts.
@@ -183,43 +201,51 @@ _PARTIAL = pa.schema([
 ])
 
 
-def _partial_scores(buckets: int, tokens: int, types: int, kept_counts: np.ndarray):
-    """Scores but for the backoff weights, each context's share of them, and who needs them."""
+def _partial_scores(buckets: int, tokens: int, types: int, kept_counts: list[np.ndarray]):
+    """Scores but for the backoff weights, each context's share of them, and who needs them.
+
+    ``kept_counts`` holds the discounted counts of word pairs, of triples, and so on.
+    """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            b = _Block(row)
-            answers = {WORD: [], PAIR: []}
+            b = _Block(row, len(kept_counts) + 1)
+            answers = [[] for _ in b.grams]
             for a in sorted(row["answers"], key=lambda a: a["bucket"]):
-                answers[a["kind"]].append(_unpacked(a["counts"], a["n"], np.int64))
-            word, pair = np.concatenate(answers[WORD]), np.empty(len(b.order), dtype=np.int64)
-            pair[b.order] = np.concatenate(answers[PAIR])
-            count, pair_count = word >> 2, pair >> 2
-            share = (count + 0.1) / (tokens + 0.1 * (types + 1))
-            # every text begins once and ends once, so START counts as END does
-            context = np.append(count, count[np.searchsorted(b.vocabulary, _U(END))])
-            kept = np.where(pair_count <= DISCOUNTED, kept_counts[np.minimum(pair_count, DISCOUNTED)], pair_count - 0.5)
-            total = context[b.pair_before]
-            follows = pair_count > 0
-            value = np.where(follows, np.log10(np.where(follows, kept, 1) / np.maximum(total, 1)), np.log10(share)[b.pair_word])
+                answers[a["length"] - 1].append(_unpacked(a["counts"], a["n"], np.int64))
+            answers = [np.concatenate(a) if a else np.empty(0, dtype=np.int64) for a in answers]
+            words, count = b.grams[0].place, answers[0] >> 2
+            chance = (count + 0.1) / (tokens + 0.1 * (types + 1))
+            base = np.log10(chance)[words]
+            value = base.copy()
+            # every text begins once and ends once, so START counts as END does, and all texts hold it
+            end = np.searchsorted(b.grams[0].keys, _U(END))
+            context = np.append(answers[0], answers[0][end] | 1)
+            shares, needs = [], []
+            for grams, keys, answer, kept_count in zip(b.grams[1:], b.context_keys, answers[1:], kept_counts, strict=False):
+                count, total = answer >> 2, (context >> 2)[grams.context]
+                follows = count > 0
+                kept = np.where(count <= DISCOUNTED, kept_count[np.minimum(count, DISCOUNTED)], count - 0.5)
+                lower, chance = chance[grams.shorter], np.where(follows, kept, 1) / np.maximum(total, 1)
+                value[grams.at] = np.where(follows[grams.place], np.log10(chance)[grams.place], value[grams.at])
+                # weights are needed only after contexts that texts outside the learning set hold
+                own = follows & (answer & 2 > 0) & (context & 1 > 0)[grams.context]
+                known = np.zeros(len(keys), dtype=bool)
+                known[grams.context[own]] = True
+                places = np.flatnonzero(known)
+                sums = [np.bincount(grams.context[own], x[own], len(keys))[places] for x in (kept, lower)]
+                shares.append((keys[places], (context >> 2)[places], *sums))
+                lacking = np.flatnonzero((~follows & (total > 0))[grams.place])
+                needs.append((keys[grams.context[grams.place[lacking]]], b.owner[grams.at[lacking]]))
+                context = answer
             size = len(b.lengths)
             columns = zip(
-                row["doc_ids"], range(size), b.lengths.tolist(), np.bincount(b.owner, count[b.words] > 0, size).astype(int).tolist(),
-                np.bincount(b.owner, np.log10(share)[b.words], size).tolist(), np.bincount(b.owner, value[b.pairs], size).tolist(), strict=True,
+                row["doc_ids"], range(size), b.lengths.tolist(), np.bincount(b.owner, (answers[0] >> 2 > 0)[words], size).astype(int).tolist(),
+                np.bincount(b.owner, base, size).tolist(), np.bincount(b.owner, value, size).tolist(), strict=True,
             )
             names = ("doc_id", "place", "n_tokens", "n_known", "base_score", "score")
             yield pa.RecordBatch.from_pylist([{"block": row["block"], "docs": [dict(zip(names, c, strict=True)) for c in columns]}], _PARTIAL)
-
-            # weights are needed only after words that texts outside the learning set hold
-            wanted = np.append(word & 1, 1)[b.pair_before] > 0
-            own = follows & (pair & 2 > 0) & wanted
-            known = np.zeros(len(context), dtype=bool)
-            known[b.pair_before[own]] = True
-            places = np.flatnonzero(known)
-            kept_sum = np.bincount(b.pair_before[own], kept[own], len(context))[places]
-            lower_sum = np.bincount(b.pair_before[own], share[b.pair_word[own]], len(context))[places]
-            lacking = np.flatnonzero((~follows & (total > 0))[b.pairs])
-            needs, docs = b.context_keys[b.before[lacking]], b.owner[lacking]
-            yield from dealt(row["block"], b.context_keys[places], context[places], kept_sum, lower_sum, needs, docs)
+            if shares:
+                yield from dealt(row["block"], *map(np.concatenate, zip(*shares, strict=True)), *map(np.concatenate, zip(*needs, strict=True)))
 
     def dealt(block, keys, totals, kept, lower, needs, docs) -> Iterator[pa.RecordBatch]:
         keys_order, needs_order = np.argsort(mix(keys)), np.argsort(mix(needs), kind="stable")
@@ -257,13 +283,14 @@ def _backoff(table: pa.Table) -> pa.Table:
     return pa.table({"block": block, "place": docs.astype(np.int32), "backoff": value})
 
 
-def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
     """The log10 probability of every whole text, learnt from the rows where ``learns`` is true.
 
     Returns ``doc_id``, ``learns``, ``n_tokens`` (words and one end), ``n_known`` (tokens
     seen while learning), ``train_tokens`` (all that were), ``base_score`` (by single
     words alone) and ``score``. A null text is empty: one end. A row whose ``learns`` is
     null isn't learnt from. Without any learning rows, both scores are those of unknown words.
+    ``order`` is the length of the longest word sequences counted.
     """
     spark = docs.sparkSession
     folder = scratch(spark, "katz")
@@ -277,18 +304,18 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
         f"{folder}/blocks",
     )
     answers = materialize(
-        blocks.mapInArrow(_requests(buckets), "bucket int, kind int, block long, n long, keys binary, counts binary")
-        .groupBy("kind", "bucket")
-        .applyInArrow(_answers, "kind int, bucket int, block long, n long, counts binary, stats array<long>"),
+        blocks.mapInArrow(_requests(buckets, order), "bucket int, length int, block long, n long, keys binary, counts binary")
+        .groupBy("length", "bucket")
+        .applyInArrow(_answers, "length int, bucket int, block long, n long, counts binary, stats array<long>"),
         f"{folder}/answers",
     )
     stats = {
         r[0]: [x or 0 for x in r[1:]]
-        for r in answers.filter("stats is not null").groupBy("kind").agg(*[F.sum(F.col("stats")[i]) for i in range(DISCOUNTED + 3)]).collect()
+        for r in answers.filter("stats is not null").groupBy("length").agg(*[F.sum(F.col("stats")[i]) for i in range(DISCOUNTED + 3)]).collect()
     }
-    tokens, types = stats.get(WORD, [0, 0])[:2]
-    kept = discounted_counts(stats.get(PAIR, [0] * (DISCOUNTED + 3))[2:])
-    given = answers.filter("stats is null").groupBy("block").agg(F.collect_list(F.struct("kind", "bucket", "n", "counts")).alias("answers"))
+    tokens, types = stats.get(1, [0, 0])[:2]
+    kept = [discounted_counts(stats.get(length, [0] * (DISCOUNTED + 3))[2:]) for length in range(2, order + 1)]
+    given = answers.filter("stats is null").groupBy("block").agg(F.collect_list(F.struct("length", "bucket", "n", "counts")).alias("answers"))
     partial = materialize(
         blocks.join(given, "block").mapInArrow(
             _partial_scores(buckets, tokens, types, kept),
