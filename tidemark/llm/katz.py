@@ -9,8 +9,8 @@ are smoothed by adding 0.1, with one more place for all unknown words.
 Texts are worked on in blocks of bounded size, each held as one row of word numbers. A
 block asks for the corpus-wide counts of its distinct words, word pairs and triples;
 requests are dealt out by key, so a frequent pair costs each block one entry and no task
-more than its share. Three written tables (blocks, answers, partial scores) carry the work, and a
-lost executor repeats only its own rows.
+more than its share. Two written tables (blocks and answers) carry the work, and a lost
+executor repeats only its own rows.
 """
 
 from __future__ import annotations
@@ -30,6 +30,11 @@ from tidemark.sources.store import materialize, scratch
 BLOCK_BYTES = 6 << 20
 #: Counts up to this one are discounted by Good-Turing; above, half a count is kept back.
 DISCOUNTED = 5
+#: Keys of word sequences have this many bits more than it takes to number all tokens, so
+#: that about one sequence in a million shares its key with another, whatever the corpus's size.
+SPARE_BITS = 20
+#: Probabilities are summed in steps of 2**-40, which pack better than floats.
+STEPS = 1 << 40
 #: Keys of a text's end and of the place before its first word.
 END, START = 1, 2
 
@@ -37,15 +42,16 @@ _U = np.uint64
 
 
 def _packed(x: np.ndarray) -> bytes:
-    """8-byte numbers, byte by byte across the array, which compresses where they are small."""
-    return pa.compress(np.ascontiguousarray(x.view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True) if len(x) else b""
+    """Numbers of equal width, byte by byte across the array, which compresses where they are small."""
+    return pa.compress(np.ascontiguousarray(x.view(np.uint8).reshape(-1, x.itemsize).T), codec="zstd", asbytes=True) if len(x) else b""
 
 
 def _unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
     if not n:
         return np.empty(0, dtype=kind)
-    raw = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(raw.reshape(8, n).T).view(kind).ravel()
+    width = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data, width * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(width, n).T).view(kind).ravel()
 
 
 _BLOCK = pa.schema([
@@ -69,7 +75,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "lengths": np.diff(bounds) + 1,
                 "n_words": len(vocabulary),
                 "vocabulary": _packed(np.diff(vocabulary, prepend=_U(0))),
-                "words": pa.compress(words.astype(np.int32).tobytes(), codec="zstd", asbytes=True),
+                "words": _packed(words.astype(np.int32)),
             }
             block += 1
             yield pa.RecordBatch.from_pylist([row], _BLOCK)
@@ -95,13 +101,16 @@ class _Grams(NamedTuple):
 
 
 class _Block:
-    """A block's word sequences of each length up to ``order``, shortest first."""
+    """A block's word sequences of each length up to ``order``, shortest first.
 
-    def __init__(self, row: dict, order: int):
+    Of the keys of two and more words, only the first ``bits`` bits are used.
+    """
+
+    def __init__(self, row: dict, order: int, bits: int):
         self.lengths = np.array(row["lengths"])
         n = int(self.lengths.sum())
         vocabulary = np.cumsum(_unpacked(row["vocabulary"], row["n_words"], _U), dtype=_U)
-        words = np.frombuffer(pa.decompress(row["words"], 4 * n, codec="zstd", asbytes=True), np.int32).astype(np.int64)
+        words = _unpacked(row["words"], n, np.int32).astype(np.int64)
         self.owner = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.learns = np.array(row["learns"], dtype=bool)[self.owner]
         begins = np.cumsum(self.lengths) - self.lengths
@@ -113,6 +122,7 @@ class _Block:
         before[begins] = row["n_words"]
         for length in range(2, order + 1):
             keys = mix(self.context_keys[-1][before] * _U(0x9E3779B97F4A7C15) + vocabulary[words[at]])
+            keys = keys >> _U(64 - bits) << _U(64 - bits)
             keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
             self.grams.append(_Grams(keys, at, place, before[first], ending[at[first]]))
             self.context_keys.append(keys)
@@ -128,11 +138,11 @@ def _dealt(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.r_[0, np.searchsorted(keys, np.array(edges, dtype=_U)), len(keys)]
 
 
-def _requests(buckets: int, order: int):
+def _requests(buckets: int, order: int, bits: int):
     """For each bucket: a block's keys, how often its learning texts have them, and if others do."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            b = _Block(row, order)
+            b = _Block(row, order, bits)
             for length, grams in enumerate(b.grams, 1):
                 keys, learns = grams.keys, b.learns[grams.at]
                 learnt = np.bincount(grams.place[learns], minlength=len(keys))
@@ -194,21 +204,22 @@ def discounted_counts(of_counts: list[int]) -> np.ndarray:
 
 _PARTIAL = pa.schema([
     ("bucket", pa.int32()), ("block", pa.int64()), ("docs", pa.list_(pa.struct([
-        ("doc_id", pa.int64()), ("place", pa.int32()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())
+        ("doc_id", pa.int64()), ("learns", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())
     ]))),
     ("n", pa.int64()), ("keys", pa.binary()), ("totals", pa.binary()), ("kept", pa.binary()), ("lower", pa.binary()),
     ("asked", pa.int64()), ("asked_keys", pa.binary()), ("asked_docs", pa.binary()),
 ])
+_SCORED = pa.schema([("block", pa.int64()), ("place", pa.int32()), *_PARTIAL.field("docs").type.value_type])
 
 
-def _partial_scores(buckets: int, tokens: int, types: int, kept_counts: list[np.ndarray]):
+def _partial_scores(buckets: int, bits: int, tokens: int, types: int, kept_counts: list[np.ndarray]):
     """Scores but for the backoff weights, each context's share of them, and who needs them.
 
     ``kept_counts`` holds the discounted counts of word pairs, of triples, and so on.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            b = _Block(row, len(kept_counts) + 1)
+            b = _Block(row, len(kept_counts) + 1, bits)
             answers = [[] for _ in b.grams]
             for a in sorted(row["answers"], key=lambda a: a["bucket"]):
                 answers[a["length"] - 1].append(_unpacked(a["counts"], a["n"], np.int64))
@@ -239,48 +250,56 @@ def _partial_scores(buckets: int, tokens: int, types: int, kept_counts: list[np.
                 context = answer
             size = len(b.lengths)
             columns = zip(
-                row["doc_ids"], range(size), b.lengths.tolist(), np.bincount(b.owner, (answers[0] >> 2 > 0)[words], size).astype(int).tolist(),
+                row["doc_ids"], row["learns"], b.lengths.tolist(), np.bincount(b.owner, (answers[0] >> 2 > 0)[words], size).astype(int).tolist(),
                 np.bincount(b.owner, base, size).tolist(), np.bincount(b.owner, value, size).tolist(), strict=True,
             )
-            names = ("doc_id", "place", "n_tokens", "n_known", "base_score", "score")
-            yield pa.RecordBatch.from_pylist([{"block": row["block"], "docs": [dict(zip(names, c, strict=True)) for c in columns]}], _PARTIAL)
+            names = ("doc_id", "learns", "n_tokens", "n_known", "base_score", "score")
+            yield pa.RecordBatch.from_pylist([{
+                "bucket": row["block"] % buckets, "block": row["block"], "docs": [dict(zip(names, c, strict=True)) for c in columns], "n": 0, "asked": 0,
+            }], _PARTIAL)
             if shares:
                 yield from dealt(row["block"], *map(np.concatenate, zip(*shares, strict=True)), *map(np.concatenate, zip(*needs, strict=True)))
 
     def dealt(block, keys, totals, kept, lower, needs, docs) -> Iterator[pa.RecordBatch]:
-        keys_order, needs_order = np.argsort(mix(keys)), np.argsort(mix(needs), kind="stable")
-        a, n = _dealt(mix(keys)[keys_order], buckets), _dealt(mix(needs)[needs_order], buckets)
+        keys_order, needs_order = np.argsort(keys), np.argsort(needs, kind="stable")
+        a, n = _dealt(keys[keys_order], buckets), _dealt(needs[needs_order], buckets)
+        lower = np.rint(lower * STEPS).astype(np.int64)
         rows = []
         for i in range(buckets):
             k, d = keys_order[a[i]:a[i + 1]], needs_order[n[i]:n[i + 1]]
             if len(k) or len(d):
                 rows.append({
-                    "bucket": i, "block": block, "n": len(k), "keys": _packed(keys[k]), "totals": _packed(totals[k]), "kept": _packed(kept[k]),
-                    "lower": _packed(lower[k]), "asked": len(d), "asked_keys": _packed(needs[d]), "asked_docs": _packed(docs[d].astype(np.int64)),
+                    "bucket": i, "block": block, "n": len(k), "keys": _packed(np.diff(keys[k], prepend=_U(0))), "totals": _packed(totals[k]),
+                    "kept": _packed(kept[k]), "lower": _packed(lower[k]),
+                    "asked": len(d), "asked_keys": _packed(np.diff(needs[d], prepend=_U(0))), "asked_docs": _packed(docs[d].astype(np.int32)),
                 })
         yield pa.RecordBatch.from_pylist(rows, _PARTIAL)
 
     return score
 
 
-def _backoff(table: pa.Table) -> pa.Table:
-    """Log10 backoff weights of a bucket's contexts, summed for each text that needs them."""
+def _with_backoff(table: pa.Table) -> pa.Table:
+    """The scores so far, and the log10 backoff weights of a bucket's contexts, summed for each text that needs them."""
     rows = table.to_pylist()
-    part = lambda name, n, kind: np.concatenate([_unpacked(r[name], r[n], kind) for r in rows])
-    keys, place = np.unique(part("keys", "n", _U), return_inverse=True)
+    out = [{"block": r["block"], "place": place, **doc} for r in rows for place, doc in enumerate(r["docs"] or [])]
+    scored = pa.Table.from_pylist(out, _SCORED)
+    part = lambda name, kind: np.concatenate([_unpacked(r[name], r["n"], kind) for r in rows])
+    keys, place = np.unique(np.concatenate([np.cumsum(_unpacked(r["keys"], r["n"], _U), dtype=_U) for r in rows]), return_inverse=True)
     total = np.zeros(len(keys))
-    total[place] = part("totals", "n", np.int64)
-    unseen = 1 - np.bincount(place, part("kept", "n", np.float64), len(keys)) / np.maximum(total, 1)
-    weight = np.log10(unseen / (1 - np.bincount(place, part("lower", "n", np.float64), len(keys))))
-    out = []
+    total[place] = part("totals", np.int64)
+    unseen = 1 - np.bincount(place, part("kept", np.float64), len(keys)) / total
+    lower = 1 - np.bincount(place, part("lower", np.int64), len(keys)) / STEPS
+    # sequences that share a key can leave less than nothing; half a count is kept back then
+    sound = (unseen > 0) & (lower > 0)
+    weight = np.log10(np.where(sound, unseen, 0.5 / total) / np.where(sound, lower, 1))
+    tables = [scored]
     for r in rows:
         if r["asked"]:
-            docs = _unpacked(r["asked_docs"], r["asked"], np.int64)
-            value = weight[np.searchsorted(keys, _unpacked(r["asked_keys"], r["asked"], _U))]
-            some, at = np.unique(docs, return_inverse=True)
-            out.append((np.full(len(some), r["block"]), some, np.bincount(at, value)))
-    block, docs, value = (np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.empty(0, int), np.empty(0, int), np.empty(0))
-    return pa.table({"block": block, "place": docs.astype(np.int32), "backoff": value})
+            value = weight[np.searchsorted(keys, np.cumsum(_unpacked(r["asked_keys"], r["asked"], _U), dtype=_U))]
+            docs, at = np.unique(_unpacked(r["asked_docs"], r["asked"], np.int32), return_inverse=True)
+            sums = {"block": pa.array(np.full(len(docs), r["block"])), "place": pa.array(docs), "score": pa.array(np.bincount(at, value))}
+            tables.append(pa.table([sums.get(f.name, pa.nulls(len(docs), f.type)) for f in _SCORED], schema=_SCORED))
+    return pa.concat_tables(tables)
 
 
 def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
@@ -303,8 +322,10 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
         ),
         f"{folder}/blocks",
     )
+    size = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n))).first()[0] or 0
+    bits = min(64, size.bit_length() + SPARE_BITS)
     answers = materialize(
-        blocks.mapInArrow(_requests(buckets, order), "bucket int, length int, block long, n long, keys binary, counts binary")
+        blocks.mapInArrow(_requests(buckets, order, bits), "bucket int, length int, block long, n long, keys binary, counts binary")
         .groupBy("length", "bucket")
         .applyInArrow(_answers, "length int, bucket int, block long, n long, counts binary, stats array<long>"),
         f"{folder}/answers",
@@ -316,21 +337,15 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
     tokens, types = stats.get(1, [0, 0])[:2]
     kept = [discounted_counts(stats.get(length, [0] * (DISCOUNTED + 3))[2:]) for length in range(2, order + 1)]
     given = answers.filter("stats is null").groupBy("block").agg(F.collect_list(F.struct("length", "bucket", "n", "counts")).alias("answers"))
-    partial = materialize(
-        blocks.join(given, "block").mapInArrow(
-            _partial_scores(buckets, tokens, types, kept),
-            "bucket int, block long, docs array<struct<doc_id: long, place: int, n_tokens: long, n_known: long, base_score: double, score: double>>, "
-            "n long, keys binary, totals binary, kept binary, lower binary, asked long, asked_keys binary, asked_docs binary",
-        ),
-        f"{folder}/partial",
+    partial = blocks.join(given, "block").mapInArrow(
+        _partial_scores(buckets, bits, tokens, types, kept),
+        "bucket int, block long, docs array<struct<doc_id: long, learns: boolean, n_tokens: long, n_known: long, base_score: double, score: double>>, "
+        "n long, keys binary, totals binary, kept binary, lower binary, asked long, asked_keys binary, asked_docs binary",
     )
-    weights = (
-        partial.filter("bucket is not null").drop("docs").groupBy("bucket").applyInArrow(_backoff, "block long, place int, backoff double")
-        .groupBy("block", "place").agg(F.sum("backoff").alias("backoff"))
+    scored = partial.groupBy("bucket").applyInArrow(
+        _with_backoff, "block long, place int, doc_id long, learns boolean, n_tokens long, n_known long, base_score double, score double"
     )
-    learnt = blocks.select("block", F.posexplode("learns").alias("place", "learns"))
-    scored = partial.filter("bucket is null").select("block", F.inline("docs"))
-    return scored.join(learnt, ["block", "place"]).join(weights, ["block", "place"], "left").select(
-        "doc_id", "learns", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
-        (F.col("score") + F.coalesce("backoff", F.lit(0.0))).alias("score"),
+    once = [F.max(c).alias(c) for c in ("doc_id", "learns", "n_tokens", "n_known", "base_score")]
+    return scored.groupBy("block", "place").agg(*once, F.sum("score").alias("score")).select(
+        "doc_id", "learns", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
