@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import mix, slices, word_hashes
 from tidemark.sources.store import materialize, scratch
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 5 << 20
 #: Counts up to this one are discounted by Good-Turing; above, half a count is kept back.
 DISCOUNTED = 5
 #: Keys of word sequences have this many bits more than it takes to number all tokens, so
@@ -110,25 +110,26 @@ class _Block:
         self.lengths = np.array(row["lengths"])
         n = int(self.lengths.sum())
         vocabulary = np.cumsum(_unpacked(row["vocabulary"], row["n_words"], _U), dtype=_U)
-        words = _unpacked(row["words"], n, np.int32).astype(np.int64)
-        self.owner = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        words = _unpacked(row["words"], n, np.int32)
+        self.owner = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
         self.learns = np.array(row["learns"], dtype=bool)[self.owner]
         begins = np.cumsum(self.lengths) - self.lengths
-        self.grams = [_Grams(vocabulary, np.arange(n), words)]
+        at = np.arange(n, dtype=np.int32)
+        self.grams = [_Grams(vocabulary, at, words)]
         # the context of a word is the one before it; place len(vocabulary) stands for START
         self.context_keys = [np.append(vocabulary, _U(START))]
-        ending, at = words, np.arange(n)
-        before = np.r_[0, words[:-1]]
+        ending, before = words, np.roll(words, 1)
         before[begins] = row["n_words"]
         for length in range(2, order + 1):
             keys = mix(self.context_keys[-1][before] * _U(0x9E3779B97F4A7C15) + vocabulary[words[at]])
             keys = keys >> _U(64 - bits) << _U(64 - bits)
             keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+            place = place.astype(np.int32)
             self.grams.append(_Grams(keys, at, place, before[first], ending[at[first]]))
             self.context_keys.append(keys)
-            ending = np.zeros(n, dtype=np.int64)
+            ending = np.zeros(n, dtype=np.int32)
             ending[at] = place
-            at = np.flatnonzero(np.arange(n) - begins[self.owner] >= length - 1)
+            at = np.flatnonzero(np.arange(n) - begins[self.owner] >= length - 1).astype(np.int32)
             before = ending[at - 1]
 
 
