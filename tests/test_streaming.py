@@ -42,6 +42,21 @@ def test_read_stream_of_single_file_table(spark, data_dir):
     assert read_stream(spark, root, "bills").isStreaming
 
 
+def test_small_files_share_a_batch_up_to_its_size(spark, data_dir, tmp_dir):
+    bills = load_inputs(spark, os.path.join(data_dir, "sf0.001"), ["bills"]).bills
+    bills.repartition(6).write.parquet(f"{tmp_dir}/bills.parquet")
+
+    def batches(**size):
+        rows = []
+        stream = read_stream(spark, tmp_dir, "bills", **size).writeStream.foreachBatch(lambda df, _: rows.append(df.count()))
+        stream.trigger(availableNow=True).start().awaitTermination()
+        return rows
+
+    assert batches() == [bills.count()]
+    single = batches(bytes_per_trigger=1)
+    assert len(single) == 6 and sum(single) == bills.count()
+
+
 def test_late_encounter_confirms_zone_call_once(spark, tmp_dir):
     import datetime as dt
     from decimal import Decimal as D
