@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from builders import ddl, make_inputs
 from tidemark.config import Params
-from tidemark.plans import matching, reconcile, refresh, reports, review
-from tidemark.sources.store import SnapshotStore
+from tidemark.plans import jobs, matching, movements, reconcile, refresh, reports, review
+from tidemark.sources.store import SnapshotStore, materialize
 from tidemark.sources.tables import load_inputs
 from tidemark.streaming import start_shipment_refresh
 
@@ -50,6 +50,33 @@ def test_changed_ambiguous_and_rejected_rows(spark):
     assert files(reconcile.next_snapshot(retained, changed, NOW.date())) == ["edge", "same", "stale"]
 
 
+def test_one_comparison_by_file_gives_every_output(spark, tmp_dir):
+    published = shipments(spark, {"file": "same"}, {"file": "more"}, {"file": "stale"}, {"file": "gone"}, {"file": None})
+    fresh = shipments(
+        spark, {"file": "same"}, {"file": "more"}, {"file": "more", "imo": None}, {"file": "stale", "weight_mt": D(6)},
+        {"file": "twice"}, {"file": "twice", "imo": 2}, {"file": "late", "date": dt.date(2031, 1, 2)}, {"file": None, "imo": 9},
+    )
+    bills = spark.createDataFrame([], ddl("bills"))
+    run = refresh.reconcile_run(fresh, published, bills, NOW.date(), keep=lambda df, name: materialize(df, f"{tmp_dir}/{name}"))
+    named = lambda df: sorted(str(r.file) for r in df.collect())
+    assert named(run.retained) == ["None", "more", "same"]
+    assert named(run.changed) == ["late", "more", "more", "stale", "twice", "twice"]
+    assert named(run.shipments) == ["None", "more", "same", "stale"]
+    assert named(run.ambiguous) == ["twice", "twice"] and named(run.out_of_range) == ["late"]
+    assert sorted((r.file, r.reason) for r in run.withheld.collect()) == [
+        ("late", "out_of_range"), ("more", "no_imo"), ("twice", "ambiguous"), ("twice", "ambiguous"),
+    ]
+    for output in (run.retained, run.changed, run.shipments, run.ambiguous, run.out_of_range, run.withheld):
+        assert "Exchange" not in output._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_share_the_stages_of_the_run(spark, data_dir, monkeypatch):
+    cleaned = []
+    clean = movements.clean_port_calls
+    monkeypatch.setattr(movements, "clean_port_calls", lambda *given: cleaned.append(1) or clean(*given))
+    assert not jobs.cargo_by_departure(spark, f"{data_dir}/sf0.001").isEmpty() and len(cleaned) == 1
+
+
 def test_two_runs_leave_one_set_of_alerts_and_both_sets_of_rejects(spark, tmp_dir):
     store = SnapshotStore(spark, tmp_dir, base=shipments(spark, {"file": "a"}))
     for run in ("one", "two"):

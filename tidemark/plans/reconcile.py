@@ -3,7 +3,8 @@
 Rows compare on the 20 columns other than ``update_time_arr``, NULL equal to
 NULL (SQL ``EXCEPT``). The order is: retract stale files, detect changed files,
 divert rows with no IMO to the alert table, withhold files that still have
-several rows, reject implausible dates, and publish the rest.
+several rows, reject implausible dates, and publish the rest. Each step depends on the
+rows of one file alone, so a run deals out both tables by file once, for all of them.
 """
 
 from __future__ import annotations
@@ -18,20 +19,50 @@ from tidemark.operators import except_distinct
 from tidemark.sources.tables import COMPARED_COLUMNS, SHIPMENT_COLUMNS
 
 
-def _files_of(rows: DataFrame) -> DataFrame:
-    return rows.select("file").where(F.col("file").isNotNull()).distinct()
+def compare(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of both tables that have a file, marked by how their file differs between the two.
+
+    ``__new`` tells the table of a row. ``__gone`` says that its file has an old row which the
+    new table lacks, ``__came`` the reverse, and ``__known`` counts the file's new rows with an
+    IMO. All of it follows from the rows of one file, so both tables are dealt out by file once.
+    """
+    side = lambda rows, is_new: rows.where(F.col("file").isNotNull()).select(*SHIPMENT_COLUMNS, F.lit(is_new).alias("__new"))
+    equal = Window.partitionBy("file", *[c for c in COMPARED_COLUMNS if c != "file"])
+    file = Window.partitionBy("file")
+    return (
+        side(old, False).unionByName(side(new, True)).repartition("file")
+        .withColumn("__alone", F.min("__new").over(equal) == F.max("__new").over(equal))
+        .withColumn("__gone", F.max(F.col("__alone") & ~F.col("__new")).over(file))
+        .withColumn("__came", F.max(F.col("__alone") & F.col("__new")).over(file))
+        .withColumn("__known", F.count_if(F.col("__new") & F.col("imo").isNotNull()).over(file))
+        .drop("__alone")
+    )
+
+
+def with_rows_without_file(rows: DataFrame, published: DataFrame) -> DataFrame:
+    """``rows`` and the published rows without a file, which no comparison by file covers and no run removes."""
+    return rows.unionByName(published.where(F.col("file").isNull()).select(*SHIPMENT_COLUMNS))
+
+
+def changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Retained published rows and changed fresh rows, compared with each other as by :func:`compare`."""
+    changed = F.col("__gone") | F.col("__came")
+    return (
+        compare(published, fresh).where(F.when(F.col("__new"), changed).otherwise(~F.col("__gone")))
+        .withColumn("__known", F.when(changed, F.col("__known")).otherwise(0))
+        .drop("__gone", "__came")
+    )
 
 
 def retract_stale(published: DataFrame, fresh: DataFrame) -> DataFrame:
     """Published rows of files whose every published row is still in the fresh snapshot."""
-    stale = _files_of(except_distinct(published, fresh, COMPARED_COLUMNS))
-    return published.join(stale, "file", "left_anti").select(*SHIPMENT_COLUMNS)
+    kept = compare(published, fresh).where("not __new and not __gone").select(*SHIPMENT_COLUMNS)
+    return with_rows_without_file(kept, published)
 
 
 def changed_rows(fresh: DataFrame, retained: DataFrame) -> DataFrame:
     """All fresh rows of files with any fresh row absent from the retained table."""
-    changed = _files_of(except_distinct(fresh, retained, COMPARED_COLUMNS))
-    return fresh.join(changed, "file", "left_semi").select(*SHIPMENT_COLUMNS)
+    return compare(retained, fresh).where("__new and __came").select(*SHIPMENT_COLUMNS)
 
 
 def missing_imo_alerts(changed: DataFrame, bills: DataFrame) -> DataFrame:
@@ -47,13 +78,16 @@ def with_imo(changed: DataFrame) -> DataFrame:
     return changed.where(F.col("imo").isNotNull())
 
 
-def _rows_per_file(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("file")))
+def _counted(changed: DataFrame) -> DataFrame:
+    """The change set with ``__known``, its file's rows with an IMO, unless a comparison has counted them."""
+    if "__known" in changed.columns:
+        return changed
+    return changed.withColumn("__known", F.count_if(F.col("imo").isNotNull()).over(Window.partitionBy("file")))
 
 
 def reject_ambiguous_keys(changed: DataFrame) -> DataFrame:
     """Rows of the change set (IMO known) whose file still has several rows."""
-    return _rows_per_file(with_imo(changed)).where(F.col("__n") > 1).drop("__n")
+    return with_imo(_counted(changed)).where(F.col("__known") > 1).select(*SHIPMENT_COLUMNS)
 
 
 def _horizon(as_of: dt.date, years: int):
@@ -64,41 +98,39 @@ def _horizon(as_of: dt.date, years: int):
 def out_of_range_rows(changed: DataFrame, as_of: dt.date = DEFAULT_AS_OF, p: Params = Params()) -> DataFrame:
     """Rows of the change set (IMO known) dated outside the closed horizon around ``as_of``."""
     lo, hi = _horizon(as_of, p.horizon_years)
-    return with_imo(changed).where((F.col("date") < lo) | (F.col("date") > hi))
+    return with_imo(changed).where((F.col("date") < lo) | (F.col("date") > hi)).select(*SHIPMENT_COLUMNS)
 
 
-def publishable(changed: DataFrame, as_of: dt.date = DEFAULT_AS_OF, p: Params = Params()) -> DataFrame:
-    """Rows of the change set that are added: IMO known, file unambiguous, date in horizon."""
+def to_publish(compared: DataFrame, as_of: dt.date = DEFAULT_AS_OF, p: Params = Params()) -> DataFrame:
+    """Of retained and changed rows, compared with each other, those of the next table.
+
+    That is, changed rows with an IMO, an unambiguous file and a date in the horizon, and
+    retained rows of files without a changed row that has an IMO.
+    """
     lo, hi = _horizon(as_of, p.horizon_years)
-    return (
-        _rows_per_file(with_imo(changed))
-        .where((F.col("__n") == 1) & F.col("date").between(lo, hi))
-        .drop("__n")
-    )
+    added = F.col("__new") & F.col("imo").isNotNull() & (F.col("__known") == 1) & F.col("date").between(lo, hi)
+    return compared.where(added | (~F.col("__new") & (F.col("__known") == 0))).select(*SHIPMENT_COLUMNS)
 
 
 def next_snapshot(
     retained: DataFrame, changed: DataFrame, as_of: dt.date = DEFAULT_AS_OF, p: Params = Params()
 ) -> DataFrame:
     """Retained rows of files outside the change set, plus the publishable changed rows."""
-    replaced = _files_of(with_imo(changed))
-    kept = retained.join(replaced, "file", "left_anti").select(*SHIPMENT_COLUMNS)
-    return kept.unionByName(publishable(changed, as_of, p).select(*SHIPMENT_COLUMNS))
+    return with_rows_without_file(to_publish(compare(retained, changed), as_of, p), retained)
 
 
 def withheld_bills(changed: DataFrame, as_of: dt.date = DEFAULT_AS_OF, p: Params = Params()) -> DataFrame:
     """Every changed row that is not published, with the first reason that applies."""
     lo, hi = _horizon(as_of, p.horizon_years)
     known = F.col("imo").isNotNull()
-    n_known = F.sum(known.cast("int")).over(Window.partitionBy("file"))
     reason = (
         F.when(~known, F.lit("no_imo"))
-        .when(F.col("__n") > 1, F.lit("ambiguous"))
+        .when(F.col("__known") > 1, F.lit("ambiguous"))
         .when(F.col("date").isNull(), F.lit("no_date"))
         .when(~F.col("date").between(lo, hi), F.lit("out_of_range"))
     )
     return (
-        changed.withColumn("__n", n_known)
+        _counted(changed)
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select(*SHIPMENT_COLUMNS, "reason")
