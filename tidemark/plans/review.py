@@ -89,16 +89,18 @@ def unresolved_names(inp: Inputs, p: Params = Params()) -> DataFrame:
 
     Whether a dictionary resolves a text depends on the text alone, so files are
     counted first and only the distinct texts meet the dictionaries. Ship names
-    depend on the file too, see :func:`unresolved_vessel_names`.
+    depend on the file too, see :func:`unresolved_vessel_names`. Bills are dealt out by
+    file, so that a file's repeats meet before its texts are spread over rows; what is
+    dealt out by text are counts.
     """
     fields = ["grade", *PARTIES, "port", "destination"]
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), norm(f).alias("text")) for f in fields])
+    texts = lambda bills: bills.select("file", F.explode(pairs).alias("__p")).select("file", "__p.*").where(_says_something(F.col("text")))
+    bills = inp.bills.select("file", *fields)
+    numbered = texts(bills.where(F.col("file").isNotNull()).repartition("file")).distinct()
     counted = (
-        inp.bills.select("file", F.explode(pairs).alias("__p"))
-        .select("file", "__p.*")
-        .where(_says_something(F.col("text")))
-        .groupBy("field", "text")
-        .agg(F.count_distinct("file").alias("files"))
+        numbered.unionByName(texts(bills.where(F.col("file").isNull())))
+        .groupBy("field", "text").agg(F.count("file").alias("files"))
     )
     ships = unresolved_vessel_names(inp, p).select(F.lit("vessel").alias("field"), "text", "files")
     return counted.join(_resolved_names(inp), ["field", "text"], "left_anti").unionByName(ships)
