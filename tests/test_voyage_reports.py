@@ -165,3 +165,6 @@ def test_ships_that_left_under_a_similar_name(spark):
     left = loadings(spark, *[(imo, 9, at, D(1), D(2), port) for imo, at, port in ((1, t + 3 * DAY, 1), (2, t - 3 * DAY, 2), (3, t + 4 * DAY, 1), (4, t, 1), (5, t, 1))])
     found = reports.identify_ships_by_departure(inp.bills, known, inp.filings, inp.port_aliases, left).collect()
     assert sorted(tuple(r) for r in found) == [("a", " Sea Sta", day, 1, 1), ("a", " Sea Sta", day, 2, 1)]
+    plan = reports.identify_ships_by_departure(inp.bills, known, inp.filings, inp.port_aliases, left)._jdf.queryExecution().optimizedPlan().toString()
+    # names are compared where departures are found, so pairs of a name and another ship go no further
+    assert any("Join" in line and "port_code" in line and "levenshtein" in line for line in plan.splitlines())

@@ -262,7 +262,9 @@ def identify_ships_by_departure(
     """Ships that bills without a known one may mean: those that left the declared port around the bill's date under a similar name.
 
     ``resolved`` has every bill's ``file``, ``vessel`` and ``imo``. Names are compared once
-    for each distinct name, port and day. The ships with the fewest edits stay, ties included.
+    for each distinct name, port and day, as soon as a departure in those days is found: a busy
+    port pairs a name with very many ships, and only similar ones go on. The ships with the
+    fewest edits stay, ties included.
     """
     bill = ["file", "vessel", "date"]
     unknown = resolved.groupBy("file", "vessel").agg(F.count("imo").alias("__n")).where("__n = 0").select("file", "vessel")
@@ -273,10 +275,12 @@ def identify_ships_by_departure(
     )
     day = micros(midnight("date"))
     asked = lost.select("__name", "port_code", "date").distinct().withColumn("__lo", day - days * DAY_US + 1).withColumn("__hi", day + days * DAY_US - 1)
-    left = departures.select("imo", "port_code", micros("date_depart").alias("__at")).dropna().distinct()
-    near = band_join(asked, left, ["port_code"], "__lo", "__hi", "__at", bucket_us=p.bucket_us).select("__name", "port_code", "date", "imo").distinct()
     names = filings.select("imo", norm("vessel_name").alias("__filed")).dropna().distinct()
-    alike = near.join(names, "imo").withColumn("edits", F.levenshtein("__name", "__filed", max_edits)).where("edits >= 0")
+    left = departures.select("imo", "port_code", micros("date_depart").alias("__at")).dropna().distinct().join(names, "imo")
+    alike = (
+        band_join(asked, left, ["port_code"], "__lo", "__hi", "__at", bucket_us=p.bucket_us)
+        .withColumn("edits", F.levenshtein("__name", "__filed", max_edits)).where("edits >= 0")
+    )
     fewest = Window.partitionBy(*bill)
     return (
         lost.join(alike.groupBy("__name", "port_code", "date", "imo").agg(F.min("edits").alias("edits")), ["__name", "port_code", "date"])
