@@ -143,6 +143,20 @@ def test_late_calls_alone_give_what_a_full_run_gives(spark, data_dir):
     assert sorted(store.missing_imo().collect(), key=str) == sorted(whole.missing_imo().collect(), key=str)
 
 
+def test_stored_bills_meet_their_voyages_without_a_shuffle(spark, data_dir):
+    inp = load_inputs(spark, os.path.join(data_dir, "sf0.001"))
+    snap = refresh.build_snapshot(inp, keep=refresh.materializer(spark, "test-buckets"))
+    assert snap.resolved.exceptAll(refresh.build_snapshot(inp).resolved).isEmpty()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("tidemark_")]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = snap.fresh._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert any("update_time" in line and "Bucketed: true" in line for line in plan.splitlines())
+
+
 def test_a_job_leaves_nothing_but_its_result(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     base = f"{work_dir(spark)}/tidemark".removeprefix("file:")
