@@ -143,6 +143,21 @@ def test_late_calls_alone_give_what_a_full_run_gives(spark, data_dir):
     assert sorted(store.missing_imo().collect(), key=str) == sorted(whole.missing_imo().collect(), key=str)
 
 
+def test_late_calls_reuse_resolved_bills(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    inp = load_inputs(spark, root)
+    late = read_table(spark, root, "late_calls", like="port_calls")
+    day = dt.datetime(2025, 1, 1)
+    snap = refresh.build_snapshot(inp, run_ts=day, keep=refresh.materializer(spark, "test-reuse"))
+    stores = [SnapshotStore(spark, scratch(spark, "test-reuse"), base=inp.published) for _ in range(2)]
+    for store in stores:
+        refresh.run_refresh(spark, inp, store, run_ts=day, snap=snap)
+    want = refresh.add_late_calls(spark, inp, late, stores[0], run_ts=day)
+    monkeypatch.delattr(refresh.resolve, "resolve_bills")
+    got = refresh.add_late_calls(spark, inp, late, stores[1], run_ts=day, resolved=snap.resolved)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_stored_bills_meet_their_voyages_without_a_shuffle(spark, data_dir):
     inp = load_inputs(spark, os.path.join(data_dir, "sf0.001"))
     snap = refresh.build_snapshot(inp, keep=refresh.materializer(spark, "test-buckets"))
