@@ -90,3 +90,19 @@ def test_late_encounter_confirms_zone_call_once(spark, tmp_dir):
     assert run() == [104100, 104142]
     spark.createDataFrame([(7, 8, t + dt.timedelta(minutes=90))], ddl("encounters")).write.parquet(f"{enc_dir}/p=2")
     assert run() == [104100, 104142]
+
+
+def test_calls_are_looked_up_for_earlier_bills_alone(spark, data_dir, tmp_dir, monkeypatch):
+    from tidemark.plans import refresh
+    from tidemark.sources.store import SnapshotStore
+    from tidemark.streaming import start_shipment_refresh
+
+    root = os.path.join(data_dir, "sf0.001")
+    inp = load_inputs(spark, root)
+    asked, find = [], refresh.files_of_calls
+    monkeypatch.setattr(refresh, "files_of_calls", lambda calls, inp, *rest: asked.append(inp.bills.count()) or find(calls, inp, *rest))
+    store = SnapshotStore(spark, f"{tmp_dir}/store", base=inp.published)
+    start_shipment_refresh(
+        spark, read_stream(spark, root, "bills"), read_stream(spark, root, "port_calls"), lambda: inp, store, f"{tmp_dir}/arrived", f"{tmp_dir}/ckpt"
+    ).awaitTermination()
+    assert asked == [0] and store.current().count() > 0

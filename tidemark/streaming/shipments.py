@@ -59,7 +59,8 @@ def start_shipment_refresh(
             seen[name] = spark.read.parquet(f"{arrived}/{name}")
         new = {name: df.where(F.col("epoch") == epoch).select(*columns[name]) for name, df in seen.items()}
         inp = read_inputs().with_tables(**{name: df.select(*columns[name]) for name, df in seen.items()})
-        files = new["bills"].select("file").unionByName(refresh.files_of_calls(new["port_calls"], inp, store.current(), p))
+        earlier = inp.with_tables(bills=seen["bills"].where(F.col("epoch") != epoch).select(*columns["bills"]))
+        files = new["bills"].select("file").unionByName(refresh.files_of_calls(new["port_calls"], earlier, store.current(), p))
         refresh.run_refresh(spark, inp, store, run_ts=clock(), p=p, files=files, run_id=run_id)
 
     events = packed(bills, "bills").unionByName(packed(calls, "port_calls"), allowMissingColumns=True)
