@@ -70,6 +70,17 @@ def test_one_comparison_by_file_gives_every_output(spark, tmp_dir):
         assert "Exchange" not in output._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_table_stored_by_file_stays_in_place_in_the_comparison(spark, tmp_dir):
+    rows = shipments(spark, {"file": "a"}, {"file": "a", "imo": None}, {"file": "b"})
+    stored = [materialize(rows, f"{tmp_dir}/{n}", by="file") for n in ("old", "new")]
+    marked = reconcile.compare(*stored)
+    assert "Exchange" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.file, r["__new"], r["__gone"], r["__came"], r["__known"]) for r in marked.collect()) == [
+        ("a", False, False, False, 1), ("a", False, False, False, 1), ("a", True, False, False, 1), ("a", True, False, False, 1),
+        ("b", False, False, False, 1), ("b", True, False, False, 1),
+    ]
+
+
 def test_reports_share_the_stages_of_the_run(spark, data_dir, monkeypatch):
     cleaned = []
     clean = movements.clean_port_calls

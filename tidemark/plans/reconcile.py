@@ -4,14 +4,14 @@ Rows compare on the 20 columns other than ``update_time_arr``, NULL equal to
 NULL (SQL ``EXCEPT``). The order is: retract stale files, detect changed files,
 divert rows with no IMO to the alert table, withhold files that still have
 several rows, reject implausible dates, and publish the rest. Each step depends on the
-rows of one file alone, so a run deals out both tables by file once, for all of them.
+rows of one file alone, so a run brings both tables together by file once, for all of them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_AS_OF, Params
@@ -24,18 +24,30 @@ def compare(old: DataFrame, new: DataFrame) -> DataFrame:
 
     ``__new`` tells the table of a row. ``__gone`` says that its file has an old row which the
     new table lacks, ``__came`` the reverse, and ``__known`` counts the file's new rows with an
-    IMO. All of it follows from the rows of one file, so both tables are dealt out by file once.
+    IMO. All of it follows from the rows of one file, which are few, so either table is gathered
+    by file and the two are joined. A table that is dealt out by file already stays where it is.
     """
-    side = lambda rows, is_new: rows.where(F.col("file").isNotNull()).select(*SHIPMENT_COLUMNS, F.lit(is_new).alias("__new"))
-    equal = Window.partitionBy("file", *[c for c in COMPARED_COLUMNS if c != "file"])
-    file = Window.partitionBy("file")
+    def of_file(rows: DataFrame, is_new: bool, name: str) -> DataFrame:
+        row = F.struct(F.lit(is_new).alias("__new"), *[c for c in SHIPMENT_COLUMNS if c != "file"])
+        return rows.where(F.col("file").isNotNull()).repartition("file").groupBy("file").agg(F.collect_list(row).alias(name))
+
+    def compared(rows: str) -> Column:
+        return F.transform(rows, lambda x: F.struct(*[x[c].alias(c) for c in COMPARED_COLUMNS if c != "file"]))
+
+    def lacks(rows: str, others: str) -> Column:
+        """Whether some of ``rows`` has no equal among ``others``."""
+        missing = F.size(F.array_except(compared(rows), compared(others))) > 0
+        return F.col(rows).isNotNull() & (F.col(others).isNull() | missing)
+
+    known = F.size(F.filter("__fresh", lambda x: x["imo"].isNotNull())).cast("bigint")
     return (
-        side(old, False).unionByName(side(new, True)).repartition("file")
-        .withColumn("__alone", F.min("__new").over(equal) == F.max("__new").over(equal))
-        .withColumn("__gone", F.max(F.col("__alone") & ~F.col("__new")).over(file))
-        .withColumn("__came", F.max(F.col("__alone") & F.col("__new")).over(file))
-        .withColumn("__known", F.count_if(F.col("__new") & F.col("imo").isNotNull()).over(file))
-        .drop("__alone")
+        of_file(old, False, "__old").join(of_file(new, True, "__fresh"), "file", "full")
+        .select(
+            "file", lacks("__old", "__fresh").alias("__gone"), lacks("__fresh", "__old").alias("__came"),
+            F.when(F.col("__fresh").isNotNull(), known).otherwise(0).alias("__known"),
+            F.inline(F.flatten(F.array_compact(F.array("__old", "__fresh")))),
+        )
+        .select(*SHIPMENT_COLUMNS, "__new", "__gone", "__came", "__known")
     )
 
 
