@@ -57,6 +57,20 @@ def test_asof_time_carries_every_event_at_the_chosen_time(spark):
         assert [tuple(x) for x in r.m_rows or []] == ties
 
 
+@pytest.mark.parametrize("within", [30, 250])
+def test_asof_time_within_a_distance(spark, within):
+    events, probes = _data(13)
+    ev, pr = _frames(spark, events, probes)
+    found = asof_time(pr, ev, ["k"], "t", "e", "m", inclusive=False, bucket_us=BUCKET, carry=["e"], within_us=within)
+    assert found._jdf.queryExecution().analyzed().toString().count("Window ") == 1  # no search over earlier buckets
+    rows = found.collect()
+    assert len(rows) == len(probes)
+    for r in rows:
+        near = [e for k, e in events if None not in (k, e, r.t) and k == r.k and r.t - within <= e < r.t]
+        assert r.m == (max(near) if near else None)
+        assert [x.e for x in r.m_rows or []] == [e for e in near if e == r.m]
+
+
 def test_asof_nearest_matches_brute_force(spark):
     events, probes = _data(11)
     ev, pr = _frames(spark, events, probes)
