@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import ddl, make_inputs
 from tidemark.config import Params
-from tidemark.plans import jobs, matching, movements, reconcile, refresh, reports, review
+from tidemark.plans import jobs, matching, movements, reconcile, refresh, reports, resolve, review
 from tidemark.sources.store import SnapshotStore, materialize
 from tidemark.sources.tables import load_inputs
 from tidemark.streaming import start_shipment_refresh
@@ -81,6 +81,47 @@ def test_a_table_stored_by_file_stays_in_place_in_the_comparison(spark, tmp_dir)
     ]
 
 
+def steps(df, kind):
+    """The steps of this kind in the optimised plan of ``df``."""
+    def walk(step):
+        children = step.children()
+        return [step] * (step.nodeName() == kind) + [s for i in range(children.size()) for s in walk(children.apply(i))]
+
+    return walk(df._jdf.queryExecution().optimizedPlan())
+
+
+def test_published_rows_are_dealt_out_as_digests(spark):
+    old = T(2024, 1, 1)
+    published = shipments(
+        spark, {"file": "same", "update_time_arr": old}, {"file": "same", "update_time_arr": old}, {"file": "moved", "poi_depart": 5},
+        {"file": "more", "update_time_arr": old}, {"file": "gone"},
+    )
+    fresh = shipments(spark, {"file": "same"}, {"file": "moved", "poi_arrive": 5}, {"file": "more"}, {"file": "more", "imo": None})
+    marked = reconcile.changes(published, fresh)
+    dealt = [s.schema().catalogString() for s in steps(marked, "RepartitionByExpression")]
+    assert len(dealt) == 2 and sum("description" in columns for columns in dealt) == 1
+    assert sorted((r.file, r["__new"], r["__known"], r.imo or 0, r.update_time_arr) for r in marked.collect()) == [
+        ("more", False, 1, 1, old), ("more", True, 1, 0, NOW), ("more", True, 1, 1, NOW), ("moved", True, 1, 1, NOW),
+        ("same", False, 0, 1, old), ("same", False, 0, 1, old),
+    ]
+
+
+def test_only_files_and_names_are_dealt_out_by_ship_name(spark):
+    bill = lambda file, vessel: (file, dt.date(2024, 6, 1), vessel, None, "oil", None, None, None, None, None, D(1), D(1), NOW)
+    filed = lambda name, imo: (name, imo, "111", dt.date(2024, 1, 1))
+    inp = make_inputs(
+        spark, filings=[filed("Alpha", 1), filed("Beta", 2), filed("beta", 3)], corrections=[("fixed", "imo", 9, None, None)],
+        bills=[bill("a", " alpha"), bill("a", "BETA"), bill("b", "gamma"), bill("c", None), bill(None, "Alpha"), bill("fixed", "beta")],
+    )
+    resolved = resolve.resolve_bills(inp)
+    for join in steps(resolved, "Join"):
+        rows = join.children().apply(0)
+        if "__vkey" in str(join.condition()) and "consignee" in rows.schema().catalogString():
+            assert "isnull(file" in rows.toString()
+    got = sorted((r.file or "", r.imo or 0) for r in resolved.collect())
+    assert got == [("", 1), ("a", 1), ("a", 2), ("a", 3), ("b", 0), ("c", 0), ("fixed", 9)]
+
+
 def test_reports_share_the_stages_of_the_run(spark, data_dir, monkeypatch):
     cleaned = []
     clean = movements.clean_port_calls

@@ -56,14 +56,45 @@ def with_rows_without_file(rows: DataFrame, published: DataFrame) -> DataFrame:
     return rows.unionByName(published.where(F.col("file").isNull()).select(*SHIPMENT_COLUMNS))
 
 
+def _digest(columns: list[str]) -> Column:
+    """128 bits that stand for the values of ``columns``; where NULLs lie counts, as hashes skip them."""
+    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    return F.struct(F.xxhash64(nulls, *columns).alias("a"), F.xxhash64(*reversed(columns), nulls).alias("b"))
+
+
 def changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Retained published rows and changed fresh rows, compared with each other as by :func:`compare`."""
-    changed = F.col("__gone") | F.col("__came")
-    return (
-        compare(published, fresh).where(F.when(F.col("__new"), changed).otherwise(~F.col("__gone")))
-        .withColumn("__known", F.when(changed, F.col("__known")).otherwise(0))
-        .drop("__gone", "__came")
-    )
+    """Retained published rows and changed fresh rows, marked by ``__new``, with ``__known`` as by :func:`compare`.
+
+    A published row is retained only if the fresh table has its equal. So digests of the
+    published rows are enough to compare the two by file, and a retained row is its equal
+    with its own ``update_time_arr``.
+    """
+    others = [c for c in SHIPMENT_COLUMNS if c not in ("file", "update_time_arr")]
+
+    def of_file(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        row = F.struct(_digest(others).alias("__row"), *columns, "update_time_arr")
+        dealt = rows.where(F.col("file").isNotNull()).select("file", row.alias("__r")).repartition("file")
+        return dealt.groupBy("file").agg(F.collect_list("__r").alias(name))
+
+    def digests(rows: str) -> Column:
+        return F.coalesce(F.col(rows)["__row"], F.array())
+
+    def as_rows(x: Column, is_new: bool, stamp: Column) -> Column:
+        return F.struct(F.lit(is_new).alias("__new"), *[x[c].alias(c) for c in others], stamp.alias("update_time_arr"))
+
+    def equal_of(old: Column) -> Column:
+        return F.filter("__fresh", lambda x: x["__row"] == old["__row"])[0]
+
+    both = of_file(published, "__old").join(of_file(fresh, "__fresh", *others), "file", "right")
+    gone = F.size(F.array_except(digests("__old"), digests("__fresh"))) > 0
+    came = F.size(F.array_except(digests("__fresh"), digests("__old"))) > 0
+    known = F.size(F.filter("__fresh", lambda x: x["imo"].isNotNull())).cast("bigint")
+    marked = both.withColumn("__gone", gone).withColumn("__changed", gone | came)
+    added = F.when(F.col("__changed"), F.transform("__fresh", lambda x: as_rows(x, True, x["update_time_arr"])))
+    retained = F.when(~F.col("__gone"), F.transform("__old", lambda x: as_rows(equal_of(x), False, x["update_time_arr"])))
+    return marked.select(
+        "file", F.when(F.col("__changed"), known).otherwise(0).alias("__known"), F.inline(F.flatten(F.array_compact(F.array(added, retained))))
+    ).select(*SHIPMENT_COLUMNS, "__new", "__known")
 
 
 def retract_stale(published: DataFrame, fresh: DataFrame) -> DataFrame:
